@@ -1,0 +1,79 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each keeps a constant-size state per key (a running sum and count, or a
+running total), never the key's history.  Within a micro-batch a key's rows are
+put in arrival order before the running values are taken.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import Context, Decimal
+from fractions import Fraction
+from itertools import accumulate
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+# Prices are decimal(38,18); sums are kept exactly as integers of 1e-18 units.
+PRICE_SCALE = 10**18
+
+TRADE_STATE_SCHEMA = "price_units string, n long"
+
+TRADE_OUTPUT_COLUMNS = [
+    "line_id", "feed", "received_at", "batch_id", "symbol", "direction", "quantity", "price", "exchange",
+    "timestamp", "avg_price", "seq_in_symbol",
+]
+
+
+_EXACT = Context(prec=80)
+
+
+def _units(values) -> list[int]:
+    """Prices as exact integers of 1e-18 units."""
+    return [int(Decimal(v).scaleb(18, context=_EXACT)) for v in values]
+
+
+def running_symbol_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running exact mean price and arrival number for one symbol.
+
+    Input rows: line_id, received_at, batch_id and the decoded trade.  Emits
+    every input row with ``avg_price`` (mean of all prices of the symbol so far,
+    this one included) and ``seq_in_symbol``.
+    """
+    frames = list(pdfs)
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values(["received_at", "line_id"], kind="mergesort")
+    if state.exists:
+        units0, n0 = int(state.get[0]), int(state.get[1])
+    else:
+        units0, n0 = 0, 0
+    sums = list(accumulate(_units(rows["price"]), initial=units0))[1:]
+    counts = range(n0 + 1, n0 + len(rows) + 1)
+    rows = rows.assign(
+        avg_price=[float(Fraction(s, c * PRICE_SCALE)) for s, c in zip(sums, counts)],
+        seq_in_symbol=list(counts),
+    )
+    state.update((str(sums[-1]), n0 + len(rows)))
+    yield rows[TRADE_OUTPUT_COLUMNS]
+
+
+WORD_STATE_SCHEMA = "total long"
+
+
+def running_word_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running total of one word, emitted once per arrival batch holding the word.
+
+    Input rows: ``batch_id`` and ``n`` (occurrences); emits ``batch_id``,
+    ``word`` and ``total`` (all occurrences up to and including that batch).
+    """
+    frames = list(pdfs)
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    per_batch = rows.groupby("batch_id", sort=True)["n"].sum()
+    total0 = int(state.get[0]) if state.exists else 0
+    totals = per_batch.cumsum() + total0
+    state.update((int(totals.iloc[-1]),))
+    yield pd.DataFrame({"batch_id": per_batch.index.astype("int64"), "word": key[0], "total": totals.values.astype("int64")})
