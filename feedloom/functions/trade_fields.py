@@ -100,3 +100,12 @@ def trade_problem(symbol="symbol", direction="direction", quantity="quantity", p
         .when(~exchange_ok(exchange), F.lit("unknown exchange"))
         .when(~is_v1_uuid(timestamp), F.lit("id is not a version-1 UUID"))
     )
+
+
+def decimal_to_double(c: Column | str) -> Column:
+    """The double nearest to a decimal value.
+
+    Goes through the decimal's text, which Java parses with correct rounding;
+    a direct cast can be one unit in the last place off for long decimals.
+    """
+    return _col(c).cast("string").cast("double")

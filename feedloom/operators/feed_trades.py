@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import batch_id
-from feedloom.functions.trade_fields import uuid_time
+from feedloom.functions.trade_fields import decimal_to_double, uuid_time
 from feedloom.functions.trade_json import decode_trades
 from feedloom.operators.ordered import running_totals
 from feedloom.operators.trade_store import assign_missing_ids, trade_ids_in_lines, upsert
@@ -25,7 +25,7 @@ def utc_date(ts: Column | str) -> Column:
 
 def exact_mean(total: Column, count: Column) -> Column:
     """Mean of exact decimals as a double: the decimal quotient, then one rounding."""
-    return (total / count.cast("decimal(20,0)")).cast("double")
+    return decimal_to_double(total / count.cast("decimal(20,0)"))
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -94,8 +94,8 @@ def daily_series(trades: DataFrame) -> DataFrame:
         F.max("price").alias("_hi"),
     )
     params = F.create_map(
-        F.lit("min"), F.col("_lo").cast("double"),
-        F.lit("max"), F.col("_hi").cast("double"),
+        F.lit("min"), decimal_to_double("_lo"),
+        F.lit("max"), decimal_to_double("_hi"),
         F.lit("count"), F.col("_n").cast("double"),
     )
     return per_day.select("key", "date", exact_mean(F.col("_s"), F.col("_n")).alias("value"), params.alias("params"))
@@ -125,7 +125,7 @@ def ingest(stored: DataFrame, trades: DataFrame) -> DataFrame:
     Trades apply in arrival order; price becomes the nearest double.
     """
     writes = trades.select(
-        *[F.col(c).cast("double").alias(c) if c == "price" else F.col(c) for c in TRADE_COLUMNS],
+        *[decimal_to_double(c).alias(c) if c == "price" else F.col(c) for c in TRADE_COLUMNS],
         "received_at",
         "line_id",
     )

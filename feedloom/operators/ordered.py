@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.session import checkpoint_root
 
@@ -62,10 +63,20 @@ def running_totals(
     )
     cond = [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in piece]
     joined = local.join(offsets, cond, "inner")
-    return joined.select(
-        *df.columns,
-        *[(F.col(f"_loc_{n}") + F.col(f"_off_{n}")).alias(n) for n in value_names],
-    )
+    return joined.select(*df.columns, *[_add(joined, f"_loc_{n}", f"_off_{n}").alias(n) for n in value_names])
+
+
+def _add(df: DataFrame, a: str, b: str) -> Column:
+    """Add two sums without losing decimal places.
+
+    Adding two ``decimal(38, s)`` values would round to ``s - 1`` places, so
+    decimal parts are narrowed to 37 digits first (sums stay far below that).
+    """
+    dtype = df.schema[a].dataType
+    if isinstance(dtype, T.DecimalType):
+        narrow = T.DecimalType(37, dtype.scale)
+        return (F.col(a).cast(narrow) + F.col(b).cast(narrow)).cast(T.DecimalType(38, dtype.scale))
+    return F.col(a) + F.col(b)
 
 
 def positions(

@@ -55,7 +55,7 @@ def price_round_trip(trades: DataFrame) -> DataFrame:
         *TRADE_KEY,
         "price",
         as_decimal.alias("price_decimal"),
-        as_decimal.cast("double").alias("price_back"),
+        tf.decimal_to_double(as_decimal).alias("price_back"),
     )
 
 

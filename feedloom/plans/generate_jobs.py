@@ -85,7 +85,7 @@ def trade_store_and_publish(
     if n is None:
         n = stored.count()
     generated = generate.trades(spark, n, seed, _after_stored_ids(stored)).withColumn(
-        "price", F.col("price").cast("double")
+        "price", tf.decimal_to_double("price")
     )
     path = work_path(spark, "trade_store")
     tbl.write_trade_store(upsert(stored, generated, ["seq"]), path)
@@ -100,7 +100,7 @@ def trade_generate_store_aggregate(
     if n is None:
         n = existing.count()
     t0 = _after_stored_ids(existing)
-    generated = generate.trades(spark, n, seed, t0).withColumn("price", F.col("price").cast("double"))
+    generated = generate.trades(spark, n, seed, t0).withColumn("price", tf.decimal_to_double("price"))
     root = work_path(spark, "trade_generate_store_aggregate")
     tbl.write_trade_store(generated.select(*schemas.TRADE_COLUMNS), f"{root}/store")
     stored = tbl.read_trade_store(spark, f"{root}/store")

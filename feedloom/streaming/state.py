@@ -8,16 +8,13 @@ put in arrival order before the running values are taken.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Context, Decimal
-from fractions import Fraction
+from decimal import ROUND_HALF_UP, Context, Decimal
 from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
 # Prices are decimal(38,18); sums are kept exactly as integers of 1e-18 units.
-PRICE_SCALE = 10**18
-
 TRADE_STATE_SCHEMA = "price_units string, n long"
 
 TRADE_OUTPUT_COLUMNS = [
@@ -25,8 +22,18 @@ TRADE_OUTPUT_COLUMNS = [
     "timestamp", "avg_price", "seq_in_symbol",
 ]
 
-
 _EXACT = Context(prec=80)
+_PLACES = Decimal(1).scaleb(-18)
+
+
+def _mean(units: int, n: int) -> float:
+    """Mean of prices given in 1e-18 units: rounded half up to 18 places, then the nearest double.
+
+    This is the same value the batch jobs compute with decimal division.
+    """
+    q = _EXACT.divide(Decimal(units).scaleb(-18, context=_EXACT), Decimal(n))
+    q = q.quantize(_PLACES, rounding=ROUND_HALF_UP, context=_EXACT)
+    return float(q)
 
 
 def _units(values) -> list[int]:
@@ -52,7 +59,7 @@ def running_symbol_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupS
     sums = list(accumulate(_units(rows["price"]), initial=units0))[1:]
     counts = range(n0 + 1, n0 + len(rows) + 1)
     rows = rows.assign(
-        avg_price=[float(Fraction(s, c * PRICE_SCALE)) for s, c in zip(sums, counts)],
+        avg_price=[_mean(s, c) for s, c in zip(sums, counts)],
         seq_in_symbol=list(counts),
     )
     state.update((str(sums[-1]), n0 + len(rows)))

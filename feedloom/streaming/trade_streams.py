@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from feedloom import schemas
 from feedloom.functions.text import batch_id, batch_start
+from feedloom.functions.trade_fields import decimal_to_double
 from feedloom.functions.trade_json import decode_trades
 from feedloom.operators.feed_trades import exact_mean
 from feedloom.operators.trade_store import assign_missing_ids, trade_ids_in_lines, upsert
@@ -112,8 +113,8 @@ RUNNING_OUTPUT = (
 )
 
 
-def _running_by_symbol(spark: SparkSession, feed_path: str) -> DataFrame:
-    decoded = decode_trades(line_stream(spark, feed_path)).where("accepted")
+def _running_by_symbol(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    decoded = decode_trades(line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)).where("accepted")
     rows = decoded.select(
         "line_id", "feed", "received_at", batch_id("received_at").alias("batch_id"),
         "symbol", "direction", "quantity", "price", "exchange", "timestamp",
@@ -123,13 +124,14 @@ def _running_by_symbol(spark: SparkSession, feed_path: str) -> DataFrame:
     )
 
 
-def running_mean(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None) -> DataFrame:
+def running_mean(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """After each accepted trade, the exact mean price so far of its symbol.
 
     State per symbol is an exact running sum and a count, kept in the
     checkpoint; one row is appended per accepted trade.
     """
-    result = _running_by_symbol(spark, feed_path).select("line_id", "batch_id", "symbol", "avg_price")
+    result = _running_by_symbol(spark, feed_path, max_files_per_trigger).select("line_id", "batch_id", "symbol", "avg_price")
     run_stream(result.writeStream.format("parquet").option("path", f"{out}/means"), f"{checkpoint}/means",
                interval, run_seconds)
     _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds)
@@ -139,9 +141,10 @@ def running_mean(spark: SparkSession, feed_path: str, out: str, checkpoint: str,
 HISTORY_COLUMNS = ["line_id", "symbol", "direction", "quantity", "price", "exchange", "timestamp", "seq_in_symbol"]
 
 
-def trade_history(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None) -> DataFrame:
+def trade_history(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Append accepted trades to a history table, numbered per symbol in arrival order."""
-    result = _running_by_symbol(spark, feed_path).select(*HISTORY_COLUMNS)
+    result = _running_by_symbol(spark, feed_path, max_files_per_trigger).select(*HISTORY_COLUMNS)
     run_stream(result.writeStream.format("parquet").option("path", f"{out}/history"), f"{checkpoint}/history",
                interval, run_seconds)
     _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds)
@@ -211,7 +214,7 @@ class _IngestBatch:
         )
         trades = assign_missing_ids(decoded, existing)
         rows = trades.select(
-            *[F.col(c).cast("double").alias(c) if c == "price" else F.col(c) for c in schemas.TRADE_COLUMNS],
+            *[decimal_to_double(c).alias(c) if c == "price" else F.col(c) for c in schemas.TRADE_COLUMNS],
             "received_at",
             "line_id",
         )
@@ -219,7 +222,7 @@ class _IngestBatch:
 
 
 def ingest(spark: SparkSession, feed_path: str, base: DataFrame, out: str, checkpoint: str, interval=None,
-           run_seconds=None) -> DataFrame:
+           run_seconds=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously upsert accepted feed trades into the trade table.
 
     Each micro-batch appends its trades to a write log (one folder per batch,
@@ -227,7 +230,7 @@ def ingest(spark: SparkSession, feed_path: str, base: DataFrame, out: str, check
     arrival order, the last write to a key replacing the row.
     """
     log = EpochSink(f"{out}/log")
-    raw = line_stream(spark, feed_path)
+    raw = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
     run_stream(raw.writeStream.foreachBatch(_IngestBatch(spark, base, log)), f"{checkpoint}/log", interval, run_seconds)
     _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds)
     writes = log.read_all(spark, TRADE_LOG)
