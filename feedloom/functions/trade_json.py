@@ -104,16 +104,28 @@ def decode_trades(lines: DataFrame, value: str = "value") -> DataFrame:
     return staged.select(*keep, "accepted", *decoded, "reason")
 
 
+def keep_where(decoded: DataFrame, flag: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``decoded`` where ``flag`` holds, kept by a generator rather than a filter.
+
+    A filter on a decoded column would be pushed below the projection that
+    parses the line and would parse it again for each field it mentions; a
+    generator keeps the parse in one projection, evaluated once per line.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return decoded.select(F.inline(F.when(flag, F.array(row))))
+
+
 def accepted_trades(lines: DataFrame, value: str = "value") -> DataFrame:
     """Decoded trades of the accepted lines only (line columns kept, ``value`` dropped)."""
     decoded = decode_trades(lines, value)
-    return decoded.where("accepted").drop(value, "accepted", "reason")
+    keep = [c for c in lines.columns if c != value] + TRADE_COLUMNS
+    return keep_where(decoded, F.col("accepted"), keep)
 
 
 def rejected_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """The rejected lines with their reason, for a quarantine table."""
     decoded = decode_trades(lines, value)
-    return decoded.where(~F.col("accepted")).select(*lines.columns, "reason")
+    return keep_where(decoded, ~F.col("accepted"), [*lines.columns, "reason"])
 
 
 def trade_json(

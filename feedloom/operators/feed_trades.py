@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import batch_id
 from feedloom.functions.trade_fields import decimal_to_double, uuid_time
-from feedloom.functions.trade_json import decode_trades
+from feedloom.functions.trade_json import accepted_trades, decode_trades
 from feedloom.operators.ordered import running_totals
 from feedloom.operators.trade_store import assign_missing_ids, trade_ids_in_lines, upsert
 from feedloom.schemas import TRADE_COLUMNS
@@ -30,7 +30,7 @@ def exact_mean(total: Column, count: Column) -> Column:
 
 def accepted(lines: DataFrame) -> DataFrame:
     """Accepted feed trades with their line columns (``value`` dropped)."""
-    return decode_trades(lines).where("accepted").drop("value", "accepted", "reason")
+    return accepted_trades(lines)
 
 
 def feed_quality(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom import schemas
 from feedloom.functions import trade_fields as tf
-from feedloom.functions.trade_json import decode_trades, trade_json
+from feedloom.functions.trade_json import accepted_trades, rejected_lines, trade_json
 from feedloom.operators import tables as tbl
 from feedloom.operators import trades as trade_ops
 from feedloom.operators.trade_store import upsert
@@ -106,9 +106,8 @@ def trade_generate_store_aggregate(
     stored = tbl.read_trade_store(spark, f"{root}/store")
     stored.select(trade_json().alias("value")).write.mode("overwrite").text(f"{root}/published")
     published = spark.read.schema("value string").text(f"{root}/published")
-    decoded = decode_trades(published)
-    decoded.where(~F.col("accepted")).select("value", "reason").write.mode("overwrite").parquet(f"{root}/rejected")
-    trades = decoded.where("accepted").select(*schemas.TRADE_COLUMNS)
+    rejected_lines(published).write.mode("overwrite").parquet(f"{root}/rejected")
+    trades = accepted_trades(published).select(*schemas.TRADE_COLUMNS)
     sums = trade_ops.quantity_sum_count(trades)
     return sums.select(
         "symbol",

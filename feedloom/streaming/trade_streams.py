@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from feedloom import schemas
 from feedloom.functions.text import batch_id, batch_start
 from feedloom.functions.trade_fields import decimal_to_double
-from feedloom.functions.trade_json import decode_trades
+from feedloom.functions.trade_json import accepted_trades, rejected_lines
 from feedloom.operators.feed_trades import exact_mean
 from feedloom.operators.trade_store import assign_missing_ids, trade_ids_in_lines, upsert
 from feedloom.sources.feeds import line_stream
@@ -29,9 +29,7 @@ QUARANTINE = T.StructType(list(schemas.FEED_LINE.fields) + [T.StructField("reaso
 
 
 def _quarantine(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds) -> None:
-    rejected = decode_trades(line_stream(spark, feed_path)).where(~F.col("accepted")).select(
-        *schemas.FEED_LINE.fieldNames(), "reason"
-    )
+    rejected = rejected_lines(line_stream(spark, feed_path))
     run_stream(rejected.writeStream.format("parquet").option("path", f"{out}/rejected"),
                f"{checkpoint}/rejected", interval, run_seconds)
 
@@ -97,8 +95,7 @@ UNION_COLUMNS = ["line_id", "feed", "symbol", "direction", "quantity", "price",
 def feeds_union(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None) -> DataFrame:
     """Decode feed 1 and feed 2 as two streams and append their union, duplicates kept."""
     def accepted(feed: int) -> DataFrame:
-        decoded = decode_trades(line_stream(spark, feed_path, feed=feed))
-        return decoded.where("accepted").select(*UNION_COLUMNS)
+        return accepted_trades(line_stream(spark, feed_path, feed=feed)).select(*UNION_COLUMNS)
 
     merged = accepted(1).unionByName(accepted(2))
     run_stream(merged.writeStream.format("parquet").option("path", f"{out}/trades"), f"{checkpoint}/trades",
@@ -114,7 +111,7 @@ RUNNING_OUTPUT = (
 
 
 def _running_by_symbol(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    decoded = decode_trades(line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)).where("accepted")
+    decoded = accepted_trades(line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger))
     rows = decoded.select(
         "line_id", "feed", "received_at", batch_id("received_at").alias("batch_id"),
         "symbol", "direction", "quantity", "price", "exchange", "timestamp",
@@ -166,7 +163,7 @@ def means_by_symbol_direction(
     spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None
 ) -> DataFrame:
     """Running exact mean price and quantity per (symbol, direction), updated groups written each batch."""
-    decoded = decode_trades(line_stream(spark, feed_path)).where("accepted")
+    decoded = accepted_trades(line_stream(spark, feed_path))
     agg = decoded.groupBy("symbol", "direction").agg(
         F.sum("price").alias("_sp"),
         F.sum(F.col("quantity").cast("bigint")).alias("_sq"),
@@ -205,7 +202,7 @@ class _IngestBatch:
         self.log = log
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
-        decoded = decode_trades(lines).where("accepted").drop("value", "accepted", "reason")
+        decoded = accepted_trades(lines)
         earlier = self.log.read_all(self.spark, TRADE_LOG).where(F.col("epoch") < epoch_id)
         existing = (
             trade_ids_in_lines(lines)
