@@ -82,6 +82,20 @@ def time_to_ticks(ts: Column) -> Column:
     return F.unix_micros(ts) * F.lit(10) + F.lit(UUID_EPOCH_TICKS)
 
 
+def trade_is_valid(symbol="symbol", direction="direction", quantity="quantity", price="price",
+                   exchange="exchange", timestamp="timestamp") -> Column:
+    """True for a valid stored trade row, as a plain conjunction.
+
+    Written as ANDed simple predicates so that the null and enum checks reach
+    the Parquet scan as pushed filters.
+    """
+    cond = None
+    for c in (symbol, direction, quantity, price, exchange, timestamp):
+        check = _col(c).isNotNull()
+        cond = check if cond is None else cond & check
+    return cond & direction_ok(direction) & exchange_ok(exchange) & is_v1_uuid(timestamp)
+
+
 def trade_problem(symbol="symbol", direction="direction", quantity="quantity", price="price",
                   exchange="exchange", timestamp="timestamp") -> Column:
     """Why a stored trade row is invalid, or null for a valid row.

@@ -53,7 +53,8 @@ def decode_trades(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded trade to each line.
 
     Adds ``accepted``, the six trade fields (null on rejected lines), price as
-    ``decimal(38,18)``, and ``reason`` (null on accepted lines).
+    ``decimal(38,18)``, ``reason`` (null on accepted lines) and ``named_id``,
+    the id text a line names, accepted or not.
     """
     fields = _sql_list(TRADE_COLUMNS)
     m = F.expr(f"try_variant_get(try_parse_json(`{value}`), '$', 'map<string,variant>')")
@@ -100,8 +101,11 @@ def decode_trades(lines: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, F.coalesce(F.col("_j.exchange"), F.lit(FIELD_DEFAULTS["exchange"]))).alias("exchange"),
         F.when(ok, F.col("_j.timestamp")).alias("timestamp"),
     ]
+    named = F.coalesce(
+        F.expr("try_variant_get(_m['timestamp'], '$', 'string')"), F.get_json_object(F.col(value), "$.timestamp")
+    )
     keep = [c for c in lines.columns]
-    return staged.select(*keep, "accepted", *decoded, "reason")
+    return staged.select(*keep, "accepted", *decoded, "reason", named.alias("named_id"))
 
 
 def keep_where(decoded: DataFrame, flag: Column, columns: list[str]) -> DataFrame:

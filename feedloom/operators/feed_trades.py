@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import batch_id
 from feedloom.functions.trade_fields import decimal_to_double, uuid_time
-from feedloom.functions.trade_json import accepted_trades, decode_trades
+from feedloom.functions.trade_json import accepted_trades, decode_trades, keep_where
 from feedloom.operators.ordered import running_totals
 from feedloom.operators.trade_store import assign_missing_ids, trade_ids_in_lines, upsert
 from feedloom.schemas import TRADE_COLUMNS
@@ -112,11 +112,24 @@ def with_ids(trades: DataFrame, lines: DataFrame, stored: DataFrame | None = Non
     return assign_missing_ids(trades, existing)
 
 
-def assigned_ids(trades: DataFrame, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def accepted_with_ids(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Accepted feed trades with every missing id assigned, decoding each line once.
+
+    The decoded lines are checkpointed (cutting lineage to shared storage), and
+    both the trades and the ids the lines name are read from that copy.
+    """
+    decoded = decode_trades(lines).drop("value").checkpoint(eager=True)
+    trades = keep_where(decoded, F.col("accepted"), [c for c in lines.columns if c != "value"] + TRADE_COLUMNS)
+    existing = decoded.select(F.lower("named_id").alias("timestamp")).where(F.col("timestamp").isNotNull())
+    if stored is not None:
+        existing = existing.unionByName(stored.select(F.lower("timestamp").alias("timestamp")))
+    return assign_missing_ids(trades, existing)
+
+
+def assigned_ids(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The new ids only: ``line_id``, ``timestamp`` and the embedded ``id_time``."""
-    need = trades.where(F.col("timestamp").isNull())
-    ided = with_ids(need, lines, stored)
-    return ided.select("line_id", "timestamp", uuid_time("timestamp").alias("id_time"))
+    ided = accepted_with_ids(lines, stored)
+    return ided.where("id_assigned").select("line_id", "timestamp", uuid_time("timestamp").alias("id_time"))
 
 
 def ingest(stored: DataFrame, trades: DataFrame) -> DataFrame:

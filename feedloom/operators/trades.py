@@ -17,9 +17,9 @@ from feedloom.schemas import TRADE_COLUMNS, TRADE_KEY
 
 def split_valid(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split trade rows into (valid rows, rejected rows with a ``reason``)."""
-    flagged = trades.withColumn("reason", tf.trade_problem())
-    valid = flagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = flagged.where(F.col("reason").isNotNull())
+    ok = tf.trade_is_valid()
+    valid = trades.where(ok)
+    rejected = trades.where(~F.coalesce(ok, F.lit(False))).withColumn("reason", tf.trade_problem())
     return valid, rejected
 
 

@@ -46,7 +46,7 @@ def trade_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_id_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New time-based ids for accepted feed trades that carry none."""
     lines = tables.trade_lines(spark, tables_dir)
-    return ft.assigned_ids(ft.accepted(lines), lines, tables.trade_table(spark, tables_dir))
+    return ft.assigned_ids(lines, tables.trade_table(spark, tables_dir))
 
 
 def trade_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,5 +70,5 @@ def test_stream_ingest_equals_batch_ingest(spark, sf0001, folders):
     base = tables.trade_table(spark, sf0001)
     for _ in deliver(lines, feed, 2):
         table = trade_streams.ingest(spark, feed, base, out, chk, max_files_per_trigger=1)
-    batch = ft.ingest(base, ft.with_ids(ft.accepted(lines), lines, base))
+    batch = ft.ingest(base, ft.accepted_with_ids(lines, base))
     assert sorted(map(repr, table.collect())) == sorted(map(repr, batch.collect()))
