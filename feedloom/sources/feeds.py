@@ -47,3 +47,19 @@ def line_stream(
     if feed is not None:
         stream = stream.where(F.col("feed") == F.lit(feed))
     return stream
+
+
+def text_line_stream(spark: SparkSession, feed: int, fmt: str = "text", path: str | None = None, **options: str) -> DataFrame:
+    """Read raw lines from a text folder or a socket (``fmt='socket'`` with ``host`` and ``port``).
+
+    Lines carry only their text; ``feed`` tags them and ``received_at`` is the
+    micro-batch time at which they were read.
+    """
+    reader = spark.readStream.format(fmt).options(**options)
+    stream = reader.load(path) if path else reader.load()
+    return stream.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.lit(feed).alias("feed"),
+        F.current_timestamp().alias("received_at"),
+        F.col("value"),
+    )

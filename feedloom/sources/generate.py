@@ -41,20 +41,19 @@ def pick(values: tuple[str, ...], h: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), uniform_int(h, len(values)) + 1)
 
 
-def trades(spark: SparkSession, n: int, seed: int, t0_micros: int) -> DataFrame:
-    """``n`` random trades, ``seq`` 0..n-1, with distinct version-1 ids at or after ``t0``.
+def trade_columns(seq: Column, seed: int, t0_micros: int) -> list[Column]:
+    """The generated trade for row number ``seq``, as columns.
 
     Symbols, directions and exchanges are uniform over their domains, quantity
-    over 1..99 and price over [1, 999).  Ids take the time ``t0`` plus ``seq``
-    ticks of 100 ns, so they are distinct; clock sequence and node come from the
-    seed.
+    over 1..99 and price over [1, 999).  The id takes the time ``t0`` plus
+    ``seq`` ticks of 100 ns, so ids of distinct rows differ; clock sequence and
+    node come from the seed.
     """
-    seq = F.col("id")
-    base = spark.range(n).select(
+    return [
         seq.alias("seq"),
         pick(SYMBOLS, draw(seed, seq, "symbol")).alias("symbol"),
         pick(tf.DIRECTIONS, draw(seed, seq, "direction")).alias("direction"),
-        (uniform_int(draw(seed, seq, "quantity"), 99) + 1).alias("quantity"),
+        (uniform_int(draw(seed, seq, "quantity"), 99) + 1).cast("int").alias("quantity"),
         (F.lit(1.0) + F.lit(998.0) * uniform_unit(draw(seed, seq, "price"))).cast("decimal(38,18)").alias("price"),
         pick(tf.EXCHANGES, draw(seed, seq, "exchange")).alias("exchange"),
         tf.time_based_id(
@@ -62,9 +61,12 @@ def trades(spark: SparkSession, n: int, seed: int, t0_micros: int) -> DataFrame:
             draw(seed, F.lit("clock")),
             draw(seed, F.lit("node")).bitwiseOR(F.lit(0x010000000000)),
         ).alias("timestamp"),
-    )
-    return base.select("seq", "symbol", "direction", F.col("quantity").cast("int").alias("quantity"), "price",
-                       "exchange", "timestamp")
+    ]
+
+
+def trades(spark: SparkSession, n: int, seed: int, t0_micros: int) -> DataFrame:
+    """``n`` random trades, ``seq`` 0..n-1, with distinct version-1 ids at or after ``t0``."""
+    return spark.range(n).select(*trade_columns(F.col("id"), seed, t0_micros))
 
 
 def phrases(spark: SparkSession, n: int, seed: int, max_words: int = 9, vocabulary: int = 9) -> DataFrame:

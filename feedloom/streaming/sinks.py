@@ -9,6 +9,7 @@ rows, or the row of the latest epoch per key (for update-mode aggregates).
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _stop_between_batches(query: StreamingQuery, patience_seconds: float = 600.0) -> None:
+    """Stop a query once its running micro-batch (if any) has finished."""
+    deadline = time.monotonic() + patience_seconds
+    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+        time.sleep(0.05)
+    query.stop()
+
+
 def run_stream(
     writer: DataStreamWriter,
     checkpoint: str,
@@ -92,7 +101,7 @@ def run_stream(
         query = writer.trigger(processingTime=interval).start()
         query.awaitTermination(run_seconds)
     if query.isActive:
-        query.stop()
+        _stop_between_batches(query)
     if query.exception() is not None:
         raise query.exception()
     return query
