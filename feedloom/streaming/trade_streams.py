@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from feedloom import schemas
 from feedloom.functions.text import batch_id, batch_start
 from feedloom.functions.trade_fields import decimal_to_double
-from feedloom.functions.trade_json import accepted_trades, rejected_lines
+from feedloom.functions.trade_json import accepted_trades, decode_trades, keep_where, rejected_lines
 from feedloom.operators.feed_trades import exact_mean
-from feedloom.operators.trade_store import assign_missing_ids, trade_ids_in_lines, upsert
+from feedloom.operators.trade_store import assign_missing_ids, upsert
 from feedloom.sources.feeds import line_stream
 from feedloom.streaming.sinks import EpochSink, run_stream
 from feedloom.streaming.state import TRADE_STATE_SCHEMA, running_symbol_state
@@ -91,17 +91,48 @@ def micro_batches(spark: SparkSession, feed_path: str, out: str, checkpoint: str
 
 UNION_COLUMNS = ["line_id", "feed", "symbol", "direction", "quantity", "price", "exchange", "timestamp"]
 
+UNION_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("feed", T.IntegerType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("price", T.DecimalType(38, 18)),
+        T.StructField("exchange", T.StringType()),
+        T.StructField("timestamp", T.StringType()),
+    ]
+)
+
+
+class _SplitBatch:
+    """Decodes a micro-batch once and writes accepted trades and rejected lines."""
+
+    def __init__(self, accepted: EpochSink, rejected: EpochSink, columns: list[str]):
+        self.accepted = accepted
+        self.rejected = rejected
+        self.columns = columns
+
+    def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        decoded = decode_trades(lines).persist()
+        try:
+            self.accepted.write(keep_where(decoded, F.col("accepted"), self.columns), epoch_id)
+            self.rejected.write(keep_where(decoded, ~F.col("accepted"), [*schemas.FEED_LINE.fieldNames(), "reason"]), epoch_id)
+        finally:
+            decoded.unpersist()
+
 
 def feeds_union(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None) -> DataFrame:
-    """Decode feed 1 and feed 2 as two streams and append their union, duplicates kept."""
-    def accepted(feed: int) -> DataFrame:
-        return accepted_trades(line_stream(spark, feed_path, feed=feed)).select(*UNION_COLUMNS)
+    """Read feed 1 and feed 2 as two streams, merge them and keep every accepted trade, duplicates included.
 
-    merged = accepted(1).unionByName(accepted(2))
-    run_stream(merged.writeStream.format("parquet").option("path", f"{out}/trades"), f"{checkpoint}/trades",
+    Each micro-batch is decoded once; accepted trades and rejected lines go to
+    their own tables, one folder per micro-batch.
+    """
+    merged = line_stream(spark, feed_path, feed=1).unionByName(line_stream(spark, feed_path, feed=2))
+    accepted, rejected = EpochSink(f"{out}/trades"), EpochSink(f"{out}/rejected")
+    run_stream(merged.writeStream.foreachBatch(_SplitBatch(accepted, rejected, UNION_COLUMNS)), f"{checkpoint}/trades",
                interval, run_seconds)
-    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds)
-    return spark.read.parquet(f"{out}/trades").select(*UNION_COLUMNS)
+    return accepted.read_all(spark, UNION_SCHEMA).select(*UNION_COLUMNS)
 
 
 RUNNING_OUTPUT = (
@@ -196,20 +227,30 @@ class _IngestBatch:
     gets the same ids and rewrites the same log folder.
     """
 
-    def __init__(self, spark: SparkSession, base: DataFrame, log: EpochSink):
+    def __init__(self, spark: SparkSession, base: DataFrame, log: EpochSink, rejected: EpochSink):
         self.spark = spark
         self.base = base
         self.log = log
+        self.rejected = rejected
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
-        decoded = accepted_trades(lines)
+        decoded = decode_trades(lines).drop("value").persist()
+        try:
+            self._write(decoded, epoch_id)
+        finally:
+            decoded.unpersist()
+
+    def _write(self, decoded: DataFrame, epoch_id: int) -> None:
+        line_cols = ["line_id", "feed", "received_at"]
+        trades = keep_where(decoded, F.col("accepted"), line_cols + schemas.TRADE_COLUMNS)
+        self.rejected.write(keep_where(decoded, ~F.col("accepted"), [*line_cols, "reason"]), epoch_id)
         earlier = self.log.read_all(self.spark, TRADE_LOG).where(F.col("epoch") < epoch_id)
         existing = (
-            trade_ids_in_lines(lines)
+            decoded.select(F.lower("named_id").alias("timestamp")).where(F.col("timestamp").isNotNull())
             .unionByName(self.base.select(F.lower("timestamp").alias("timestamp")))
             .unionByName(earlier.select(F.lower("timestamp").alias("timestamp")))
         )
-        trades = assign_missing_ids(decoded, existing)
+        trades = assign_missing_ids(trades, existing)
         rows = trades.select(
             *[decimal_to_double(c).alias(c) if c == "price" else F.col(c) for c in schemas.TRADE_COLUMNS],
             "received_at",
@@ -226,9 +267,9 @@ def ingest(spark: SparkSession, feed_path: str, base: DataFrame, out: str, check
     rewritten on replay); the table is the base table with the log applied in
     arrival order, the last write to a key replacing the row.
     """
-    log = EpochSink(f"{out}/log")
+    log, rejected = EpochSink(f"{out}/log"), EpochSink(f"{out}/rejected")
     raw = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
-    run_stream(raw.writeStream.foreachBatch(_IngestBatch(spark, base, log)), f"{checkpoint}/log", interval, run_seconds)
-    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds)
+    run_stream(raw.writeStream.foreachBatch(_IngestBatch(spark, base, log, rejected)), f"{checkpoint}/log", interval,
+               run_seconds)
     writes = log.read_all(spark, TRADE_LOG)
     return upsert(base, writes, ["received_at", "line_id"])
