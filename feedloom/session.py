@@ -9,6 +9,7 @@ never picks a machine-local folder on its own.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,8 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or a folder already given to
     ``SparkContext.setCheckpointDir``) and makes sure DataFrame checkpoints use
-    it.  Raises when neither is set, since a job cannot survive executor loss
-    without shared storage.
+    it.  On a cluster it raises when neither is set, since a job cannot survive
+    executor loss without shared storage; a local session gets a fresh local
+    folder.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -45,9 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running feedloom jobs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before running feedloom jobs"
+            )
+        # A single-machine session has no shared storage to name: use a fresh local folder.
+        configured = tempfile.mkdtemp(prefix="feedloom-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
