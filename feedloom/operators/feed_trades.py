@@ -112,13 +112,17 @@ def with_ids(trades: DataFrame, lines: DataFrame, stored: DataFrame | None = Non
     return assign_missing_ids(trades, existing)
 
 
-def accepted_with_ids(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def accepted_with_ids(lines: DataFrame, stored: DataFrame | None = None, rejects_path: str | None = None) -> DataFrame:
     """Accepted feed trades with every missing id assigned, decoding each line once.
 
     The decoded lines are checkpointed (cutting lineage to shared storage), and
-    both the trades and the ids the lines name are read from that copy.
+    the trades, the ids the lines name and (when ``rejects_path`` is given) the
+    quarantined lines with their reason are all read from that copy.
     """
     decoded = decode_trades(lines).drop("value").checkpoint(eager=True)
+    if rejects_path:
+        line_cols = [c for c in lines.columns if c != "value"]
+        keep_where(decoded, ~F.col("accepted"), [*line_cols, "reason"]).write.mode("overwrite").parquet(rejects_path)
     trades = keep_where(decoded, F.col("accepted"), [c for c in lines.columns if c != "value"] + TRADE_COLUMNS)
     existing = decoded.select(F.lower("named_id").alias("timestamp")).where(F.col("timestamp").isNotNull())
     if stored is not None:

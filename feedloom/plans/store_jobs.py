@@ -41,9 +41,9 @@ def trade_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load accepted feed trades into the stored table, replacing equal keys."""
     lines = tables.trade_lines(spark, tables_dir)
     stored = tables.trade_table(spark, tables_dir)
-    trades = ft.accepted_with_ids(lines, stored)
-    merged = ft.ingest(stored, trades)
     path = work_path(spark, "trade_json_ingest")
+    trades = ft.accepted_with_ids(lines, stored, rejects_path=f"{path}-rejected")
+    merged = ft.ingest(stored, trades)
     tbl.write_trade_store(merged, path)
     return tbl.read_trade_store(spark, path)
 

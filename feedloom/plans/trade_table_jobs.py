@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import trades as ops
 from feedloom.operators.trade_store import lookup_batch
+from feedloom.session import work_path
 from feedloom.sources import tables
 
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests as an
@@ -41,9 +42,21 @@ FROM trade_table
 """
 
 
+def set_aside(spark: SparkSession, rejected: DataFrame, name: str) -> str:
+    """Write rejected rows (with their reason) to a fresh quarantine folder; return its path."""
+    path = work_path(spark, f"{name}-rejected")
+    rejected.write.mode("overwrite").parquet(path)
+    return path
+
+
 def avg_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Integer-truncated mean quantity per symbol, direction and exchange over valid stored trades."""
-    return ops.avg_quantity(ops.valid_trades(tables.trade_table(spark, tables_dir)))
+    """Integer-truncated mean quantity per symbol, direction and exchange over valid stored trades.
+
+    Invalid rows are set aside with their reason in a quarantine folder.
+    """
+    valid, rejected = ops.split_valid(tables.trade_table(spark, tables_dir))
+    set_aside(spark, rejected, "avg_quantity")
+    return ops.avg_quantity(valid)
 
 
 def quantity_sum_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +65,9 @@ def quantity_sum_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trades_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid stored trades with the instant embedded in each id."""
-    typed, _rejected = ops.typed_trades(tables.trade_table(spark, tables_dir))
+    """Valid stored trades with the instant embedded in each id; invalid rows set aside with a reason."""
+    typed, rejected = ops.typed_trades(tables.trade_table(spark, tables_dir))
+    set_aside(spark, rejected, "trades_typed")
     return typed
 
 
@@ -138,8 +152,9 @@ def preview_limit(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFram
 
 
 def trade_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers to every stored lookup request by key prefix."""
-    answers, _rejected = lookup_batch(tables.trade_table(spark, tables_dir), tables.lookup_requests(spark, tables_dir))
+    """Answers to every stored lookup request by key prefix; invalid requests set aside with a reason."""
+    answers, rejected = lookup_batch(tables.trade_table(spark, tables_dir), tables.lookup_requests(spark, tables_dir))
+    set_aside(spark, rejected, "trade_lookup_batch")
     return answers
 
 
