@@ -10,7 +10,9 @@ from feedloom.functions.trade_fields import decimal_to_double, uuid_time
 from feedloom.functions.trade_json import accepted_trades, decode_trades, keep_where
 from feedloom.operators.ordered import running_totals
 from feedloom.operators.trade_store import assign_missing_ids, trade_ids_in_lines, upsert
+from feedloom.operators.tables import materialize
 from feedloom.schemas import TRADE_COLUMNS
+from feedloom.session import work_path
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -115,15 +117,16 @@ def with_ids(trades: DataFrame, lines: DataFrame, stored: DataFrame | None = Non
 def accepted_with_ids(lines: DataFrame, stored: DataFrame | None = None, rejects_path: str | None = None) -> DataFrame:
     """Accepted feed trades with every missing id assigned, decoding each line once.
 
-    The decoded lines are checkpointed (cutting lineage to shared storage), and
-    the trades, the ids the lines name and (when ``rejects_path`` is given) the
-    quarantined lines with their reason are all read from that copy.
+    The decoded lines are written once to a table under the session's shared
+    checkpoint folder; the trades, the ids the lines name and (when
+    ``rejects_path`` is given) the quarantined lines with their reason are all
+    read from that table.
     """
-    decoded = decode_trades(lines).drop("value").checkpoint(eager=True)
+    decoded = materialize(decode_trades(lines).drop("value"), work_path(lines.sparkSession, "decoded-lines"))
     if rejects_path:
         line_cols = [c for c in lines.columns if c != "value"]
-        keep_where(decoded, ~F.col("accepted"), [*line_cols, "reason"]).write.mode("overwrite").parquet(rejects_path)
-    trades = keep_where(decoded, F.col("accepted"), [c for c in lines.columns if c != "value"] + TRADE_COLUMNS)
+        decoded.where(~F.col("accepted")).select(*line_cols, "reason").write.mode("overwrite").parquet(rejects_path)
+    trades = decoded.where(F.col("accepted")).select(*[c for c in lines.columns if c != "value"], *TRADE_COLUMNS)
     existing = decoded.select(F.lower("named_id").alias("timestamp")).where(F.col("timestamp").isNotNull())
     if stored is not None:
         existing = existing.unionByName(stored.select(F.lower("timestamp").alias("timestamp")))

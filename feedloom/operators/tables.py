@@ -38,6 +38,17 @@ def read(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> D
     return reader.load(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a Parquet table at ``path`` and return the table read back.
+
+    Cuts lineage at a table on shared storage: later steps read the stored
+    columns (with filter push-down and column pruning) instead of recomputing
+    ``df``, and survive the loss of the executors that computed it.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_trade_store(df: DataFrame, path: str) -> None:
     """Write a trade table laid out by exchange, rows sorted in clustering order per file."""
     rows = df.select(*schemas.TRADE_COLUMNS).sortWithinPartitions("exchange", "direction", "symbol", "timestamp")

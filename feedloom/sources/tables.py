@@ -31,12 +31,28 @@ def trade_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_named(spark, tables_dir, "trade_writes")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    Feed lines are decoded or tokenised with CPU-heavy expressions; a table
+    stored in a few large row groups would otherwise run them on a few tasks.
+    Scans that already have enough partitions (any table of real size) are left
+    as they are, so no shuffle is added there.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_named(spark, tables_dir, "trade_lines")
+    return spread(read_named(spark, tables_dir, "trade_lines"))
 
 
 def phrase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_named(spark, tables_dir, "phrase_lines")
+    return spread(read_named(spark, tables_dir, "phrase_lines"))
 
 
 def series_items(spark: SparkSession, tables_dir: str) -> DataFrame:

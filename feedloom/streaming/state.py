@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Context, Decimal
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
@@ -72,15 +73,14 @@ WORD_STATE_SCHEMA = "total long"
 def running_word_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Running total of one word, emitted once per arrival batch holding the word.
 
-    Input rows: ``batch_id`` and ``n`` (occurrences); emits ``batch_id``,
+    Input rows: one per occurrence, with its ``batch_id``; emits ``batch_id``,
     ``word`` and ``total`` (all occurrences up to and including that batch).
     """
-    frames = list(pdfs)
-    if not frames:
+    batches = [f["batch_id"].to_numpy() for f in pdfs]
+    if not batches:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    per_batch = rows.groupby("batch_id", sort=True)["n"].sum()
+    ids, counts = np.unique(np.concatenate(batches), return_counts=True)
     total0 = int(state.get[0]) if state.exists else 0
-    totals = per_batch.cumsum() + total0
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame({"batch_id": per_batch.index.astype("int64"), "word": key[0], "total": totals.values.astype("int64")})
+    totals = np.cumsum(counts) + total0
+    state.update((int(totals[-1]),))
+    yield pd.DataFrame({"batch_id": ids.astype("int64"), "word": key[0], "total": totals.astype("int64")})
