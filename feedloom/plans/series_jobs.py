@@ -22,6 +22,17 @@ SELECT key, arg_max(set_id, (issued_at, set_id)) AS set_id,
 FROM item_sets GROUP BY key
 """
 
+SERIES_DELETE_SQL = """
+SELECT i.* FROM series_items i
+WHERE NOT EXISTS (SELECT 1 FROM series_puts d WHERE d.op = 'delete' AND d.collection = i.collection
+                  AND (d.key IS NULL OR d.key = i.key))
+"""
+
+DATE_SPINE_SQL = """
+WITH b AS (SELECT collection, key, min(date) AS f, max(date) AS l FROM series_items GROUP BY collection, key)
+SELECT collection, key, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS date FROM b
+"""
+
 SERIES_GAP_REPORT_SQL = """
 WITH d AS (SELECT DISTINCT collection, key, date FROM series_items),
      b AS (SELECT collection, key, min(date) AS f, max(date) AS l FROM d GROUP BY collection, key),

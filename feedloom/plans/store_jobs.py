@@ -29,6 +29,27 @@ SEED_TRADES = [
 ]
 
 
+# Reference SQL (DuckDB dialect).
+TRADE_UPSERT_SQL = """
+WITH last_write AS (
+  SELECT symbol, direction, quantity, price, exchange, "timestamp" FROM (
+    SELECT *, row_number() OVER (PARTITION BY exchange, direction, symbol, "timestamp"
+                                 ORDER BY written_at DESC, write_id DESC) AS r
+    FROM trade_writes) WHERE r = 1)
+SELECT * FROM last_write
+UNION ALL
+SELECT t.symbol, t.direction, t.quantity, t.price, t.exchange, t."timestamp" FROM trade_table t
+WHERE NOT EXISTS (SELECT 1 FROM last_write w WHERE w.exchange = t.exchange AND w.direction = t.direction
+                  AND w.symbol = t.symbol AND w."timestamp" = t."timestamp")
+"""
+
+TRADE_TABLE_OVERWRITE_APPEND_SQL = """
+SELECT symbol, direction, quantity, price, exchange, "timestamp" FROM trade_table
+UNION ALL
+SELECT symbol, direction, quantity, price, exchange, "timestamp" FROM trade_writes
+"""
+
+
 def trade_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the write log into the stored table; the last write to a key wins."""
     merged = upsert(tables.trade_table(spark, tables_dir), tables.trade_writes(spark, tables_dir), ["written_at", "write_id"])

@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators import tables as tbl
 
+# Reference SQL (DuckDB dialect): the table after overwrite with 0..99 and append of 0..999.
+RANGE_ROUNDTRIP_SQL = """
+SELECT CAST(range AS BIGINT) AS id FROM range(0, 100)
+UNION ALL
+SELECT CAST(range AS BIGINT) AS id FROM range(0, 1000)
+"""
+
 TRADE_NAMESPACE = "trading"
 TRADE_TABLE = "trade"
 

@@ -34,6 +34,34 @@ TRADES_ALL_SQL = f"""
 SELECT symbol, direction, quantity, price, exchange, "timestamp" FROM ({VALID_TRADES_SQL})
 """
 
+_TICKS_SQL = """CASE WHEN regexp_matches("timestamp", '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+    THEN CAST(('0x' || substr(lower("timestamp"), 16, 3) || substr(lower("timestamp"), 10, 4)
+               || substr(lower("timestamp"), 1, 8)) AS BIGINT) END"""
+
+TRADE_ID_TIME_SQL = f"""
+SELECT exchange, direction, symbol, "timestamp", ticks,
+       make_timestamp((ticks - 122192928000000000) // 10) AS id_time
+FROM (SELECT *, {_TICKS_SQL} AS ticks FROM trade_table)
+"""
+
+TRADES_CLUSTERED_ORDER_SQL = f"""
+SELECT symbol, direction, quantity, price, exchange, "timestamp",
+       row_number() OVER (PARTITION BY exchange ORDER BY direction, symbol, {_TICKS_SQL}, lower("timestamp")) AS pos
+FROM ({VALID_TRADES_SQL})
+"""
+
+TRADES_BY_EXCHANGE_SQL = f"""
+SELECT symbol, direction, quantity, price, exchange, "timestamp",
+       row_number() OVER (ORDER BY direction, symbol, {_TICKS_SQL}, lower("timestamp")) AS pos
+FROM ({VALID_TRADES_SQL}) WHERE exchange = 'FTSE'
+"""
+
+TRADES_BY_EXCHANGE_DIRECTION_SQL = f"""
+SELECT symbol, direction, quantity, price, exchange, "timestamp",
+       row_number() OVER (ORDER BY symbol, {_TICKS_SQL}, lower("timestamp")) AS pos
+FROM ({VALID_TRADES_SQL}) WHERE exchange = 'FTSE' AND direction = 'Sell'
+"""
+
 DOMAIN_CHECK_SQL = """
 SELECT exchange, direction, symbol, "timestamp",
        coalesce(direction IN ('Buy', 'Sell'), false) AS direction_ok,
