@@ -22,6 +22,16 @@ SELECT key, arg_max(set_id, (issued_at, set_id)) AS set_id,
 FROM item_sets GROUP BY key
 """
 
+SERIES_DISTINCT_SQL = """
+SELECT collection, key, date, value, any_value(params) AS params
+FROM series_items GROUP BY collection, key, date, value, list_sort(map_entries(params))
+"""
+
+SERIES_NAMES_SQL = f"""
+SELECT collection, key, count(*) AS n_items, min(date) AS first_date, max(date) AS last_date
+FROM ({SERIES_DISTINCT_SQL}) GROUP BY collection, key
+"""
+
 SERIES_DELETE_SQL = """
 SELECT i.* FROM series_items i
 WHERE NOT EXISTS (SELECT 1 FROM series_puts d WHERE d.op = 'delete' AND d.collection = i.collection

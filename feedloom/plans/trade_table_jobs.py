@@ -44,6 +44,12 @@ SELECT exchange, direction, symbol, "timestamp", ticks,
 FROM (SELECT *, {_TICKS_SQL} AS ticks FROM trade_table)
 """
 
+TRADES_TYPED_SQL = f"""
+SELECT symbol, direction, quantity, price, exchange, "timestamp",
+       make_timestamp(({_TICKS_SQL} - 122192928000000000) // 10) AS trade_time
+FROM ({VALID_TRADES_SQL})
+"""
+
 TRADES_CLUSTERED_ORDER_SQL = f"""
 SELECT symbol, direction, quantity, price, exchange, "timestamp",
        row_number() OVER (PARTITION BY exchange ORDER BY direction, symbol, {_TICKS_SQL}, lower("timestamp")) AS pos

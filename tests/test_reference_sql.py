@@ -15,6 +15,9 @@ CASES = [
     (store_jobs.trade_table_overwrite_append, store_jobs.TRADE_TABLE_OVERWRITE_APPEND_SQL),
     (series_jobs.series_delete, series_jobs.SERIES_DELETE_SQL),
     (series_jobs.date_spine, series_jobs.DATE_SPINE_SQL),
+    (series_jobs.series_distinct, series_jobs.SERIES_DISTINCT_SQL),
+    (series_jobs.series_names, series_jobs.SERIES_NAMES_SQL),
+    (trade_table_jobs.trades_typed, trade_table_jobs.TRADES_TYPED_SQL),
 ]
 
 
