@@ -32,6 +32,12 @@ SELECT collection, key, count(*) AS n_items, min(date) AS first_date, max(date)
 FROM ({SERIES_DISTINCT_SQL}) GROUP BY collection, key
 """
 
+KEYS_BY_PATTERN_SQL = """
+SELECT DISTINCT name FROM (
+  SELECT CASE WHEN collection = '' THEN key ELSE collection END AS name FROM series_items)
+WHERE starts_with(name, 'bucket:')
+"""
+
 SERIES_DELETE_SQL = """
 SELECT i.* FROM series_items i
 WHERE NOT EXISTS (SELECT 1 FROM series_puts d WHERE d.op = 'delete' AND d.collection = i.collection

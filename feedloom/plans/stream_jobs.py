@@ -9,11 +9,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.plans import word_jobs
 from feedloom.session import table_path, work_path
 from feedloom.sources import tables
 from feedloom.streaming import trade_streams, word_streams
 
 
+# Reference SQL (DuckDB dialect) for the final tables of the replayed streams.
+FEED_LINE_LANDING_SQL = """
+SELECT line_id, feed, received_at, CAST(floor(epoch_us(received_at) / 10000000) AS BIGINT) AS batch_id, value
+FROM trade_lines
+"""
+
+STREAM_MICRO_BATCHES_SQL = """
+SELECT batch_id, make_timestamp(batch_id * 10000000) AS batch_start,
+       count(*) FILTER (WHERE feed = 1) AS n_feed1, count(*) FILTER (WHERE feed = 2) AS n_feed2,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM (SELECT *, CAST(floor(epoch_us(received_at) / 10000000) AS BIGINT) AS batch_id FROM trade_lines)
+GROUP BY batch_id
+"""
+
+STREAM_WORD_COUNTS_SQL = f"""
+SELECT batch_id, word, n FROM ({word_jobs.WORD_COUNTS_MERGED_SQL})
+"""
+
+STREAM_WORD_TOTALS_SQL = word_jobs.RUNNING_WORD_TOTALS_SQL
+
+STREAM_WORD_RANKING_SQL = f"""
+SELECT word, total, row_number() OVER (ORDER BY total DESC, word) AS rank FROM (
+  SELECT word, count(*) AS total FROM ({word_jobs.TOKENS_SQL}) GROUP BY word)
+"""
+
+
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     root = work_path(spark, name)
     return f"{root}/out", f"{root}/checkpoint"

@@ -9,7 +9,7 @@ from feedloom.sources import tables
 
 # Reference SQL (DuckDB dialect).  Tokens: split at every single space, empty
 # tokens kept; batch: floor(epoch microseconds / 10 seconds).
-_TOKENS_SQL = """
+TOKENS_SQL = """
 SELECT line_id, feed, CAST(floor(epoch_us(received_at) / 10000000) AS BIGINT) AS batch_id,
        unnest(string_split(value, ' ')) AS word
 FROM phrase_lines
@@ -23,7 +23,7 @@ SELECT line_id, CAST(pos AS INTEGER) AS pos, token FROM (
 """
 
 WORD_COUNTS_SQL = f"""
-SELECT batch_id, feed, word, count(*) AS n FROM ({_TOKENS_SQL}) GROUP BY batch_id, feed, word
+SELECT batch_id, feed, word, count(*) AS n FROM ({TOKENS_SQL}) GROUP BY batch_id, feed, word
 """
 
 WORD_COUNTS_MERGED_SQL = f"""
@@ -31,17 +31,17 @@ SELECT batch_id, word,
        count(*) FILTER (WHERE feed = 1) AS n_feed1,
        count(*) FILTER (WHERE feed = 2) AS n_feed2,
        count(*) AS n
-FROM ({_TOKENS_SQL}) GROUP BY batch_id, word
+FROM ({TOKENS_SQL}) GROUP BY batch_id, word
 """
 
 RUNNING_WORD_TOTALS_SQL = f"""
 SELECT batch_id, word, CAST(sum(n) OVER (PARTITION BY word ORDER BY batch_id) AS BIGINT) AS total
-FROM (SELECT batch_id, word, count(*) AS n FROM ({_TOKENS_SQL}) GROUP BY batch_id, word)
+FROM (SELECT batch_id, word, count(*) AS n FROM ({TOKENS_SQL}) GROUP BY batch_id, word)
 """
 
 WORD_RANKING_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY total DESC, word) AS INTEGER) AS rank, word, total FROM (
-  SELECT word, count(*) AS total FROM ({_TOKENS_SQL}) GROUP BY word
+  SELECT word, count(*) AS total FROM ({TOKENS_SQL}) GROUP BY word
 ) ORDER BY total DESC, word LIMIT 100
 """
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedloom.plans import series_jobs, store_jobs, table_jobs, trade_table_jobs
+from feedloom.plans import series_jobs, store_jobs, stream_jobs, table_jobs, trade_table_jobs
 from feedloom.session import work_path
 from tests.oracle import duck, rows_of_spark, rows_of_sql
 
@@ -18,6 +18,12 @@ CASES = [
     (series_jobs.series_distinct, series_jobs.SERIES_DISTINCT_SQL),
     (series_jobs.series_names, series_jobs.SERIES_NAMES_SQL),
     (trade_table_jobs.trades_typed, trade_table_jobs.TRADES_TYPED_SQL),
+    (series_jobs.keys_by_pattern, series_jobs.KEYS_BY_PATTERN_SQL),
+    (stream_jobs.feed_line_landing, stream_jobs.FEED_LINE_LANDING_SQL),
+    (stream_jobs.stream_micro_batches, stream_jobs.STREAM_MICRO_BATCHES_SQL),
+    (stream_jobs.stream_word_counts, stream_jobs.STREAM_WORD_COUNTS_SQL),
+    (stream_jobs.stream_word_totals, stream_jobs.STREAM_WORD_TOTALS_SQL),
+    (stream_jobs.stream_word_ranking, stream_jobs.STREAM_WORD_RANKING_SQL),
 ]
 
 
