@@ -23,11 +23,6 @@ from feedloom.sources.feeds import line_stream
 from feedloom.streaming.sinks import EpochSink, run_stream
 from feedloom.streaming.state import TRADE_STATE_SCHEMA, running_symbol_state
 
-DECODED_COLUMNS = ["line_id", "feed", "received_at", "symbol", "direction", "quantity", "price", "exchange", "timestamp"]
-
-QUARANTINE = T.StructType(list(schemas.FEED_LINE.fields) + [T.StructField("reason", T.StringType())])
-
-
 def _quarantine(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds) -> None:
     rejected = rejected_lines(line_stream(spark, feed_path))
     run_stream(rejected.writeStream.format("parquet").option("path", f"{out}/rejected"),
@@ -48,16 +43,6 @@ def land_lines(spark: SparkSession, feed_path: str, out: str, checkpoint: str, i
     return spark.read.parquet(f"{out}/lines")
 
 
-LANDED = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("feed", T.IntegerType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
 BATCH_REPORT = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
