@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.plans import word_jobs
 from feedloom.session import table_path, work_path
 from feedloom.sources import tables
+from feedloom.sources.feeds import replay_parallelism
 from feedloom.streaming import trade_streams, word_streams
 
 
@@ -41,6 +42,12 @@ SELECT word, total, row_number() OVER (ORDER BY total DESC, word) AS rank FROM (
 """
 
 
+def _feed(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, int | None]:
+    """A stored feed's location and the parallelism to replay it with."""
+    path = table_path(tables_dir, name)
+    return path, replay_parallelism(spark, path)
+
+
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     root = work_path(spark, name)
     return f"{root}/out", f"{root}/checkpoint"
@@ -49,66 +56,77 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def feed_line_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trade lines of both feeds landed once each, tagged with their batch."""
     out, chk = _folders(spark, "feed_line_landing")
-    return trade_streams.land_lines(spark, table_path(tables_dir, "trade_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "trade_lines")
+    return trade_streams.land_lines(spark, path, out, chk, parallelism=spread)
 
 
 def stream_micro_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and extent of every 10-second arrival batch of the trade feeds."""
     out, chk = _folders(spark, "stream_micro_batches")
-    return trade_streams.micro_batches(spark, table_path(tables_dir, "trade_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "trade_lines")
+    return trade_streams.micro_batches(spark, path, out, chk, parallelism=spread)
 
 
 def trade_feeds_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded trades of both feeds merged into one stream, duplicates kept."""
     out, chk = _folders(spark, "trade_feeds_union")
-    return trade_streams.feeds_union(spark, table_path(tables_dir, "trade_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "trade_lines")
+    return trade_streams.feeds_union(spark, path, out, chk, parallelism=spread)
 
 
 def trade_stream_running_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted trade, its symbol's running mean price, from the stream."""
     out, chk = _folders(spark, "trade_stream_running_mean")
-    return trade_streams.running_mean(spark, table_path(tables_dir, "trade_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "trade_lines")
+    return trade_streams.running_mean(spark, path, out, chk, parallelism=spread)
 
 
 def stream_trade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History table of accepted trades numbered per symbol, from the stream."""
     out, chk = _folders(spark, "stream_trade_history")
-    return trade_streams.trade_history(spark, table_path(tables_dir, "trade_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "trade_lines")
+    return trade_streams.trade_history(spark, path, out, chk, parallelism=spread)
 
 
 def stream_avg_by_symbol_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running means per symbol and direction, from the stream."""
     out, chk = _folders(spark, "stream_avg_by_symbol_direction")
-    return trade_streams.means_by_symbol_direction(spark, table_path(tables_dir, "trade_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "trade_lines")
+    return trade_streams.means_by_symbol_direction(spark, path, out, chk, parallelism=spread)
 
 
 def stream_trade_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trade table after continuously upserting the accepted feed trades."""
     out, chk = _folders(spark, "stream_trade_ingest")
     base = tables.trade_table(spark, tables_dir)
-    return trade_streams.ingest(spark, table_path(tables_dir, "trade_lines"), base, out, chk)
+    path, spread = _feed(spark, tables_dir, "trade_lines")
+    return trade_streams.ingest(spark, path, base, out, chk, parallelism=spread)
 
 
 def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged word counts per 10-second batch, from the phrase stream."""
     out, chk = _folders(spark, "stream_word_counts")
-    return word_streams.word_counts(spark, table_path(tables_dir, "phrase_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "phrase_lines")
+    return word_streams.word_counts(spark, path, out, chk, parallelism=spread)
 
 
 def stream_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word totals for the words of each batch, from the phrase stream."""
     out, chk = _folders(spark, "stream_word_totals")
-    return word_streams.word_totals(spark, table_path(tables_dir, "phrase_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "phrase_lines")
+    return word_streams.word_totals(spark, path, out, chk, parallelism=spread)
 
 
 def stream_word_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final complete word ranking, from the phrase stream."""
     out, chk = _folders(spark, "stream_word_ranking")
-    return word_streams.word_ranking(spark, table_path(tables_dir, "phrase_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "phrase_lines")
+    return word_streams.word_ranking(spark, path, out, chk, parallelism=spread)
 
 
 def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most 10 merged word counts of each batch."""
     out, chk = _folders(spark, "stream_preview")
-    counts = word_streams.word_counts(spark, table_path(tables_dir, "phrase_lines"), out, chk)
+    path, spread = _feed(spark, tables_dir, "phrase_lines")
+    counts = word_streams.word_counts(spark, path, out, chk, parallelism=spread)
     return word_streams.preview(counts, 10)

@@ -28,12 +28,15 @@ def line_stream(
     feed: int | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    parallelism: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Read a feed of lines as a stream with the fixed line schema.
 
     ``feed`` keeps the lines of one feed only, so two feeds stored together can
     be read as two streams.  ``max_files_per_trigger`` bounds a micro-batch.
+    ``parallelism`` spreads each micro-batch over that many tasks before the
+    CPU-heavy decoding (for feeds stored in a few large files).
     """
     reader = spark.readStream.format(fmt).schema(schemas.FEED_LINE).options(**options)
     if max_files_per_trigger:
@@ -46,9 +49,18 @@ def line_stream(
     stream = reader.load(path)
     if feed is not None:
         stream = stream.where(F.col("feed") == F.lit(feed))
+    if parallelism:
+        stream = stream.repartition(parallelism)
     return stream
 
 
+def replay_parallelism(spark: SparkSession, path: str) -> int | None:
+    """Cores to spread a stored feed over when replaying it, or None if its files already suffice."""
+    cores = spark.sparkContext.defaultParallelism
+    scanned = spark.read.schema(schemas.FEED_LINE).parquet(path).rdd.getNumPartitions()
+    return cores if scanned < cores else None
+
+
 def text_line_stream(spark: SparkSession, feed: int, fmt: str = "text", path: str | None = None, **options: str) -> DataFrame:
     """Read raw lines from a text folder or a socket (``fmt='socket'`` with ``host`` and ``port``).
 

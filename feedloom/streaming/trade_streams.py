@@ -23,19 +23,23 @@ from feedloom.sources.feeds import line_stream
 from feedloom.streaming.sinks import EpochSink, run_stream
 from feedloom.streaming.state import TRADE_STATE_SCHEMA, running_symbol_state
 
-def _quarantine(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds) -> None:
-    rejected = rejected_lines(line_stream(spark, feed_path))
+def _quarantine(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds,
+                parallelism: int | None = None) -> None:
+    rejected = rejected_lines(line_stream(spark, feed_path, parallelism=parallelism))
     run_stream(rejected.writeStream.format("parquet").option("path", f"{out}/rejected"),
                f"{checkpoint}/rejected", interval, run_seconds)
 
 
-def land_lines(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None) -> DataFrame:
+def land_lines(
+    spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
+    parallelism: int | None = None,
+) -> DataFrame:
     """Land raw lines of both feeds, tagged with their arrival batch, exactly once.
 
     The file sink commits each micro-batch through its own log, so a restart
     from the checkpoint neither loses nor repeats a line.
     """
-    lines = line_stream(spark, feed_path).select(
+    lines = line_stream(spark, feed_path, parallelism=parallelism).select(
         "line_id", "feed", "received_at", batch_id("received_at").alias("batch_id"), "value"
     )
     run_stream(lines.writeStream.format("parquet").option("path", f"{out}/lines"), f"{checkpoint}/lines",
@@ -55,10 +59,13 @@ BATCH_REPORT = T.StructType(
 )
 
 
-def micro_batches(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None) -> DataFrame:
+def micro_batches(
+    spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
+    parallelism: int | None = None,
+) -> DataFrame:
     """Size and extent of each 10-second arrival batch over both feeds."""
     report = (
-        line_stream(spark, feed_path)
+        line_stream(spark, feed_path, parallelism=parallelism)
         .groupBy(batch_id("received_at").alias("batch_id"))
         .agg(
             F.count(F.when(F.col("feed") == 1, 1)).alias("n_feed1"),
@@ -107,13 +114,18 @@ class _SplitBatch:
             decoded.unpersist()
 
 
-def feeds_union(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None) -> DataFrame:
+def feeds_union(
+    spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
+    parallelism: int | None = None,
+) -> DataFrame:
     """Read feed 1 and feed 2 as two streams, merge them and keep every accepted trade, duplicates included.
 
     Each micro-batch is decoded once; accepted trades and rejected lines go to
     their own tables, one folder per micro-batch.
     """
-    merged = line_stream(spark, feed_path, feed=1).unionByName(line_stream(spark, feed_path, feed=2))
+    merged = line_stream(spark, feed_path, feed=1, parallelism=parallelism).unionByName(
+        line_stream(spark, feed_path, feed=2, parallelism=parallelism)
+    )
     accepted, rejected = EpochSink(f"{out}/trades"), EpochSink(f"{out}/rejected")
     run_stream(merged.writeStream.foreachBatch(_SplitBatch(accepted, rejected, UNION_COLUMNS)), f"{checkpoint}/trades",
                interval, run_seconds)
@@ -126,8 +138,10 @@ RUNNING_OUTPUT = (
 )
 
 
-def _running_by_symbol(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    decoded = accepted_trades(line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger))
+def _running_by_symbol(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None,
+                       parallelism: int | None = None) -> DataFrame:
+    lines = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger, parallelism=parallelism)
+    decoded = accepted_trades(lines)
     rows = decoded.select(
         "line_id", "feed", "received_at", batch_id("received_at").alias("batch_id"),
         "symbol", "direction", "quantity", "price", "exchange", "timestamp",
@@ -138,16 +152,18 @@ def _running_by_symbol(spark: SparkSession, feed_path: str, max_files_per_trigge
 
 
 def running_mean(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
     """After each accepted trade, the exact mean price so far of its symbol.
 
     State per symbol is an exact running sum and a count, kept in the
     checkpoint; one row is appended per accepted trade.
     """
-    result = _running_by_symbol(spark, feed_path, max_files_per_trigger).select("line_id", "batch_id", "symbol", "avg_price")
+    result = _running_by_symbol(spark, feed_path, max_files_per_trigger, parallelism).select(
+        "line_id", "batch_id", "symbol", "avg_price"
+    )
     run_stream(result.writeStream.format("parquet").option("path", f"{out}/means"), f"{checkpoint}/means",
                interval, run_seconds)
-    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds)
+    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds, parallelism)
     return spark.read.parquet(f"{out}/means").select("line_id", "batch_id", "symbol", "avg_price")
 
 
@@ -155,12 +171,12 @@ HISTORY_COLUMNS = ["line_id", "symbol", "direction", "quantity", "price", "excha
 
 
 def trade_history(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
     """Append accepted trades to a history table, numbered per symbol in arrival order."""
-    result = _running_by_symbol(spark, feed_path, max_files_per_trigger).select(*HISTORY_COLUMNS)
+    result = _running_by_symbol(spark, feed_path, max_files_per_trigger, parallelism).select(*HISTORY_COLUMNS)
     run_stream(result.writeStream.format("parquet").option("path", f"{out}/history"), f"{checkpoint}/history",
                interval, run_seconds)
-    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds)
+    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds, parallelism)
     return spark.read.parquet(f"{out}/history").select(*HISTORY_COLUMNS)
 
 
@@ -176,10 +192,10 @@ GROUP_MEANS = T.StructType(
 
 
 def means_by_symbol_direction(
-    spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None
-) -> DataFrame:
+    spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
+    parallelism: int | None = None,) -> DataFrame:
     """Running exact mean price and quantity per (symbol, direction), updated groups written each batch."""
-    decoded = accepted_trades(line_stream(spark, feed_path))
+    decoded = accepted_trades(line_stream(spark, feed_path, parallelism=parallelism))
     agg = decoded.groupBy("symbol", "direction").agg(
         F.sum("price").alias("_sp"),
         F.sum(F.col("quantity").cast("bigint")).alias("_sq"),
@@ -194,7 +210,7 @@ def means_by_symbol_direction(
     )
     sink = EpochSink(f"{out}/means")
     run_stream(means.writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/means", interval, run_seconds)
-    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds)
+    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds, parallelism)
     return sink.read_latest(spark, GROUP_MEANS, ["symbol", "direction"])
 
 
@@ -245,7 +261,7 @@ class _IngestBatch:
 
 
 def ingest(spark: SparkSession, feed_path: str, base: DataFrame, out: str, checkpoint: str, interval=None,
-           run_seconds=None, max_files_per_trigger: int | None = None) -> DataFrame:
+           run_seconds=None, max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
     """Continuously upsert accepted feed trades into the trade table.
 
     Each micro-batch appends its trades to a write log (one folder per batch,
@@ -253,7 +269,7 @@ def ingest(spark: SparkSession, feed_path: str, base: DataFrame, out: str, check
     arrival order, the last write to a key replacing the row.
     """
     log, rejected = EpochSink(f"{out}/log"), EpochSink(f"{out}/rejected")
-    raw = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
+    raw = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger, parallelism=parallelism)
     run_stream(raw.writeStream.foreachBatch(_IngestBatch(spark, base, log, rejected)), f"{checkpoint}/log", interval,
                run_seconds)
     writes = log.read_all(spark, TRADE_LOG)
