@@ -8,7 +8,6 @@ rows, or the row of the latest epoch per key (for update-mode aggregates).
 
 from __future__ import annotations
 
-import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-log = logging.getLogger(__name__)
-
 EPOCH = "epoch"
 
 
@@ -35,7 +32,9 @@ class EpochSink:
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         if self.preview_rows:
             shown = batch.limit(self.preview_rows).collect()
-            log.info("%s batch %s: %s", self.name, epoch_id, [r.asDict() for r in shown])
+            print(f"{self.name}, batch {epoch_id}:")
+            for row in shown:
+                print("  " + ", ".join(f"{k}={v!r}" for k, v in row.asDict().items()))
         batch.write.mode("overwrite").parquet(self.epoch_path(epoch_id))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:

@@ -44,9 +44,41 @@ def land_lines(
     )
     run_stream(lines.writeStream.format("parquet").option("path", f"{out}/lines"), f"{checkpoint}/lines",
                interval, run_seconds)
-    return spark.read.parquet(f"{out}/lines")
+    return spark.read.schema(LANDED).parquet(f"{out}/lines")
 
 
+LANDED = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("feed", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+RUNNING_MEANS = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("avg_price", T.DoubleType()),
+    ]
+)
+
+HISTORY = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("price", T.DecimalType(38, 18)),
+        T.StructField("exchange", T.StringType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("seq_in_symbol", T.LongType()),
+    ]
+)
+
 BATCH_REPORT = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -164,7 +196,7 @@ def running_mean(spark: SparkSession, feed_path: str, out: str, checkpoint: str,
     run_stream(result.writeStream.format("parquet").option("path", f"{out}/means"), f"{checkpoint}/means",
                interval, run_seconds)
     _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds, parallelism)
-    return spark.read.parquet(f"{out}/means").select("line_id", "batch_id", "symbol", "avg_price")
+    return spark.read.schema(RUNNING_MEANS).parquet(f"{out}/means")
 
 
 HISTORY_COLUMNS = ["line_id", "symbol", "direction", "quantity", "price", "exchange", "timestamp", "seq_in_symbol"]
@@ -177,7 +209,7 @@ def trade_history(spark: SparkSession, feed_path: str, out: str, checkpoint: str
     run_stream(result.writeStream.format("parquet").option("path", f"{out}/history"), f"{checkpoint}/history",
                interval, run_seconds)
     _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds, parallelism)
-    return spark.read.parquet(f"{out}/history").select(*HISTORY_COLUMNS)
+    return spark.read.schema(HISTORY).parquet(f"{out}/history")
 
 
 GROUP_MEANS = T.StructType(
