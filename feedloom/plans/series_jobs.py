@@ -38,6 +38,48 @@ SELECT DISTINCT name FROM (
 WHERE starts_with(name, 'bucket:')
 """
 
+def _put_sql(collection_test: str) -> str:
+    return f"""
+WITH last AS (
+  SELECT collection, key, arg_max(items, (issued_at, put_id)) AS items FROM series_puts
+  WHERE op = 'put' AND key IS NOT NULL AND {collection_test} GROUP BY collection, key),
+new_items AS (
+  SELECT collection, key, u.date AS date, u.value AS value, any_value(u.params) AS params
+  FROM (SELECT collection, key, unnest(coalesce(items, [])) AS u FROM last)
+  GROUP BY collection, key, u.date, u.value, list_sort(map_entries(u.params)))
+SELECT i.* FROM series_items i
+WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.collection = i.collection AND l.key = i.key)
+UNION ALL
+SELECT * FROM new_items
+"""
+
+
+SERIES_PUT_SQL = _put_sql("collection <> ''")
+SERIES_PUT_MANY_SQL = _put_sql("collection = ''")
+
+SERIES_COMMANDS_APPLY_SQL = """
+WITH keyed AS (
+  SELECT collection, key, arg_max(op, (issued_at, put_id)) AS op, arg_max(items, (issued_at, put_id)) AS items,
+         max((issued_at, put_id)) AS t
+  FROM series_puts WHERE key IS NOT NULL GROUP BY collection, key),
+cdel AS (
+  SELECT collection, max((issued_at, put_id)) AS t FROM series_puts
+  WHERE op = 'delete' AND key IS NULL GROUP BY collection),
+untouched AS (
+  SELECT i.* FROM series_items i
+  WHERE NOT EXISTS (SELECT 1 FROM keyed k WHERE k.collection = i.collection AND k.key = i.key)
+    AND NOT EXISTS (SELECT 1 FROM cdel c WHERE c.collection = i.collection)),
+winners AS (
+  SELECT k.collection, k.key, k.items FROM keyed k LEFT JOIN cdel c ON c.collection = k.collection
+  WHERE k.op = 'put' AND (c.t IS NULL OR k.t > c.t)),
+new_items AS (
+  SELECT collection, key, u.date AS date, u.value AS value, u.params AS params
+  FROM (SELECT collection, key, unnest(coalesce(items, [])) AS u FROM winners)),
+all_rows AS (SELECT * FROM untouched UNION ALL SELECT * FROM new_items)
+SELECT collection, key, date, value, any_value(params) AS params
+FROM all_rows GROUP BY collection, key, date, value, list_sort(map_entries(params))
+"""
+
 SERIES_DELETE_SQL = """
 SELECT i.* FROM series_items i
 WHERE NOT EXISTS (SELECT 1 FROM series_puts d WHERE d.op = 'delete' AND d.collection = i.collection

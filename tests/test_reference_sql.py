@@ -17,6 +17,9 @@ CASES = [
     (series_jobs.date_spine, series_jobs.DATE_SPINE_SQL),
     (series_jobs.series_distinct, series_jobs.SERIES_DISTINCT_SQL),
     (series_jobs.series_names, series_jobs.SERIES_NAMES_SQL),
+    (series_jobs.series_put, series_jobs.SERIES_PUT_SQL),
+    (series_jobs.series_put_many, series_jobs.SERIES_PUT_MANY_SQL),
+    (series_jobs.series_commands_apply, series_jobs.SERIES_COMMANDS_APPLY_SQL),
     (trade_table_jobs.trades_typed, trade_table_jobs.TRADES_TYPED_SQL),
     (series_jobs.keys_by_pattern, series_jobs.KEYS_BY_PATTERN_SQL),
     (stream_jobs.feed_line_landing, stream_jobs.FEED_LINE_LANDING_SQL),
