@@ -7,9 +7,6 @@ a single shuffle and gives the same numbers as counting the union.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,37 +89,20 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "total")
 
 
-def _heavy_hitter_summaries(capacity: int):
-    """Per-partition Misra-Gries summaries of a token column, ``capacity`` counters each."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for batch in batches:
-            for word, n in batch["word"].value_counts(sort=False).items():
-                counters[word] = counters.get(word, 0) + int(n)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {w: c - cut for w, c in counters.items() if c > cut}
-        out = pd.DataFrame({"word": list(counters), "est": list(counters.values())})
-        out["est"] = out["est"].astype("int64")
-        yield out
-
-    return summarise
-
-
-def approx_top_words(lines: DataFrame, k: int = 100, epsilon: float = 0.001) -> DataFrame:
-    """Approximate top-k words with counts low by at most ``epsilon`` times all tokens.
+def approx_top_words(lines: DataFrame, k: int = 100, max_items_tracked: int = 10000) -> DataFrame:
+    """Approximate top-k words from a mergeable frequent-items sketch.
 
-    Each task keeps a Misra-Gries summary of ``ceil(1/epsilon)`` counters over
-    its tokens (memory bounded whatever the vocabulary); summaries are added per
-    word in one small aggregation.  A summary undercounts a word by at most its
-    task's tokens / (counters + 1), so the sum undercounts by at most
-    ``epsilon`` times all tokens.
+    ``approx_top_k`` keeps a frequent-items sketch of ``max_items_tracked``
+    counters per task (memory bounded whatever the vocabulary), merges the
+    sketches in Spark's partial aggregation, and estimates each listed word's
+    count with an error of a few parts in ``max_items_tracked`` of all tokens
+    (below 0.001 for the default).  Twice ``k`` candidates are drawn so that the
+    final order by estimate, then word, is decided among enough words.
     """
-    capacity = int(-(-1 // epsilon))
+    candidates = min(max_items_tracked, max(2 * k, k + 10))
     toks = lines.select(F.explode(tokens("value")).alias("word"))
-    summaries = toks.mapInPandas(_heavy_hitter_summaries(capacity), "word string, est long")
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est_total"))
-    top = merged.orderBy(F.col("est_total").desc(), F.col("word").asc()).limit(k)
+    sketch = toks.agg(F.expr(f"approx_top_k(word, {candidates}, {max_items_tracked})").alias("top"))
+    listed = sketch.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("est_total"))
+    top = listed.orderBy(F.col("est_total").desc(), F.col("word").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("est_total").desc(), F.col("word").asc()))
     return top.select(rank.cast("int").alias("rank"), "word", F.col("est_total").cast("bigint").alias("est_total"))

@@ -27,7 +27,8 @@ def plan_text(df) -> str:
         trade_table_jobs.quantity_sum_count, trade_table_jobs.trades_all, trade_table_jobs.trades_to_json,
         trade_table_jobs.trade_id_time, trade_table_jobs.price_conversion, feed_jobs.trades_from_json,
         feed_jobs.trade_feed_quality, feed_jobs.avg_by_symbol_direction, feed_jobs.trade_daily_series,
-        word_jobs.tokenize, word_jobs.word_counts_merged, word_jobs.word_ranking, series_jobs.series_distinct,
+        word_jobs.tokenize, word_jobs.word_counts_merged, word_jobs.word_ranking, word_jobs.approx_word_ranking_topk,
+        series_jobs.series_distinct,
         series_jobs.series_gap_report, series_jobs.item_set_get, series_jobs.key_shard_report,
     ],
 )
