@@ -79,8 +79,12 @@ def _latest_command(commands: DataFrame, keys: list[str]) -> DataFrame:
     return commands.groupBy(*keys).agg(F.max_by(payload, order).alias("_cmd"))
 
 
+ITEMS_TYPE = "array<struct<date:date,value:double,params:map<string,double>>>"
+
+
 def _flatten(latest_puts: DataFrame) -> DataFrame:
-    return latest_puts.select(*SERIES, F.inline(F.coalesce("_cmd.items", F.array().cast("array<struct<date:date,value:double,params:map<string,double>>>"))))
+    """One row per item of each chosen put; a put with no items gives no rows."""
+    return latest_puts.select(*SERIES, F.inline(F.coalesce("_cmd.items", F.array().cast(ITEMS_TYPE))))
 
 
 def put(items: DataFrame, commands: DataFrame, top_level: bool = False) -> DataFrame:

@@ -65,7 +65,9 @@ def range_ids(spark: SparkSession, start: int, end: int) -> DataFrame:
     return spark.range(start, end).select(F.col("id").cast("bigint").alias("id"))
 
 
-def create_trade_table(spark: SparkSession, namespace: str, name: str, location: str, namespace_location: str) -> DataFrame:
+def create_trade_table(
+    spark: SparkSession, namespace: str, name: str, location: str, namespace_location: str
+) -> DataFrame:
     """Create the namespace and the trade table over ``location`` if missing.
 
     The table is partitioned by exchange.  Existing rows at the location are

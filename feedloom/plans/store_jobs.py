@@ -52,7 +52,8 @@ SELECT symbol, direction, quantity, price, exchange, "timestamp" FROM trade_writ
 
 def trade_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the write log into the stored table; the last write to a key wins."""
-    merged = upsert(tables.trade_table(spark, tables_dir), tables.trade_writes(spark, tables_dir), ["written_at", "write_id"])
+    stored, writes = tables.trade_table(spark, tables_dir), tables.trade_writes(spark, tables_dir)
+    merged = upsert(stored, writes, ["written_at", "write_id"])
     path = work_path(spark, "trade_upsert")
     tbl.write_trade_store(merged, path)
     return tbl.read_trade_store(spark, path)
@@ -89,7 +90,9 @@ def seed_trades(spark: SparkSession, at_micros: int | None = None) -> DataFrame:
     now = at_micros if at_micros is not None else time.time_ns() // 1000
     node = uuid.getnode() | 0x010000000000
     rows = [(s, d, q, p, e, i) for i, (s, d, q, p, e) in enumerate(SEED_TRADES)]
-    df = spark.createDataFrame(rows, "symbol string, direction string, quantity int, price double, exchange string, i int")
+    df = spark.createDataFrame(
+        rows, "symbol string, direction string, quantity int, price double, exchange string, i int"
+    )
     clock = uuid.uuid4().int & 0x3FFF
     ticks = F.lit(now * 10 + tf.UUID_EPOCH_TICKS) + F.col("i")
     return df.select(

@@ -61,7 +61,9 @@ def replay_parallelism(spark: SparkSession, path: str) -> int | None:
     return cores if scanned < cores else None
 
 
-def text_line_stream(spark: SparkSession, feed: int, fmt: str = "text", path: str | None = None, **options: str) -> DataFrame:
+def text_line_stream(
+    spark: SparkSession, feed: int, fmt: str = "text", path: str | None = None, **options: str
+) -> DataFrame:
     """Read raw lines from a text folder or a socket (``fmt='socket'`` with ``host`` and ``port``).
 
     Lines carry only their text; ``feed`` tags them and ``received_at`` is the
