@@ -1,0 +1,142 @@
+"""Running per-key state kept as a table, one version per micro-batch.
+
+Streams whose output depends on everything seen before (a running mean per
+symbol, a running total per word) keep their state here instead of in Python:
+each micro-batch
+
+1. reads the state table written by the previous micro-batch (one row per key:
+   the key's sums so far; at most the key domain, such as the symbols or the
+   vocabulary);
+2. takes running sums inside the micro-batch with the skew-safe
+   ``running_totals`` (a key holding most rows is split across tasks);
+3. adds each key's previous sums and writes the result rows;
+4. writes the new state version.
+
+Both writes go to folders named by the micro-batch id, so a micro-batch that is
+replayed after a failure reads the same previous state and rewrites the same
+folders; a restart continues from the next micro-batch id.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedloom import schemas
+from feedloom.functions.text import batch_id, tokens
+from feedloom.functions.trade_json import decode_trades, keep_where
+from feedloom.operators.feed_trades import exact_mean
+from feedloom.operators.ordered import running_totals
+from feedloom.streaming.sinks import EPOCH, EpochSink
+
+PRICE = T.DecimalType(38, 18)
+NARROW_PRICE = T.DecimalType(37, 18)
+
+
+def add_sums(a: Column, b: Column) -> Column:
+    """Add two decimal(38,18) sums without losing a decimal place."""
+    return (a.cast(NARROW_PRICE) + b.cast(NARROW_PRICE)).cast(PRICE)
+
+
+def _previous(spark: SparkSession, state: EpochSink, schema: T.StructType, epoch_id: int) -> DataFrame:
+    return state.read_all(spark, schema).where(F.col(EPOCH) == epoch_id - 1).drop(EPOCH)
+
+
+SYMBOL_STATE = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("price_sum", PRICE),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+TRADE_ROW_COLUMNS = ["line_id", "feed", "received_at", *schemas.TRADE_COLUMNS]
+
+
+class SymbolRunningBatch:
+    """Per micro-batch: each accepted trade with its symbol's running mean price and arrival number.
+
+    Writes ``line_id, batch_id, symbol, direction, quantity, price, exchange,
+    timestamp, avg_price, seq_in_symbol`` to ``out``, rejected lines with their
+    reason to ``rejected``, and the per-symbol (sum, count) to ``state``.
+    """
+
+    def __init__(self, spark: SparkSession, out: EpochSink, rejected: EpochSink, state: EpochSink):
+        self.spark = spark
+        self.out = out
+        self.rejected = rejected
+        self.state = state
+
+    def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        decoded = decode_trades(lines).drop("value").persist()
+        try:
+            self._run(decoded, epoch_id)
+        finally:
+            decoded.unpersist()
+
+    def _run(self, decoded: DataFrame, epoch_id: int) -> None:
+        self.rejected.write(
+            keep_where(decoded, ~F.col("accepted"), ["line_id", "feed", "received_at", "reason"]), epoch_id
+        )
+        trades = keep_where(decoded, F.col("accepted"), TRADE_ROW_COLUMNS)
+        before = _previous(self.spark, self.state, SYMBOL_STATE, epoch_id)
+        running = running_totals(
+            trades, ["symbol"], ["received_at", "line_id"], {"_sum": F.col("price"), "_n": F.lit(1).cast("bigint")}
+        )
+        with_prior = running.join(before, "symbol", "left")
+        total = add_sums(F.col("_sum"), F.coalesce(F.col("price_sum"), F.lit(0).cast(PRICE)))
+        count = F.col("_n") + F.coalesce(F.col("n"), F.lit(0))
+        rows = with_prior.select(
+            "line_id",
+            batch_id("received_at").alias("batch_id"),
+            "symbol", "direction", "quantity", "price", "exchange", "timestamp",
+            exact_mean(total, count).alias("avg_price"),
+            count.alias("seq_in_symbol"),
+        )
+        self.out.write(rows, epoch_id)
+        added = trades.groupBy("symbol").agg(F.sum("price").alias("_s"), F.count(F.lit(1)).alias("_c"))
+        merged = before.join(added, "symbol", "full_outer").select(
+            "symbol",
+            add_sums(F.coalesce(F.col("price_sum"), F.lit(0).cast(PRICE)), F.coalesce(F.col("_s"), F.lit(0).cast(PRICE)))
+            .alias("price_sum"),
+            (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("_c"), F.lit(0))).cast("bigint").alias("n"),
+        )
+        self.state.write(merged, epoch_id)
+
+
+WORD_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("total", T.LongType())])
+
+
+class WordRunningBatch:
+    """Per micro-batch: for each (arrival batch, word) present, the word's running total.
+
+    Writes ``batch_id, word, total`` to ``out`` and the per-word totals to ``state``.
+    """
+
+    def __init__(self, spark: SparkSession, out: EpochSink, state: EpochSink):
+        self.spark = spark
+        self.out = out
+        self.state = state
+
+    def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        counts = (
+            lines.select(batch_id("received_at").alias("batch_id"), F.explode(tokens("value")).alias("word"))
+            .groupBy("batch_id", "word")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .persist()
+        )
+        try:
+            before = _previous(self.spark, self.state, WORD_STATE, epoch_id)
+            running = running_totals(counts, ["word"], ["batch_id"], {"_t": F.col("n")})
+            rows = running.join(before, "word", "left").select(
+                "batch_id", "word", (F.col("_t") + F.coalesce(F.col("total"), F.lit(0))).alias("total")
+            )
+            self.out.write(rows, epoch_id)
+            added = counts.groupBy("word").agg(F.sum("n").alias("_n"))
+            merged = before.join(added, "word", "full_outer").select(
+                "word", (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("total")
+            )
+            self.state.write(merged, epoch_id)
+        finally:
+            counts.unpersist()

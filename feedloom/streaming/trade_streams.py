@@ -21,7 +21,7 @@ from feedloom.operators.feed_trades import exact_mean
 from feedloom.operators.trade_store import assign_missing_ids, upsert
 from feedloom.sources.feeds import line_stream
 from feedloom.streaming.sinks import EpochSink, run_stream
-from feedloom.streaming.state import TRADE_STATE_SCHEMA, running_symbol_state
+from feedloom.streaming.table_state import SymbolRunningBatch
 
 def _quarantine(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds,
                 parallelism: int | None = None) -> None:
@@ -164,39 +164,44 @@ def feeds_union(
     return accepted.read_all(spark, UNION_SCHEMA).select(*UNION_COLUMNS)
 
 
-RUNNING_OUTPUT = (
-    "line_id long, feed int, received_at timestamp, batch_id long, symbol string, direction string, quantity int, "
-    "price decimal(38,18), exchange string, timestamp string, avg_price double, seq_in_symbol long"
+RUNNING_ROWS = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("price", T.DecimalType(38, 18)),
+        T.StructField("exchange", T.StringType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("avg_price", T.DoubleType()),
+        T.StructField("seq_in_symbol", T.LongType()),
+    ]
 )
 
 
-def _running_by_symbol(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None,
-                       parallelism: int | None = None) -> DataFrame:
+def _run_by_symbol(
+    spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds,
+    max_files_per_trigger: int | None, parallelism: int | None,
+) -> DataFrame:
+    """Run the per-symbol running state over the feed; return every row it wrote."""
     lines = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger, parallelism=parallelism)
-    decoded = accepted_trades(lines)
-    rows = decoded.select(
-        "line_id", "feed", "received_at", batch_id("received_at").alias("batch_id"),
-        "symbol", "direction", "quantity", "price", "exchange", "timestamp",
-    )
-    return rows.groupBy("symbol").applyInPandasWithState(
-        running_symbol_state, RUNNING_OUTPUT, TRADE_STATE_SCHEMA, "append", "NoTimeout"
-    )
+    rows, rejected, state = EpochSink(f"{out}/rows"), EpochSink(f"{out}/rejected"), EpochSink(f"{out}/state")
+    handler = SymbolRunningBatch(spark, rows, rejected, state)
+    run_stream(lines.writeStream.foreachBatch(handler), f"{checkpoint}/rows", interval, run_seconds)
+    return rows.read_all(spark, RUNNING_ROWS)
 
 
 def running_mean(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
                  max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
     """After each accepted trade, the exact mean price so far of its symbol.
 
-    State per symbol is an exact running sum and a count, kept in the
-    checkpoint; one row is appended per accepted trade.
+    The per-symbol exact sum and count are kept as a state table versioned by
+    micro-batch (see ``table_state``); one row is written per accepted trade and
+    rejected lines go to a quarantine table.
     """
-    result = _running_by_symbol(spark, feed_path, max_files_per_trigger, parallelism).select(
-        "line_id", "batch_id", "symbol", "avg_price"
-    )
-    run_stream(result.writeStream.format("parquet").option("path", f"{out}/means"), f"{checkpoint}/means",
-               interval, run_seconds)
-    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds, parallelism)
-    return spark.read.schema(RUNNING_MEANS).parquet(f"{out}/means")
+    rows = _run_by_symbol(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
+    return rows.select("line_id", "batch_id", "symbol", "avg_price")
 
 
 HISTORY_COLUMNS = ["line_id", "symbol", "direction", "quantity", "price", "exchange", "timestamp", "seq_in_symbol"]
@@ -205,11 +210,8 @@ HISTORY_COLUMNS = ["line_id", "symbol", "direction", "quantity", "price", "excha
 def trade_history(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
                   max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
     """Append accepted trades to a history table, numbered per symbol in arrival order."""
-    result = _running_by_symbol(spark, feed_path, max_files_per_trigger, parallelism).select(*HISTORY_COLUMNS)
-    run_stream(result.writeStream.format("parquet").option("path", f"{out}/history"), f"{checkpoint}/history",
-               interval, run_seconds)
-    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds, parallelism)
-    return spark.read.schema(HISTORY).parquet(f"{out}/history")
+    rows = _run_by_symbol(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
+    return rows.select(*HISTORY_COLUMNS)
 
 
 GROUP_MEANS = T.StructType(
