@@ -186,7 +186,9 @@ def _run_by_symbol(
 ) -> DataFrame:
     """Run the per-symbol running state over the feed; return every row it wrote."""
     lines = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger, parallelism=parallelism)
-    rows, rejected, state = EpochSink(f"{out}/rows"), EpochSink(f"{out}/rejected"), EpochSink(f"{out}/state")
+    rows, rejected = EpochSink(f"{out}/rows"), EpochSink(f"{out}/rejected")
+    # The per-symbol sums are part of the stream's progress, so they live beside its checkpoint.
+    state = EpochSink(f"{checkpoint}/symbol_state")
     handler = SymbolRunningBatch(spark, rows, rejected, state)
     run_stream(lines.writeStream.foreachBatch(handler), f"{checkpoint}/rows", interval, run_seconds)
     return rows.read_all(spark, RUNNING_ROWS)

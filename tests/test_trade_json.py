@@ -58,3 +58,36 @@ def test_encoded_trades_decode_back(spark):
         assert r.accepted
         assert float(r.price) == r.p0
         assert "\n" not in r.value
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.text(max_size=12),
+            st.sampled_from(["Buy", "Sell"]),
+            st.integers(min_value=-(2**31), max_value=2**31 - 1),
+            # prices with at most 10 decimal places, as stored prices carry
+            st.decimals(min_value=-10**9, max_value=10**9, places=10).map(float),
+            st.sampled_from(["EUREX", "FTSE", "NASDAQ"]),
+        ),
+        min_size=1,
+        max_size=8,
+    )
+)
+def test_decoding_inverts_encoding(spark, rows):
+    data = [(i, s, d, q, p, e, GOOD_ID) for i, (s, d, q, p, e) in enumerate(rows)]
+    df = spark.createDataFrame(
+        data, "line_id long, symbol string, direction string, quantity int, price double, exchange string, timestamp string"
+    )
+    lines = df.select("line_id", trade_json().alias("value"))
+    back = {r.line_id: r for r in decode_trades(lines).collect()}
+    for i, s, d, q, p, e, t in data:
+        r = back[i]
+        assert r.accepted, (r.value, r.reason)
+        assert (r.symbol, r.direction, r.quantity, r.exchange, r.timestamp) == (s, d, q, e, t)
+        assert float(r.price) == p
