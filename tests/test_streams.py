@@ -100,3 +100,16 @@ def test_text_lines_stream(spark, folders):
     run_stream(stream.writeStream.format("parquet").option("path", out), chk)
     got = spark.read.parquet(out).collect()
     assert sorted(r.value for r in got) == ["", "a b", "c"] and {r.feed for r in got} == {2}
+
+
+def test_processing_time_trigger_runs_for_a_bounded_time(spark, sf0001, folders):
+    import time
+
+    _feed, out, chk = folders
+    started = time.monotonic()
+    report = trade_streams.micro_batches(
+        spark, f"{sf0001}/trade_lines.parquet", out, chk, interval="1 second", run_seconds=6
+    )
+    assert time.monotonic() - started < 120
+    total = report.agg(F.sum(F.col("n_feed1") + F.col("n_feed2"))).first()[0]
+    assert total == tables.trade_lines(spark, sf0001).count()
