@@ -23,8 +23,10 @@ from feedloom.sources.feeds import line_stream
 from feedloom.streaming.sinks import EpochSink, run_stream
 from feedloom.streaming.table_state import SymbolRunningBatch
 
+
 def _quarantine(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds,
                 parallelism: int | None = None) -> None:
+    """A companion stream that appends the feed's rejected lines, with their reason, to a quarantine table."""
     rejected = rejected_lines(line_stream(spark, feed_path, parallelism=parallelism))
     run_stream(rejected.writeStream.format("parquet").option("path", f"{out}/rejected"),
                f"{checkpoint}/rejected", interval, run_seconds)
@@ -141,7 +143,8 @@ class _SplitBatch:
         decoded = decode_trades(lines).persist()
         try:
             self.accepted.write(keep_where(decoded, F.col("accepted"), self.columns), epoch_id)
-            self.rejected.write(keep_where(decoded, ~F.col("accepted"), [*schemas.FEED_LINE.fieldNames(), "reason"]), epoch_id)
+            quarantined = keep_where(decoded, ~F.col("accepted"), [*schemas.FEED_LINE.fieldNames(), "reason"])
+            self.rejected.write(quarantined, epoch_id)
         finally:
             decoded.unpersist()
 
@@ -229,8 +232,13 @@ GROUP_MEANS = T.StructType(
 
 def means_by_symbol_direction(
     spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
-    parallelism: int | None = None,) -> DataFrame:
-    """Running exact mean price and quantity per (symbol, direction), updated groups written each batch."""
+    parallelism: int | None = None,
+) -> DataFrame:
+    """Running exact mean price and quantity per (symbol, direction), updated groups written each batch.
+
+    The sums and counts live in Spark's state store; each micro-batch writes the
+    groups it changed, and the reader keeps each group's latest row.
+    """
     decoded = accepted_trades(line_stream(spark, feed_path, parallelism=parallelism))
     agg = decoded.groupBy("symbol", "direction").agg(
         F.sum("price").alias("_sp"),
