@@ -97,22 +97,45 @@ def micro_batches(
     spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
     parallelism: int | None = None,
 ) -> DataFrame:
-    """Size and extent of each 10-second arrival batch over both feeds."""
-    report = (
-        line_stream(spark, feed_path, parallelism=parallelism)
-        .groupBy(batch_id("received_at").alias("batch_id"))
-        .agg(
-            F.count(F.when(F.col("feed") == 1, 1)).alias("n_feed1"),
-            F.count(F.when(F.col("feed") == 2, 1)).alias("n_feed2"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
-        .select("batch_id", batch_start("batch_id").alias("batch_start"), "n_feed1", "n_feed2",
-                "first_received", "last_received")
-    )
+    """Size and extent of each 10-second arrival batch over both feeds.
+
+    Each micro-batch appends a partial report of its own lines per arrival
+    batch; no state is kept between micro-batches.  The reader adds the counts
+    and takes the least and greatest arrival times, so an arrival batch cut
+    across micro-batches is reported whole.
+    """
+    lines = line_stream(spark, feed_path, parallelism=parallelism)
     sink = EpochSink(f"{out}/batches")
-    run_stream(report.writeStream.outputMode("update").foreachBatch(sink), checkpoint, interval, run_seconds)
-    return sink.read_latest(spark, BATCH_REPORT, ["batch_id"])
+    run_stream(lines.writeStream.foreachBatch(_BatchReport(sink)), checkpoint, interval, run_seconds)
+    parts = sink.read_all(spark, BATCH_REPORT)
+    return parts.groupBy("batch_id").agg(
+        F.first("batch_start").alias("batch_start"),
+        F.sum("n_feed1").alias("n_feed1"),
+        F.sum("n_feed2").alias("n_feed2"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+    )
+
+
+class _BatchReport:
+    """Reports one micro-batch's lines per arrival batch."""
+
+    def __init__(self, sink: EpochSink):
+        self.sink = sink
+
+    def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        report = (
+            lines.groupBy(batch_id("received_at").alias("batch_id"))
+            .agg(
+                F.count(F.when(F.col("feed") == 1, 1)).alias("n_feed1"),
+                F.count(F.when(F.col("feed") == 2, 1)).alias("n_feed2"),
+                F.min("received_at").alias("first_received"),
+                F.max("received_at").alias("last_received"),
+            )
+            .select("batch_id", batch_start("batch_id").alias("batch_start"), "n_feed1", "n_feed2",
+                    "first_received", "last_received")
+        )
+        self.sink.write(report, epoch_id)
 
 
 UNION_COLUMNS = ["line_id", "feed", "symbol", "direction", "quantity", "price", "exchange", "timestamp"]
