@@ -38,6 +38,12 @@ def read(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> D
     return reader.load(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a Parquet table at ``path`` and return the table read back.
 
@@ -78,6 +84,7 @@ def create_trade_table(
         f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({schemas.TRADE_DDL}) "
         f"USING parquet PARTITIONED BY (exchange) LOCATION '{location}'"
     )
-    # Registers partition folders already present at the location; rows are untouched.
-    spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
+    if path_exists(spark, location):
+        # Registers partition folders already present at the location; rows are untouched.
+        spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
     return spark.table(f"`{namespace}`.`{name}`").select(*schemas.TRADE_COLUMNS)
