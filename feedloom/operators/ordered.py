@@ -79,6 +79,38 @@ def _add(df: DataFrame, a: str, b: str) -> Column:
     return F.col(a) + F.col(b)
 
 
+def next_in_group(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_col: str,
+    name: str,
+    num_ranges: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the next value of ``order_col`` within the row's group (null for the last).
+
+    ``order_col`` must be unique within a group.  Like ``running_totals`` the
+    rows are cut into ranges, so a group holding most rows spans many tasks:
+    the next value is found inside each (range, group) piece, and for a piece's
+    last row it is the first value of the group's next piece, read from a table
+    of at most ranges + groups rows.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    keys = [F.col(g) for g in group_by] + [F.col(order_col)]
+    ranged = df.repartitionByRange(num_ranges, *keys) if num_ranges else df.repartitionByRange(*keys)
+    ranged = ranged.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    piece = [_PID, *group_by]
+    local = ranged.withColumn("_local_next", F.lead(order_col).over(Window.partitionBy(*piece).orderBy(order_col)))
+    firsts = ranged.groupBy(*piece).agg(F.min(order_col).alias("_first"))
+    following = firsts.select(
+        *[F.col(c).alias(f"_o_{c}") for c in piece],
+        F.lead("_first").over(Window.partitionBy(*group_by).orderBy(_PID)).alias("_next_first"),
+    )
+    cond = [local[c].eqNullSafe(following[f"_o_{c}"]) for c in piece]
+    joined = local.join(following, cond, "inner")
+    return joined.select(*df.columns, F.coalesce(F.col("_local_next"), F.col("_next_first")).alias(name))
+
+
 def positions(
     df: DataFrame,
     order_by: Sequence[Column | str],

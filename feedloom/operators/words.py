@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import batch_id, tokens
-from feedloom.operators.ordered import running_totals
+from feedloom.operators.ordered import next_in_group, running_totals
 
 
 def with_batch(lines: DataFrame) -> DataFrame:
@@ -64,6 +64,8 @@ def word_total_snapshots(lines: DataFrame) -> DataFrame:
 
     Each (word, batch) total holds until the word's next batch; it is repeated
     for every batch with lines in between, found by the batches' dense index.
+    The next batch of a word is found with ``next_in_group``, so a word present
+    in every batch is still spread over many tasks.
     """
     with_b = with_batch(lines)
     batches = with_b.select("batch_id").distinct()
@@ -71,8 +73,9 @@ def word_total_snapshots(lines: DataFrame) -> DataFrame:
     totals = running_word_totals(batch_counts(lines))
     totals = totals.join(indexed, "batch_id")
     last_idx = indexed.agg(F.max("_idx")).first()[0] or 0
-    nxt = Window.partitionBy("word").orderBy("_idx")
-    spans = totals.withColumn("_until", F.coalesce(F.lead("_idx").over(nxt) - 1, F.lit(last_idx)))
+    spans = next_in_group(totals, ["word"], "_idx", "_next").withColumn(
+        "_until", F.coalesce(F.col("_next") - 1, F.lit(last_idx))
+    )
     expanded = spans.select("word", "total", F.explode(F.sequence("_idx", "_until")).alias("_idx"))
     return expanded.join(indexed.select("batch_id", "_idx"), "_idx").select("batch_id", "word", "total")
 

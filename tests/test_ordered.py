@@ -35,3 +35,25 @@ def test_positions_are_distinct_and_ordered(spark):
         group = sorted((r for r in within if r.a == a), key=lambda r: r.pos)
         assert [r.pos for r in group] == list(range(1, len(group) + 1))
         assert [(r.b, r.id) for r in group] == sorted((r.b, r.id) for r in group)
+
+
+def test_next_in_group_matches_brute_force_with_a_hot_group(spark):
+    from feedloom.operators.ordered import next_in_group
+
+    rnd = random.Random(3)
+    rows, seen = [], set()
+    while len(rows) < 2000:
+        g = "hot" if rnd.random() < 0.4 else rnd.choice(["a", "b", None])
+        o = rnd.randint(0, 5000)
+        if (g, o) in seen:
+            continue
+        seen.add((g, o))
+        rows.append((len(rows), g, o))
+    df = spark.createDataFrame(rows, "id long, g string, o long").repartition(3)
+    got = {r.id: r.nxt for r in next_in_group(df, ["g"], "o", "nxt", num_ranges=5).collect()}
+    want = {}
+    for g in {r[1] for r in rows}:
+        group = sorted((r for r in rows if r[1] == g), key=lambda r: r[2])
+        for a, b in zip(group, group[1:] + [None]):
+            want[a[0]] = b[2] if b else None
+    assert got == want
