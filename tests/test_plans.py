@@ -51,3 +51,17 @@ def test_validity_checks_reach_the_scan(spark, sf0001):
     text = plan_text(ops.valid_trades(tables.trade_table(spark, sf0001)))
     assert "PushedFilters: [IsNotNull(symbol)" in text
     assert "In(direction, [Buy,Sell])" in text
+
+
+def test_small_feed_scans_are_spread_over_all_cores(spark, sf0001):
+    from feedloom import schemas
+    from feedloom.session import table_path
+
+    raw = spark.read.schema(schemas.FEED_LINE).parquet(table_path(sf0001, "trade_lines"))
+    spread = tables.spread(raw)
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        assert spread.rdd.getNumPartitions() == cores
+    assert sorted(map(repr, spread.collect())) == sorted(map(repr, raw.collect()))
+    many = raw.repartition(cores * 2)
+    assert tables.spread(many) is many
