@@ -13,6 +13,8 @@ from feedloom.session import table_path, work_path
 
 #: The ASCII white space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
+#: Results handed back to Spark at a time, so that a worker never holds those of a whole batch.
+_SLICE = 500
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -31,8 +33,8 @@ def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_column(start: Callable[[], Callable[[bytes], tuple]], fields: str) -> Callable[[str | Column], Column]:
-    """A struct column computed from each whole text in Python.
+def text_column(start: Callable[[], Callable[..., tuple]], fields: str) -> Callable[..., Column]:
+    """A struct column computed from each whole text, and further columns, in Python.
 
     ``start`` runs once per task and returns the function of one text, given as
     UTF-8 bytes (a null text is empty); that returns one value per field.
@@ -40,15 +42,15 @@ def text_column(start: Callable[[], Callable[[bytes], tuple]], fields: str) -> C
     returns = T.StructType.fromDDL(fields)
 
     @F.pandas_udf(returns)
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         of_text = start()
-        for texts in batches:
-            rows = [of_text(text) for text in texts]
-            yield pd.DataFrame(dict(zip(returns.names, map(list, zip(*rows, strict=True)), strict=True))) if rows else (
-                pd.DataFrame({name: [] for name in returns.names})
-            )
-
-    def column(text: str | Column) -> Column:
-        return run(F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b"")))
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for begin in range(0, len(columns[0]), _SLICE):
+                rows = [of_text(*row) for row in zip(*(c.iloc[begin : begin + _SLICE] for c in columns), strict=True)]
+                yield pd.DataFrame(dict(zip(returns.names, map(list, zip(*rows, strict=True)), strict=True)))
+
+    def column(text: str | Column, *others: str | Column) -> Column:
+        return run(F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b"")), *others)
 
     return column

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import decontaminate, mixing, simhash, token_files, toxicity
+from feedloom.llm import decontaminate, hilbert, licenses, line_dedup, mixing, quality_model, quality_rules, simhash, token_files, toxicity
 from feedloom.llm.common import read
 from feedloom.session import work_path
 
@@ -28,6 +28,67 @@ def held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def license_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and notices of each document.
+
+    Returns doc_id, n_words, n_base (places of phrases), first_word and last_word (of the
+    places), base_labels, labels (notices too) and score (largest share of a template).
+    """
+    found = licenses.scan_licenses(read(spark, tables, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"),
+        joined(F.col("place_labels")).alias("base_labels"),
+        joined(F.concat("place_labels", "notice_labels")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notice_shares"), F.lit(0.0))).alias("score"),
+    )
+
+
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Drop lines of 40 characters or more found in 5 documents or more, except in the last of them.
+
+    Returns doc_id, n_lines (before), n_dropped and kept_sha256 (of the text left).
+    """
+    docs = read(spark, tables, "documents")
+    kept = line_dedup.drop_lines(docs, line_dedup.LineIndex.of(docs, least_chars=40, least_docs=5))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and verdict of each document: fixed limits first, then the risk-controlled rules."""
+    judged = quality_rules.judge_quality(read(spark, tables, "documents"), read(spark, tables, "labels"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    counts = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "rejected_by")
+    return counts.withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0))
+
+
+def curve_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents to 8 shards along a Hilbert curve and describe the files.
+
+    Returns doc_id, size (bytes of text and 1), text_crc32, law (what the shards share
+    evenly), shard, slot (place in the shard) and grown_shard (null: shards are not keyed).
+    """
+    folder = work_path(spark, "shards")
+    places = hilbert.write_shards(read(spark, tables, "documents"), folder, shards=8)
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    written = spark.read.schema("doc_id long, text string, shard int").parquet(folder)
+    described = written.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "shard")
+    return described.join(places, ["doc_id", "shard"]).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of each document by a model of two thirds of the labels.
+
+    Returns doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 on).
+    """
+    scored = quality_model.score_quality(read(spark, tables, "documents"), read(spark, tables, "labels").where(~held_out(3, 1)))
+    return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of each document by a lexicon learned from four fifths of the labels.
 

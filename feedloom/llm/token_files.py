@@ -31,48 +31,66 @@ EVERY = 256
 #: A block is closed once its payload has so many bytes.
 BLOCK_BYTES = 1 << 20
 #: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first_bytes array<bigint>, checkpoints array<bigint>, payload binary"
 
 
-@cache
-def _tokenizer(path: str):
-    """The tokenizer and the words encoded so far, kept by a worker from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts word by word, each distinct word once while it is remembered.
 
-    return Tokenizer.from_file(path), {}
+    Exact for tokenizers that ignore case and drop white space; wrong for others.
+    """
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.known: dict[bytes, bytes] = {}
+        self.mark = _ids(tokenizer, b"|")
+
+    def __call__(self, text: bytes) -> bytes:
+        words = text.lower().split()
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = set(words)
+        if new:
+            self._learn(list(new))
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode new words in one call, with a mark of one id after each."""
+        joined = b" | ".join([*new, b""])
+        ids = _ids(self.tokenizer, joined)
+        ends = 4 * np.flatnonzero(ids == self.mark[0])
+        if len(self.mark) == 1 and len(ends) == len(new) == joined.count(b"|"):
+            data, ends = ids.tobytes(), ends.tolist()
+            self.known.update(zip(new, [data[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends, strict=False)], strict=True))
+        else:
+            self.known.update((word, _ids(self.tokenizer, word).tobytes()) for word in new)
+
+
+def _ids(tokenizer, text: bytes) -> np.ndarray:
+    return np.array(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4")
 
 
+@cache
 def text_encoder(path: str, by_word: bool) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its ids as little-endian 32-bit integers.
 
-    ``by_word`` encodes each distinct word once.  It is exact for tokenizers that
-    split at white space and drop it, and wrong for those that keep spaces.
+    A Python worker keeps it, and the words it knows, from task to task.
     """
-    tokenizer, known = _tokenizer(path)
-
-    def ids_of(texts: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(text: bytes) -> bytes:
-        if not by_word:
-            return ids_of([text])[0]
-        words = text.split()
-        if new := list({w for w in words if w not in known}):
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, ids_of(new), strict=True))
-        return b"".join(map(known.__getitem__, words))
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    return encode
+    tokenizer = Tokenizer.from_file(path)
+    return WordEncoder(tokenizer) if by_word else lambda text: _ids(tokenizer, text).tobytes()
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, by_word: bool = False) -> DataFrame:
-    """(doc_id, ids): the ids of each whole text and the end id, as little-endian 32-bit integers."""
+    """(doc_id, ids): the ids of each whole text and the end id, as little-endian 32-bit integers.
+
+    ``by_word`` is faster but suits only some tokenizers: see ``WordEncoder``.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
     def start():
