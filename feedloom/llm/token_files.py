@@ -14,6 +14,7 @@ Spark on any store and a lost task is simply run again:
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -31,15 +32,20 @@ EVERY = 256
 #: A block is closed once its payload has so many bytes.
 BLOCK_BYTES = 1 << 20
 #: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first_bytes array<bigint>, checkpoints array<bigint>, payload binary"
 
 
+#: A stop or comma after other punctuation, or after the one letter that ends in an accent in lower case.
+_JOINED_STOP = re.compile(r"(?:[^\w\s]|[_\u0130])[.,]\s")
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once while it is remembered.
 
-    Exact for tokenizers that ignore case and drop white space; wrong for others.
+    Exact for tokenizers that ignore case, drop white space and never join a letter or
+    digit with punctuation; wrong for others.
     """
 
     def __init__(self, tokenizer) -> None:
@@ -48,6 +54,9 @@ class WordEncoder:
         self.mark = _ids(tokenizer, b"|")
 
     def __call__(self, text: bytes) -> bytes:
+        if not _JOINED_STOP.search(text.decode("utf-8", "replace")):
+            # Every stop follows a letter or digit, so it can be a word of its own.
+            text = text.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
         words = text.lower().split()
         new = set(words).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
@@ -70,7 +79,7 @@ class WordEncoder:
 
 
 def _ids(tokenizer, text: bytes) -> np.ndarray:
-    return np.array(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4")
+    return np.array(tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, "<u4")
 
 
 @cache
@@ -106,10 +115,9 @@ def id_counts(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                more = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
-                more[: len(total)] += total
-                total = more
+            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            more[: len(total)] += total
+            total = more
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
@@ -143,10 +151,21 @@ def write_token_file(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     coded = text_column(start, "n long, payload binary, checkpoints array<bigint>")
     packed = encoded.select("doc_id", coded("ids").alias("c")).select("doc_id", "c.*")
-    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n", "payload")
+    ordered = _by_range(packed, encoded).sortWithinPartitions("doc_id", "n", "payload")
     ordered.mapInArrow(_blocks, BLOCKS).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
+def _by_range(packed: DataFrame, ids: DataFrame) -> DataFrame:
+    """``packed`` in partitions of ascending doc_id, cut by reading only the doc_id column of ``ids``.
+
+    ``repartitionByRange`` would code all documents once more to find the cuts.
+    """
+    parts = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = ids.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5])).first()[0] or []
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<long>"), lambda cut: cut < F.col("doc_id")))
+    return packed.repartitionById(len(cuts) + 1, part)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the coded documents of one range, in order, to blocks."""
     part, number = TaskContext.get().partitionId(), 0
