@@ -20,10 +20,10 @@ from feedloom.llm.common import staged, text_column
 
 #: Words that are units when they follow a number.
 UNITS = frozenset(
-    "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometers kilometres "
-    "mg g kg t oz lb lbs gram grams kilogram kilograms ton tons ounce ounces pound pounds ml l liter liters litre litres "
-    "gallon gallons s sec min h hr hour hours minute minutes second seconds day days week weeks month months year years "
-    "percent dollar dollars cent cents euro euros degree degrees volt volts watt watts joule joules newton newtons".split()
+    b"mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometers kilometres "
+    b"mg g kg t oz lb lbs gram grams kilogram kilograms ton tons ounce ounces pound pounds ml l liter liters litre litres "
+    b"gallon gallons s sec min h hr hour hours minute minutes second seconds day days week weeks month months year years "
+    b"percent dollar dollars cent cents euro euros degree degrees volt volts watt watts joule joules newton newtons".split()
 )
 #: Distinct benchmark windows up to which tasks hold them all and send only matching windows to the join.
 MOST_HELD = 4_000_000
@@ -32,31 +32,45 @@ _PLAIN, _NAME, _NUMBER, _UNIT, _ENDS, _EMPTY = 0, 1, 2, 4, 8, 16
 _FLAGS = 31
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMBERLIKE = re.compile(r"[\W_]*\d[\d.,:/]*[^\W\d_]{0,3}[\W_]*$")
-_ENDING = re.compile(r"[.!?:][\"')\]]*$")
+_ENDING = (b".", b"!", b"?", b":")
+_MARKS = b".,;:!?\"'()[]"
 _MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, 65)], np.uint64)
 
 
 class _Words(dict):
-    """Hash and kind of each written word, worked out once per task and word."""
+    """Hash and kind of each written word; a Python worker keeps them from task to task."""
 
     def __missing__(self, word: bytes) -> int:
-        text = word.decode("utf-8", "replace")
+        core = word.strip(_MARKS)
+        if core.isalpha():
+            name, core = core[:1].isupper() and core[1:].islower(), core.lower()
+            flags = _NAME if name else _PLAIN
+        else:
+            core, flags = self._other(word.decode("utf-8", "replace"))
+        if core in UNITS:
+            flags = _UNIT
+        if word.rstrip(b"\"')]")[-1:] in _ENDING:
+            flags |= _ENDS
+        value = xxhash.xxh64_intdigest(core) & ~_FLAGS | flags
+        if len(self) < 400_000:
+            self[word] = value
+        return value
+
+    @staticmethod
+    def _other(text: str) -> tuple[bytes, int]:
+        """The core and kind of a word that is not just Latin letters without accents."""
         core = _EDGES.sub("", text)
         flags = _PLAIN
         if not core:
             flags = _EMPTY
-        elif _NUMBERLIKE.match(text):
+        elif not core.isalpha() and _NUMBERLIKE.match(text):
             flags = _NUMBER
-        elif core.lower() in UNITS:
-            flags = _UNIT
         elif core[0].isupper() and core[1:].islower():
             flags = _NAME
-        if _ENDING.search(text):
-            flags |= _ENDS
-        value = xxhash.xxh64_intdigest(core.lower()) & ~_FLAGS | flags
-        if len(self) < 1_000_000:
-            self[word] = value
-        return value
+        return core.lower().encode(), flags
+
+
+_WORDS = _Words()
 
 
 def template_windows(size: int, least_words: int, held: np.ndarray | None) -> Callable[[bytes], tuple]:
@@ -65,14 +79,13 @@ def template_windows(size: int, least_words: int, held: np.ndarray | None) -> Ca
     Windows with fewer than ``least_words`` plain words say too little and are
     left out.  With ``held``, sorted hashes, only windows among them are returned.
     """
-    words_of = _Words()
     if held is not None:
         likely = np.zeros(1 << 24, bool)
         likely[held >> np.uint64(40)] = True
 
     def windows(text: bytes) -> tuple[int, list[int], list[int], list[str]]:
         words = text.split()
-        seen = np.fromiter(map(words_of.__getitem__, words), np.uint64, len(words))
+        seen = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
         flags = (seen & np.uint64(_FLAGS)).astype(np.uint8)
         kept = np.flatnonzero(flags & _EMPTY == 0)
         if len(kept) < size:

@@ -32,7 +32,7 @@ EVERY = 256
 #: A block is closed once its payload has so many bytes.
 BLOCK_BYTES = 1 << 20
 #: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first_bytes array<bigint>, checkpoints array<bigint>, payload binary"
 
