@@ -51,6 +51,7 @@ class Code:
     max_bits: int = MAX_BITS
 
     def __post_init__(self) -> None:
+        self.lengths = self.lengths if len(self.lengths) else np.zeros(1, np.int64)
         used = np.flatnonzero(self.lengths)
         order = used[np.lexsort((used, self.lengths[used]))]
         spans = 1 << (self.max_bits - self.lengths[order])

@@ -63,7 +63,7 @@ def allocate(docs: DataFrame, weights: Sequence[float], budget: float = 1.0, mos
     rest = F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))
 
     share = F.least(F.greatest(rest / F.greatest("source_size", F.lit(1)), F.lit(1e-9)), F.lit(1 - 1e-9))
-    inclusion = share / (1 - share) * F.least(F.lit(1.0), F.col("mean_size") / F.greatest("size", F.lit(1)))
+    inclusion = share / (1 - share) * F.least(F.lit(1.0), F.greatest("mean_size", F.lit(1)) / F.greatest("size", F.lit(1)))
     random = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     ranked = known.select("doc_id", "source", "size", "source_size", "target", "whole", rest.alias("rest"), (random / (1 - random) / inclusion).alias("rank"))
     running = running_totals(ranked, ["source"], ["rank", "doc_id"], {"so_far": F.col("size")})

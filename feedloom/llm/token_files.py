@@ -37,8 +37,8 @@ CACHED_WORDS = 400_000
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first_bytes array<bigint>, checkpoints array<bigint>, payload binary"
 
 
-#: A stop or comma after other punctuation, or after the one letter that ends in an accent in lower case.
-_JOINED_STOP = re.compile(r"(?:[^\w\s]|[_\u0130])[.,]\s")
+#: A stop or comma after other punctuation or separators, or after the one letter that ends in an accent in lower case.
+_JOINED_STOP = re.compile(r"(?:[^\w\s]|[_\u0130\x1c-\x1f])[.,]\s")
 
 
 class WordEncoder:
