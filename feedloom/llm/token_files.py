@@ -31,8 +31,8 @@ from feedloom.llm.huffman import Code, code_lengths
 EVERY = 256
 #: A block is closed once its payload has so many bytes.
 BLOCK_BYTES = 1 << 20
-#: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker remembers.
+CACHED_WORDS = 500_000
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first_bytes array<bigint>, checkpoints array<bigint>, payload binary"
 
@@ -59,12 +59,14 @@ class WordEncoder:
             text = text.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
         words = text.lower().split()
         new = set(words).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = set(words)
         if new:
             self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
+        ids = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > CACHED_WORDS:
+            # The first words seen are the frequent ones; they stay.
+            for word in new:
+                del self.known[word]
+        return ids
 
     def _learn(self, new: list[bytes]) -> None:
         """Encode new words in one call, with a mark of one id after each."""
