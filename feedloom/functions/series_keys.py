@@ -84,36 +84,41 @@ def glob_to_regex(pattern: str) -> str:
             out.append("[\\s\\S]")
             i += 1
         elif ch == "[":
-            j = pattern.find("]", i + 2 if i + 1 < n and pattern[i + 1] == "^" else i + 1)
-            if j < 0:
-                out.append(_literal(ch))
-                i += 1
-                continue
-            body = pattern[i + 1 : j]
-            negate = body.startswith("^")
-            if negate:
-                body = body[1:]
-            cls = []
-            k = 0
-            while k < len(body):
-                if body[k] == "\\" and k + 1 < len(body):
-                    cls.append(_class_literal(body[k + 1]))
-                    k += 2
-                elif k + 2 < len(body) and body[k + 1] == "-":
-                    cls.append(_class_literal(body[k]) + "-" + _class_literal(body[k + 2]))
-                    k += 3
-                else:
-                    cls.append(_class_literal(body[k]))
-                    k += 1
-            out.append("[" + ("^" if negate else "") + "".join(cls) + "]")
-            i = j + 1
+            members, negate, i = _class_members(pattern, i + 1)
+            if members:
+                out.append("[" + "^" * negate + "".join(members) + "]")
+            else:
+                out.append("[\\s\\S]" if negate else "(?!)")
         else:
             out.append(_literal(ch))
             i += 1
-    out.append("$")
+    out.append("\\z")
     return "".join(out)
 
 
+def _class_members(pattern: str, i: int) -> tuple[list[str], bool, int]:
+    """Members of the class that begins at ``i``, whether it is negated, and where it ends.
+
+    A class may be empty, and a range may be written from its high end; without a
+    closing bracket it goes on to the end of the pattern.
+    """
+    negate = pattern[i : i + 1] == "^"
+    i += negate
+    members = []
+    while i < len(pattern) and pattern[i] != "]":
+        if pattern[i] == "\\" and i + 1 < len(pattern):
+            i += 1
+            members.append(_class_literal(pattern[i]))
+        elif pattern[i + 1 : i + 2] == "-" and i + 2 < len(pattern) and pattern[i + 2] != "]":
+            low, high = sorted((pattern[i], pattern[i + 2]))
+            members.append(_class_literal(low) + "-" + _class_literal(high))
+            i += 2
+        else:
+            members.append(_class_literal(pattern[i]))
+        i += 1
+    return members, negate, i + 1
+
+
 def _literal(ch: str) -> str:
     return "\\x{%x}" % ord(ch)
 

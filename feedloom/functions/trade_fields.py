@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 DIRECTIONS = ("Buy", "Sell")
 EXCHANGES = ("EUREX", "FTSE", "NASDAQ")
 
-# A version-1 UUID in 8-4-4-4-12 hex text; the version digit must be 1.
-UUID_V1_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+# A version-1 UUID in 8-4-4-4-12 hex text; the version digit must be 1.  The end is "no
+# character follows", since "$" also matches before a last line break; it has no backslash
+# because the pattern is embedded in SQL string literals.
+UUID_V1_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}(?![^0]|0)"
 
 # 100-nanosecond ticks between the UUID epoch (1582-10-15 00:00 UTC) and 1970-01-01 00:00 UTC.
 UUID_EPOCH_TICKS = 122192928000000000

@@ -11,7 +11,7 @@ keys are among the six trade fields, none of them null, with
 * ``timestamp`` a version-1 UUID string.
 
 Missing fields take the defaults ``''``, ``Buy``, ``0``, ``0`` and ``EUREX``; a
-missing ``timestamp`` stays null (see ``operators.trade_ids`` for assigning one).
+missing ``timestamp`` stays null (see ``operators.trade_store`` for assigning one).
 Prices keep their exact decimal value, rounded half up to 18 places.
 
 Two JVM parsers are combined: ``try_parse_json`` gives the structure, the key
@@ -57,9 +57,15 @@ def decode_trades(lines: DataFrame, value: str = "value") -> DataFrame:
     the id text a line names, accepted or not.
     """
     fields = _sql_list(TRADE_COLUMNS)
-    m = F.expr(f"try_variant_get(try_parse_json(`{value}`), '$', 'map<string,variant>')")
+    # The parser ignores text after a value, so the line is parsed as the first of two array
+    # elements.  The second is its own hash: a line cannot hold it and so cannot close the array.
+    pair = F.expr(f"try_variant_get(try_parse_json(concat('[', `{value}`, ',', xxhash64(`{value}`), ']')), '$', 'array<variant>')")
+    m = F.expr(
+        f"CASE WHEN size(_pair) = 2 AND try_variant_get(_pair[1], '$', 'bigint') = xxhash64(`{value}`) "
+        "THEN try_variant_get(_pair[0], '$', 'map<string,variant>') END"
+    )
     j = F.from_json(F.col(value), PARSE_SCHEMA, PARSE_OPTIONS)
-    staged = lines.withColumn("_m", m).withColumn("_j", j)
+    staged = lines.withColumn("_pair", pair).withColumn("_m", m).withColumn("_j", j)
 
     def has(k: str) -> str:
         return f"array_contains(map_keys(_m), '{k}')"

@@ -11,7 +11,7 @@ from feedloom.functions.trade_json import accepted_trades, decode_trades
 from feedloom.operators.ordered import running_totals
 from feedloom.operators.trade_store import assign_missing_ids, upsert
 from feedloom.operators.tables import materialize
-from feedloom.schemas import TRADE_COLUMNS
+from feedloom.schemas import TRADE_COLUMNS, TRADE_KEY
 from feedloom.session import work_path
 
 MICROS_PER_DAY = 86_400_000_000
@@ -25,6 +25,16 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def mean_price(price: Column | str = "price") -> Column:
+    """Exact mean price of a group as a double.
+
+    Sums with 18 places end at 10^20.  Larger ones are taken with 6 places, which is
+    more than a double can tell apart at that size.
+    """
+    exact, n = F.col(price) if isinstance(price, str) else price, F.count(F.lit(1))
+    return F.coalesce(exact_mean(F.try_sum(exact), n), exact_mean(F.sum(exact.cast("decimal(28,6)")), n))
+
+
 def exact_mean(total: Column, count: Column) -> Column:
     """Mean of exact decimals as a double: the decimal quotient, then one rounding."""
     return decimal_to_double(total / count.cast("decimal(20,0)"))
@@ -47,21 +57,20 @@ def feed_quality(lines: DataFrame) -> DataFrame:
 
 def avg_price_by_symbol(trades: DataFrame) -> DataFrame:
     """Unweighted exact mean price per symbol, with the number of trades."""
-    sums = trades.groupBy("symbol").agg(F.sum("price").alias("_s"), F.count(F.lit(1)).alias("n_trades"))
-    return sums.select("symbol", exact_mean(F.col("_s"), F.col("n_trades")).alias("avg_price"), "n_trades")
+    return trades.groupBy("symbol").agg(mean_price().alias("avg_price"), F.count(F.lit(1)).alias("n_trades"))
 
 
 def avg_by_symbol_direction(trades: DataFrame) -> DataFrame:
     """Exact mean price and mean quantity per (symbol, direction)."""
     sums = trades.groupBy("symbol", "direction").agg(
-        F.sum("price").alias("_sp"),
+        mean_price().alias("avg_price"),
         F.sum(F.col("quantity").cast("bigint")).alias("_sq"),
         F.count(F.lit(1)).alias("n_trades"),
     )
     return sums.select(
         "symbol",
         "direction",
-        exact_mean(F.col("_sp"), F.col("n_trades")).alias("avg_price"),
+        "avg_price",
         exact_mean(F.col("_sq").cast("decimal(20,0)"), F.col("n_trades")).alias("avg_quantity"),
         "n_trades",
     )
@@ -90,7 +99,7 @@ def history_numbers(trades: DataFrame) -> DataFrame:
 def daily_series(trades: DataFrame) -> DataFrame:
     """One daily series item per (symbol, UTC date): mean price, with min, max and count."""
     per_day = trades.groupBy(F.col("symbol").alias("key"), utc_date("received_at").alias("date")).agg(
-        F.sum("price").alias("_s"),
+        mean_price().alias("value"),
         F.count(F.lit(1)).alias("_n"),
         F.min("price").alias("_lo"),
         F.max("price").alias("_hi"),
@@ -100,16 +109,19 @@ def daily_series(trades: DataFrame) -> DataFrame:
         F.lit("max"), decimal_to_double("_hi"),
         F.lit("count"), F.col("_n").cast("double"),
     )
-    return per_day.select("key", "date", exact_mean(F.col("_s"), F.col("_n")).alias("value"), params.alias("params"))
+    return per_day.select("key", "date", "value", params.alias("params"))
 
 
-def accepted_with_ids(lines: DataFrame, stored: DataFrame | None = None, rejects_path: str | None = None) -> DataFrame:
+def accepted_with_ids(
+    lines: DataFrame, stored: DataFrame | None = None, rejects_path: str | None = None, again: bool = False
+) -> DataFrame:
     """Accepted feed trades with every missing id assigned, decoding each line once.
 
     The decoded lines are written once to a table under the session's shared
     checkpoint folder; the trades, the ids the lines name and (when
     ``rejects_path`` is given) the quarantined lines with their reason are all
-    read from that table.
+    read from that table.  With ``again`` the lines may have been stored before: a
+    stored row with the full key of a trade is that trade, so its id is given again.
     """
     decoded = materialize(decode_trades(lines).drop("value"), work_path(lines.sparkSession, "decoded-lines"))
     if rejects_path:
@@ -118,7 +130,9 @@ def accepted_with_ids(lines: DataFrame, stored: DataFrame | None = None, rejects
     trades = decoded.where(F.col("accepted")).select(*[c for c in lines.columns if c != "value"], *TRADE_COLUMNS)
     existing = decoded.select(F.lower("named_id").alias("timestamp")).where(F.col("timestamp").isNotNull())
     if stored is not None:
-        existing = existing.unionByName(stored.select(F.lower("timestamp").alias("timestamp")))
+        owner = [c for c in TRADE_KEY if c != "timestamp"] if again else []
+        known = stored.select(F.lower("timestamp").alias("timestamp"), *owner)
+        existing = existing.unionByName(known, allowMissingColumns=True)
     return assign_missing_ids(trades, existing)
 
 

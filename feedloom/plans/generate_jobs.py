@@ -32,10 +32,10 @@ def generate_trades(
     """Random trades; by default as many as feed lines, starting at the first arrival."""
     lines = tables.trade_lines(spark, tables_dir)
     if n is None or t0 is None:
-        stats = lines.agg(F.count(F.lit(1)).alias("n"), F.min("received_at").alias("t0")).first()
+        stats = lines.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(F.min("received_at")).alias("t0")).first()
         n = stats["n"] if n is None else n
-        t0 = stats["t0"] if t0 is None else t0
-    t0_micros = _to_micros(t0) if t0 is not None else 0
+        first = stats["t0"] or 0
+    t0_micros = _to_micros(t0) if t0 is not None else first
     return generate.trades(spark, n, seed, t0_micros)
 
 
@@ -68,8 +68,8 @@ def generate_time_series(
 
 def _after_stored_ids(trades: DataFrame) -> int:
     """A start time later than every id time in the stored table, so new ids never repeat one."""
-    last = trades.agg(F.max(tf.uuid_time("timestamp"))).first()[0]
-    return _to_micros(last) + 1 if last is not None else 0
+    last = trades.agg(F.unix_micros(F.max(tf.uuid_time("timestamp")))).first()[0]
+    return last + 1 if last is not None else 0
 
 
 def trade_store_and_publish(

@@ -64,7 +64,7 @@ def trade_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.trade_lines(spark, tables_dir)
     stored = tables.trade_table(spark, tables_dir)
     path = work_path(spark, "trade_json_ingest")
-    trades = ft.accepted_with_ids(lines, stored, rejects_path=f"{path}-rejected")
+    trades = ft.accepted_with_ids(lines, stored, rejects_path=f"{path}-rejected", again=True)
     merged = ft.ingest(stored, trades)
     tbl.write_trade_store(merged, path)
     return tbl.read_trade_store(spark, path)

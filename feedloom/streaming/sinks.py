@@ -30,12 +30,13 @@ class EpochSink:
         return f"{self.path}/{EPOCH}={epoch_id}"
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(self.epoch_path(epoch_id))
         if self.preview_rows:
-            shown = batch.limit(self.preview_rows).collect()
+            written = batch.sparkSession.read.schema(batch.schema).parquet(self.epoch_path(epoch_id))
+            shown = written.limit(self.preview_rows).collect()
             print(f"{self.name}, batch {epoch_id}:")
             for row in shown:
                 print("  " + ", ".join(f"{k}={v!r}" for k, v in row.asDict().items()))
-        batch.write.mode("overwrite").parquet(self.epoch_path(epoch_id))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self.write(batch, epoch_id)
@@ -69,9 +70,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _stop_between_batches(query: StreamingQuery, patience_seconds: float = 600.0) -> None:
-    """Stop a query once its running micro-batch (if any) has finished."""
-    deadline = time.monotonic() + patience_seconds
+def _stop_between_batches(query: StreamingQuery, patience_seconds: float | None) -> None:
+    """Stop a query once its running micro-batch (if any) has finished, or after ``patience_seconds``."""
+    deadline = time.monotonic() + (float("inf") if patience_seconds is None else patience_seconds)
     while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
         time.sleep(0.05)
     query.stop()
@@ -83,12 +84,14 @@ def run_stream(
     interval: str | None = None,
     run_seconds: float | None = None,
     name: str | None = None,
+    patience_seconds: float | None = None,
 ) -> StreamingQuery:
     """Start a stream and stop it cleanly.
 
     Without ``interval`` the stream processes everything available and stops
     (replay).  With an interval such as ``'10 seconds'`` it runs micro-batches
-    at that processing-time rate until ``run_seconds`` have passed, then stops.
+    at that processing-time rate until ``run_seconds`` have passed, then stops.  A
+    running micro-batch is finished first, unless it takes over ``patience_seconds``.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -100,7 +103,7 @@ def run_stream(
         query = writer.trigger(processingTime=interval).start()
         query.awaitTermination(run_seconds)
     if query.isActive:
-        _stop_between_batches(query)
+        _stop_between_batches(query, patience_seconds)
     if query.exception() is not None:
         raise query.exception()
     return query

@@ -313,10 +313,11 @@ class _IngestBatch:
         trades = keep_where(decoded, F.col("accepted"), line_cols + schemas.TRADE_COLUMNS)
         self.rejected.write(keep_where(decoded, ~F.col("accepted"), [*line_cols, "reason"]), epoch_id)
         earlier = self.log.read_all(self.spark, TRADE_LOG).where(F.col("epoch") < epoch_id)
+        owner = [c for c in schemas.TRADE_KEY if c != "timestamp"]
         existing = (
             decoded.select(F.lower("named_id").alias("timestamp")).where(F.col("timestamp").isNotNull())
-            .unionByName(self.base.select(F.lower("timestamp").alias("timestamp")))
-            .unionByName(earlier.select(F.lower("timestamp").alias("timestamp")))
+            .unionByName(self.base.select(F.lower("timestamp").alias("timestamp"), *owner), allowMissingColumns=True)
+            .unionByName(earlier.select(F.lower("timestamp").alias("timestamp"), *owner))
         )
         trades = assign_missing_ids(trades, existing)
         rows = trades.select(

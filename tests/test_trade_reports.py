@@ -8,7 +8,7 @@ from feedloom.operators import trades as ops
 from feedloom.plans import trade_table_jobs
 from tests.oracle import duck, rows_of_spark, rows_of_sql
 
-ID = "c232ab00-9414-11ec-b3c8-9f6bdeced846"
+ID = "c232ab00-5a20-11f1-8c3d-02a4c6e81357"
 
 
 def stored(spark, rows):
@@ -73,24 +73,25 @@ def test_clustered_order_law(spark, sf001):
 
 
 def test_lookups_on_seed_rows(spark):
-    ids = [f"{i:08x}-9414-11ec-b3c8-9f6bdeced846" for i in range(7)]
+    ids = [f"{i:08x}-5a20-11f1-8c3d-02a4c6e81357" for i in range(7)]
     df = stored(spark, [
-        ("CSGN", "Sell", 28, 455.4870609871, "EUREX", ids[0]),
-        ("AAPL", "Sell", 14, 311.5765300990, "FTSE", ids[1]),
-        ("UBSN", "Buy", 14, 339.7060390450, "NASDAQ", ids[2]),
-        ("GOOG", "Sell", 59, 264.5499525436, "FTSE", ids[3]),
+        ("QXA", "Sell", 3, 12.5, "EUREX", ids[0]),
+        ("QXB", "Sell", 7, 80.25, "FTSE", ids[1]),
+        ("QXC", "Buy", 9, 41.0, "NASDAQ", ids[2]),
+        ("QXD", "Sell", 21, 6.75, "FTSE", ids[3]),
         ("1", "Buy", 1, 10.0, "FTSE", ids[4]),
         ("2", "Buy", 1, 1.0, "EUREX", ids[5]),
         ("3", "Sell", 1, 0.0, "NASDAQ", ids[6]),
     ])
-    assert [r.symbol for r in ops.by_exchange(df, "FTSE").orderBy("pos").collect()] == ["1", "AAPL", "GOOG"]
-    assert [r.symbol for r in ops.by_exchange_direction(df, "FTSE", "Sell").orderBy("pos").collect()] == ["AAPL", "GOOG"]
-    assert ops.by_exchange_direction_symbol(df, "FTSE", "Buy", "UBS").count() == 0
+    assert [r.symbol for r in ops.by_exchange(df, "FTSE").orderBy("pos").collect()] == ["1", "QXB", "QXD"]
+    assert [r.symbol for r in ops.by_exchange_direction(df, "FTSE", "Sell").orderBy("pos").collect()] == ["QXB", "QXD"]
+    assert ops.by_exchange_direction_symbol(df, "FTSE", "Buy", "QXE").count() == 0
+    assert [r.quantity for r in ops.by_exchange_direction_symbol(df, "FTSE", "Sell", "QXD").collect()] == [21]
     with pytest.raises(ValueError):
         ops.by_exchange(df, "ftse")
     requests = spark.createDataFrame(
-        [(1, None, None, None), (2, "FTSE", None, None), (3, "FTSE", "Sell", None), (4, "FTSE", "Buy", "UBS"),
-         (5, None, "Buy", None), (6, "FTSE", None, "AAPL"), (7, "FTSE", "SELL", None), (8, "FTSE", "Sell", "AAPL ")],
+        [(1, None, None, None), (2, "FTSE", None, None), (3, "FTSE", "Sell", None), (4, "FTSE", "Buy", "QXE"),
+         (5, None, "Buy", None), (6, "FTSE", None, "QXB"), (7, "FTSE", "SELL", None), (8, "FTSE", "Sell", "QXB ")],
         "request_id long, exchange string, direction string, symbol string",
     )
     from feedloom.operators.trade_store import lookup_batch
