@@ -1,3 +1,5 @@
+import re
+
 """Plan shape: table jobs stay in the JVM, lookups prune partitions, checks reach the scan."""
 
 import contextlib
@@ -43,7 +45,7 @@ def test_exchange_lookup_prunes_partitions(spark, sf0001):
     store = tbl.read_trade_store(spark, path)
     rows = ops.valid_trades(store).where("exchange = 'FTSE' AND direction = 'Sell'")
     text = plan_text(rows)
-    assert "PartitionFilters: [isnotnull(exchange" in text and "= FTSE)" in text
+    assert re.search(r"PartitionFilters: \[[^\n]*exchange[^\n]*= FTSE\)", text)
     assert "EqualTo(direction,Sell)" in text
 
 
