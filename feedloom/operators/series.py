@@ -187,3 +187,16 @@ def slot_skew(items: DataFrame) -> DataFrame:
     return per_name.groupBy("slot").agg(
         F.count(F.lit(1)).alias("n_names"), F.sum("n_rows").cast("bigint").alias("n_rows")
     )
+
+
+def fill_gaps(items: DataFrame) -> DataFrame:
+    """Every series with items on each day from its first to its last date.
+
+    A day without items gets those of the latest earlier day that has any, with
+    ``filled`` true; the distinct items themselves have it false.
+    """
+    days = distinct_items(items).groupBy(*SERIES, "date").agg(F.collect_list(F.struct("value", "params")).alias("_items"))
+    following = F.lead("date").over(Window.partitionBy(*SERIES).orderBy("date"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    daily = days.withColumn("_until", until).select(*SERIES, F.col("date").alias("_from"), "_items", F.explode(F.sequence("date", "_until")).alias("date"))
+    return daily.select(*SERIES, "date", F.inline("_items"), (F.col("date") != F.col("_from")).alias("filled"))

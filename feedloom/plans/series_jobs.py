@@ -111,6 +111,11 @@ def series_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.distinct_items(tables.series_items(spark, tables_dir))
 
 
+def series_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored series with items on each day, the last known ones carried over missing days."""
+    return ser.fill_gaps(tables.series_items(spark, tables_dir))
+
+
 def date_spine(spark: SparkSession, tables_dir: str, end: dt.date | None = None) -> DataFrame:
     """Every day from each series' first date up to an end (default: its last date + 1)."""
     return ser.date_spine(tables.series_items(spark, tables_dir), end)

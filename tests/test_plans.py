@@ -1,9 +1,8 @@
-import re
-
 """Plan shape: table jobs stay in the JVM, lookups prune partitions, checks reach the scan."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
