@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from feedloom.session import table_path, work_path
 BLANKS = " \t\n\x0b\x0c\r"
 #: Results handed back to Spark at a time, so that a worker never holds those of a whole batch.
 _SLICE = 500
+#: What the last operator keeps in this Python worker.
+_kept: dict[tuple, Any] = {}
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -33,6 +36,19 @@ def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remembered(make: Callable[..., Any], *args: Any) -> Any:
+    """``make(*args)``, kept in the Python worker from task to task.
+
+    A worker keeps one such object, that of the last operator, so that the memories
+    of several operators in a session do not add up.
+    """
+    key = (make.__module__, make.__qualname__, *args)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
 def text_column(start: Callable[[], Callable[..., tuple]], fields: str) -> Callable[..., Column]:
     """A struct column computed from each whole text, and further columns, in Python.
 

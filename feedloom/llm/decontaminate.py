@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import staged, text_column
+from feedloom.llm.common import remembered, staged, text_column
 
 #: Words that are units when they follow a number.
 UNITS = frozenset(
@@ -38,7 +38,7 @@ _MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, 65)], np.
 
 
 class _Words(dict):
-    """Hash and kind of each written word; a Python worker keeps them from task to task."""
+    """Hash and kind of each written word."""
 
     def __missing__(self, word: bytes) -> int:
         core = word.strip(_MARKS)
@@ -70,22 +70,20 @@ class _Words(dict):
         return core.lower().encode(), flags
 
 
-_WORDS = _Words()
-
-
 def template_windows(size: int, least_words: int, held: np.ndarray | None) -> Callable[[bytes], tuple]:
     """A function from a text to its template windows: hashes, places and placeholder values.
 
     Windows with fewer than ``least_words`` plain words say too little and are
     left out.  With ``held``, sorted hashes, only windows among them are returned.
     """
+    known = remembered(_Words)
     if held is not None:
         likely = np.zeros(1 << 24, bool)
         likely[held >> np.uint64(40)] = True
 
     def windows(text: bytes) -> tuple[int, list[int], list[int], list[str]]:
         words = text.split()
-        seen = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
+        seen = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         flags = (seen & np.uint64(_FLAGS)).astype(np.uint8)
         kept = np.flatnonzero(flags & _EMPTY == 0)
         if len(kept) < size:

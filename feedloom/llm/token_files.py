@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import staged, text_column
+from feedloom.llm.common import remembered, staged, text_column
 from feedloom.llm.huffman import Code, code_lengths
 
 #: Ids between two checkpoints.
@@ -84,12 +83,8 @@ def _ids(tokenizer, text: bytes) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, "<u4")
 
 
-@cache
 def text_encoder(path: str, by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids as little-endian 32-bit integers.
-
-    A Python worker keeps it, and the words it knows, from task to task.
-    """
+    """A function from a UTF-8 text to its ids as little-endian 32-bit integers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -105,7 +100,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, by_word: bool = F
     end = np.array([end_id], "<u4").tobytes()
 
     def start():
-        encode = text_encoder(tokenizer, by_word)
+        encode = remembered(text_encoder, tokenizer, by_word)
         return lambda text: (encode(text) + end,)
 
     return docs.select("doc_id", text_column(start, "ids binary")("text")["ids"].alias("ids"))
