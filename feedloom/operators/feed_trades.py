@@ -76,19 +76,30 @@ def avg_by_symbol_direction(trades: DataFrame) -> DataFrame:
     )
 
 
-def running_avg_price(trades: DataFrame) -> DataFrame:
-    """For each trade, the exact mean price of its symbol up to and including it.
+def with_running_mean(trades: DataFrame) -> DataFrame:
+    """Each trade with ``avg_price``, the exact mean price of its symbol up to and including it.
 
     Order is arrival: ``received_at``, then ``line_id``.  Balanced even when one
-    symbol carries most trades (see ``operators.ordered``).
+    symbol carries most trades (see ``operators.ordered``).  Whole and fractional
+    parts are summed apart, so sums may pass the 10^19 that fit beside 18 places;
+    beyond it a sum is taken with 6 places, as in ``mean_price``.
     """
-    out = running_totals(
-        trades.select("line_id", "received_at", "symbol", "price"),
-        ["symbol"],
-        ["received_at", "line_id"],
-        {"_sum": F.col("price"), "_n": F.lit(1).cast("bigint")},
-    )
-    return out.select("line_id", "symbol", exact_mean(F.col("_sum"), F.col("_n")).alias("avg_price"))
+    fraction = F.col("price") % F.lit(1)
+    sums = {
+        "_whole": (F.col("price") - fraction).cast("decimal(20,0)"),
+        "_fraction": fraction,
+        "_n": F.lit(1).cast("bigint"),
+    }
+    out = running_totals(trades, ["symbol"], ["received_at", "line_id"], sums)
+    exact = F.col("_whole").try_cast("decimal(37,18)") + F.col("_fraction").cast("decimal(37,18)")
+    mean = F.coalesce(exact_mean(exact, F.col("_n")), exact_mean(F.col("_whole") + F.col("_fraction"), F.col("_n")))
+    return out.select(*trades.columns, mean.alias("avg_price"))
+
+
+def running_avg_price(trades: DataFrame) -> DataFrame:
+    """For each trade, the exact mean price of its symbol up to and including it."""
+    rows = with_running_mean(trades.select("line_id", "received_at", "symbol", "price"))
+    return rows.select("line_id", "symbol", "avg_price")
 
 
 def history_numbers(trades: DataFrame) -> DataFrame:

@@ -17,11 +17,10 @@ from feedloom import schemas
 from feedloom.functions.text import batch_id, batch_start
 from feedloom.functions.trade_fields import decimal_to_double
 from feedloom.functions.trade_json import accepted_trades, decode_trades, keep_where, rejected_lines
-from feedloom.operators.feed_trades import exact_mean
+from feedloom.operators.feed_trades import avg_by_symbol_direction, history_numbers, with_running_mean
 from feedloom.operators.trade_store import assign_missing_ids, upsert
 from feedloom.sources.feeds import line_stream
 from feedloom.streaming.sinks import EpochSink, run_stream
-from feedloom.streaming.table_state import SymbolRunningBatch
 
 
 def _quarantine(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds,
@@ -59,28 +58,6 @@ LANDED = T.StructType(
     ]
 )
 
-RUNNING_MEANS = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("avg_price", T.DoubleType()),
-    ]
-)
-
-HISTORY = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("direction", T.StringType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("price", T.DecimalType(38, 18)),
-        T.StructField("exchange", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("seq_in_symbol", T.LongType()),
-    ]
-)
-
 BATCH_REPORT = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -190,46 +167,36 @@ def feeds_union(
     return accepted.read_all(spark, UNION_SCHEMA).select(*UNION_COLUMNS)
 
 
-RUNNING_ROWS = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("direction", T.StringType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("price", T.DecimalType(38, 18)),
-        T.StructField("exchange", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("avg_price", T.DoubleType()),
-        T.StructField("seq_in_symbol", T.LongType()),
-    ]
-)
+ARRIVED_TRADE = T.StructType([*UNION_SCHEMA.fields, T.StructField("received_at", T.TimestampType())])
 
 
-def _run_by_symbol(
+def _arrived_trades(
     spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds,
     max_files_per_trigger: int | None, parallelism: int | None,
 ) -> DataFrame:
-    """Run the per-symbol running state over the feed; return every row it wrote."""
+    """Append the accepted trades of each micro-batch to a table; return all of them.
+
+    What a trade's mean or number depends on is only known once every earlier line
+    has arrived.  So the stream keeps the trades themselves, and the readers below
+    take means and numbers in arrival order over all of them: late lines, the
+    size of the micro-batches and restarts do not change the result.
+    """
     lines = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger, parallelism=parallelism)
-    rows, rejected = EpochSink(f"{out}/rows"), EpochSink(f"{out}/rejected")
-    # The per-symbol sums are part of the stream's progress, so they live beside its checkpoint.
-    state = EpochSink(f"{checkpoint}/symbol_state")
-    handler = SymbolRunningBatch(spark, rows, rejected, state)
-    run_stream(lines.writeStream.foreachBatch(handler), f"{checkpoint}/rows", interval, run_seconds)
-    return rows.read_all(spark, RUNNING_ROWS)
+    trades, rejected = EpochSink(f"{out}/trades"), EpochSink(f"{out}/rejected")
+    handler = _SplitBatch(trades, rejected, ARRIVED_TRADE.fieldNames())
+    run_stream(lines.writeStream.foreachBatch(handler), f"{checkpoint}/trades", interval, run_seconds)
+    return trades.read_all(spark, ARRIVED_TRADE).select(*ARRIVED_TRADE.fieldNames())
 
 
 def running_mean(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
                  max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
     """After each accepted trade, the exact mean price so far of its symbol.
 
-    The per-symbol exact sum and count are kept as a state table versioned by
-    micro-batch (see ``table_state``); one row is written per accepted trade and
-    rejected lines go to a quarantine table.
+    One row per accepted trade; rejected lines go to a quarantine table.
     """
-    rows = _run_by_symbol(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
-    return rows.select("line_id", "batch_id", "symbol", "avg_price")
+    trades = _arrived_trades(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
+    means = with_running_mean(trades.select("line_id", "received_at", "symbol", "price"))
+    return means.select("line_id", batch_id("received_at").alias("batch_id"), "symbol", "avg_price")
 
 
 HISTORY_COLUMNS = ["line_id", "symbol", "direction", "quantity", "price", "exchange", "timestamp", "seq_in_symbol"]
@@ -238,8 +205,8 @@ HISTORY_COLUMNS = ["line_id", "symbol", "direction", "quantity", "price", "excha
 def trade_history(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
                   max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
     """Append accepted trades to a history table, numbered per symbol in arrival order."""
-    rows = _run_by_symbol(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
-    return rows.select(*HISTORY_COLUMNS)
+    trades = _arrived_trades(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
+    return history_numbers(trades).select(*HISTORY_COLUMNS)
 
 
 GROUP_MEANS = T.StructType(
@@ -262,19 +229,7 @@ def means_by_symbol_direction(
     The sums and counts live in Spark's state store; each micro-batch writes the
     groups it changed, and the reader keeps each group's latest row.
     """
-    decoded = accepted_trades(line_stream(spark, feed_path, parallelism=parallelism))
-    agg = decoded.groupBy("symbol", "direction").agg(
-        F.sum("price").alias("_sp"),
-        F.sum(F.col("quantity").cast("bigint")).alias("_sq"),
-        F.count(F.lit(1)).alias("n_trades"),
-    )
-    means = agg.select(
-        "symbol",
-        "direction",
-        exact_mean(F.col("_sp"), F.col("n_trades")).alias("avg_price"),
-        exact_mean(F.col("_sq").cast("decimal(20,0)"), F.col("n_trades")).alias("avg_quantity"),
-        "n_trades",
-    )
+    means = avg_by_symbol_direction(accepted_trades(line_stream(spark, feed_path, parallelism=parallelism)))
     sink = EpochSink(f"{out}/means")
     run_stream(means.writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/means", interval, run_seconds)
     _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds, parallelism)

@@ -70,3 +70,11 @@ def test_large_prices_have_means(spark):
     assert {r["symbol"]: r["avg_price"] for r in ft.avg_price_by_symbol(trades).collect()} == {"": 7e19, "B": 0.15}
     assert {r["avg_price"] for r in ft.avg_by_symbol_direction(trades).collect()} == {7e19, 0.15}
     assert {r["value"] for r in ft.daily_series(trades).collect()} == {7e19, 0.15}
+
+
+def test_running_means_of_large_and_negative_prices(spark):
+    prices = [("A", "90000000000000000000"), ("A", "90000000000000000000"), ("A", "-60000000000000000000.5"), ("B", "0.1"), ("B", "-0.4"), ("B", "0.000000000000000003")]
+    rows = [(i, i, symbol, price) for i, (symbol, price) in enumerate(prices)]
+    trades = spark.createDataFrame(rows, "line_id long, received_at long, symbol string, price string").withColumn("price", F.col("price").cast("decimal(38,18)"))
+    means = {r["line_id"]: r["avg_price"] for r in ft.running_avg_price(trades).collect()}
+    assert means == {0: 9e19, 1: 9e19, 2: 4e19, 3: 0.1, 4: -0.15, 5: -0.099999999999999999}

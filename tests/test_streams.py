@@ -13,11 +13,11 @@ from feedloom.streaming import trade_streams, word_streams
 COLS = ["line_id", "feed", "received_at", "value"]
 
 
-def deliver(lines, feed, parts):
-    """Write the lines into ``feed`` as ``parts`` files in arrival order; yield after each."""
+def deliver(lines, feed, parts, order=None):
+    """Write the lines into ``feed`` as ``parts`` files, in arrival order or in ``order``; yield after each."""
     numbered = positions(lines.select(*COLS), ["received_at", "line_id"], name="_p")
     n = numbered.count()
-    for k in range(parts):
+    for k in order or range(parts):
         lo, hi = k * n // parts, (k + 1) * n // parts
         numbered.where((F.col("_p") > lo) & (F.col("_p") <= hi)).select(*COLS).coalesce(1).write.mode("append").parquet(feed)
         yield k
@@ -33,10 +33,14 @@ def rows(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_word_streams_equal_table_forms(spark, sf0001, folders):
+ORDERS = pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+
+
+@ORDERS
+def test_word_streams_equal_table_forms(spark, sf0001, folders, order):
     feed, out, chk = folders
     lines = tables.phrase_lines(spark, sf0001)
-    for k in deliver(lines, feed, 3):
+    for _ in deliver(lines, feed, 3, order):
         totals = word_streams.word_totals(spark, feed, f"{out}/t", f"{chk}/t", max_files_per_trigger=1)
         counts = word_streams.word_counts(spark, feed, f"{out}/c", f"{chk}/c", max_files_per_trigger=1)
         ranking = word_streams.word_ranking(spark, feed, f"{out}/r", f"{chk}/r", max_files_per_trigger=1)
@@ -49,10 +53,11 @@ def test_word_streams_equal_table_forms(spark, sf0001, folders):
     assert rows(ranking, "word", "total", "rank") == rows(want, "word", "total", "rank")
 
 
-def test_trade_streams_equal_table_forms(spark, sf0001, folders):
+@ORDERS
+def test_trade_streams_equal_table_forms(spark, sf0001, folders, order):
     feed, out, chk = folders
     lines = tables.trade_lines(spark, sf0001)
-    for _ in deliver(lines, feed, 3):
+    for _ in deliver(lines, feed, 3, order):
         means = trade_streams.running_mean(spark, feed, f"{out}/m", f"{chk}/m", max_files_per_trigger=1)
         history = trade_streams.trade_history(spark, feed, f"{out}/h", f"{chk}/h", max_files_per_trigger=1)
         landed = trade_streams.land_lines(spark, feed, f"{out}/l", f"{chk}/l")
