@@ -118,3 +118,20 @@ def test_processing_time_trigger_runs_for_a_bounded_time(spark, sf0001, folders)
     assert time.monotonic() - started < 120
     total = report.agg(F.sum(F.col("n_feed1") + F.col("n_feed2"))).first()[0]
     assert total == tables.trade_lines(spark, sf0001).count()
+
+
+def test_text_word_totals_resume_over_two_text_folders(spark, folders):
+    """The lines are made up for the test."""
+    feed, out, chk = folders
+    feeds = f"{feed}/a", f"{feed}/b"
+
+    def deliver_text(folder, *values):
+        spark.createDataFrame([(v,) for v in values], "value string").coalesce(1).write.mode("append").text(folder)
+
+    deliver_text(feeds[0], "red  blue", "red\r", "")
+    deliver_text(feeds[1], "blue\tred Red\rred")
+    first = word_streams.text_word_totals(spark, feeds, out, chk, max_files_per_trigger=1)
+    assert rows(first, "word", "total") == [("", 2), ("Red", 1), ("blue", 1), ("blue\tred", 1), ("red", 3)]
+    deliver_text(feeds[1], "red blue", "red blue")
+    again = word_streams.text_word_totals(spark, feeds, out, chk, max_files_per_trigger=1)
+    assert rows(again, "word", "total") == [("", 2), ("Red", 1), ("blue", 3), ("blue\tred", 1), ("red", 5)]
