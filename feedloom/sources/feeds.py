@@ -77,3 +77,10 @@ def text_line_stream(
         F.current_timestamp().alias("received_at"),
         F.col("value"),
     )
+
+
+def text_feeds(spark: SparkSession, paths: tuple[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of two folders of plain text as one stream, tagged as feeds 1 and 2."""
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    first, second = (text_line_stream(spark, feed, path=path, **options) for feed, path in enumerate(paths, 1))
+    return first.unionByName(second)

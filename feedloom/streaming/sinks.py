@@ -93,17 +93,31 @@ def run_stream(
     at that processing-time rate until ``run_seconds`` have passed, then stops.  A
     running micro-batch is finished first, unless it takes over ``patience_seconds``.
     """
-    writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    if interval is None:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination(run_seconds)
-    else:
-        query = writer.trigger(processingTime=interval).start()
-        query.awaitTermination(run_seconds)
-    if query.isActive:
-        _stop_between_batches(query, patience_seconds)
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+    return run_streams([(writer, checkpoint)], interval, run_seconds, patience_seconds)[0]
+
+
+def run_streams(
+    streams: list[tuple[DataStreamWriter, str]],
+    interval: str | None = None,
+    run_seconds: float | None = None,
+    patience_seconds: float | None = None,
+) -> list[StreamingQuery]:
+    """Run several (stream, checkpoint folder) side by side, each as ``run_stream`` does; all stop if one fails."""
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    deadline = float("inf") if run_seconds is None else time.monotonic() + run_seconds
+    queries: list[StreamingQuery] = []
+    try:
+        for writer, checkpoint in streams:
+            queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
+        while any(q.isActive for q in queries) and not any(q.exception() for q in queries) and time.monotonic() < deadline:
+            time.sleep(0.05)
+    finally:
+        for query in queries:
+            if query.isActive:
+                _stop_between_batches(query, patience_seconds)
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+    return queries

@@ -17,18 +17,23 @@ from feedloom import schemas
 from feedloom.functions.text import batch_id, batch_start
 from feedloom.functions.trade_fields import decimal_to_double
 from feedloom.functions.trade_json import accepted_trades, decode_trades, keep_where, rejected_lines
-from feedloom.operators.feed_trades import avg_by_symbol_direction, history_numbers, with_running_mean
+from feedloom.operators.feed_trades import avg_by_symbol_direction, avg_price_by_symbol, history_numbers, with_running_mean
 from feedloom.operators.trade_store import assign_missing_ids, upsert
-from feedloom.sources.feeds import line_stream
-from feedloom.streaming.sinks import EpochSink, run_stream
+from feedloom.sources.feeds import line_stream, text_feeds
+from feedloom.streaming.sinks import EpochSink, run_stream, run_streams
 
 
-def _quarantine(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds,
-                parallelism: int | None = None) -> None:
-    """A companion stream that appends the feed's rejected lines, with their reason, to a quarantine table."""
-    rejected = rejected_lines(line_stream(spark, feed_path, parallelism=parallelism))
-    run_stream(rejected.writeStream.format("parquet").option("path", f"{out}/rejected"),
-               f"{checkpoint}/rejected", interval, run_seconds)
+def _run_means(means: DataFrame, lines: DataFrame, keys: list[str], schema: T.StructType, out: str, checkpoint: str,
+               interval, run_seconds) -> DataFrame:
+    """Write the changed means after each micro-batch and, side by side, the rejected lines with their reason."""
+    sink = EpochSink(f"{out}/means")
+    rejected = rejected_lines(lines).writeStream.format("parquet").option("path", f"{out}/rejected")
+    run_streams(
+        [(means.writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/means"), (rejected, f"{checkpoint}/rejected")],
+        interval,
+        run_seconds,
+    )
+    return sink.read_latest(lines.sparkSession, schema, keys)
 
 
 def land_lines(
@@ -229,11 +234,28 @@ def means_by_symbol_direction(
     The sums and counts live in Spark's state store; each micro-batch writes the
     groups it changed, and the reader keeps each group's latest row.
     """
-    means = avg_by_symbol_direction(accepted_trades(line_stream(spark, feed_path, parallelism=parallelism)))
-    sink = EpochSink(f"{out}/means")
-    run_stream(means.writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/means", interval, run_seconds)
-    _quarantine(spark, feed_path, out, checkpoint, interval, run_seconds, parallelism)
-    return sink.read_latest(spark, GROUP_MEANS, ["symbol", "direction"])
+    lines = line_stream(spark, feed_path, parallelism=parallelism)
+    means = avg_by_symbol_direction(accepted_trades(lines))
+    return _run_means(means, lines, ["symbol", "direction"], GROUP_MEANS, out, checkpoint, interval, run_seconds)
+
+
+SYMBOL_MEANS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("avg_price", T.DoubleType()),
+        T.StructField("n_trades", T.LongType()),
+    ]
+)
+
+
+def text_mean_prices(
+    spark: SparkSession, feed_paths: tuple[str, str], out: str, checkpoint: str, interval=None, run_seconds=None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Mean price per symbol over two folders of plain text, whose lines carry no id or arrival time."""
+    lines = text_feeds(spark, feed_paths, max_files_per_trigger)
+    means = avg_price_by_symbol(accepted_trades(lines))
+    return _run_means(means, lines, ["symbol"], SYMBOL_MEANS, out, checkpoint, interval, run_seconds)
 
 
 TRADE_LOG = T.StructType(

@@ -135,3 +135,20 @@ def test_text_word_totals_resume_over_two_text_folders(spark, folders):
     deliver_text(feeds[1], "red blue", "red blue")
     again = word_streams.text_word_totals(spark, feeds, out, chk, max_files_per_trigger=1)
     assert rows(again, "word", "total") == [("", 2), ("Red", 1), ("blue", 3), ("blue\tred", 1), ("red", 5)]
+
+
+def test_text_mean_prices_resume_and_quarantine(spark, folders):
+    """The trade lines are made up for the test."""
+    feed, out, chk = folders
+    feeds = f"{feed}/a", f"{feed}/b"
+    for folder, values, want in [
+        (feeds[0], ['{"symbol":"A","price":1}', '{"symbol":"A","price":"2.5"}', "no trade"], None),
+        (feeds[1], ['{"symbol":"B","price":3}', "{}"], [("", 0.0, 1), ("A", 1.75, 2), ("B", 3.0, 1)]),
+        (feeds[0], ['{"symbol":"A","price":1}', '{"symbol":null}'], [("", 0.0, 1), ("A", 1.5, 3), ("B", 3.0, 1)]),
+    ]:
+        spark.createDataFrame([(v,) for v in values], "value string").coalesce(1).write.mode("append").text(folder)
+        if want:
+            means = trade_streams.text_mean_prices(spark, feeds, out, chk)
+            assert rows(means, "symbol", "avg_price", "n_trades") == want
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert rows(rejected, "value") == [("no trade",), ('{"symbol":null}',)] and rejected.where("reason is null").count() == 0
