@@ -36,6 +36,11 @@ def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def remembered(make: Callable[..., Any], *args: Any) -> Any:
     """``make(*args)``, kept in the Python worker from task to task.
 

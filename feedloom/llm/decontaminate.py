@@ -3,7 +3,8 @@
 Numbers, units after them and names inside a sentence become typed placeholders.
 Windows of the resulting template words are joined with those of the benchmark.
 Windows that keep their distance form one passage; it counts when it covers
-enough of the item and every placeholder of the item stands for one value.
+enough of the item.  Windows with a changed value take part only if that value is
+changed in the same way in the whole passage.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from collections.abc import Callable
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import remembered, staged, text_column
+from feedloom.llm.common import let, remembered, staged, text_column
 
 #: Words that are units when they follow a number.
 UNITS = frozenset(
@@ -117,6 +118,15 @@ def template_windows(size: int, least_words: int, held: np.ndarray | None) -> Ca
     return windows
 
 
+def _fitting_places(windows: Column) -> Column:
+    """Places of the windows in which each value is unchanged or has one new value in all windows."""
+    changes = F.array_distinct(F.flatten(F.transform(windows, lambda w: w["changes"])))
+    several = let(F.transform(changes, lambda c: c["was"]), lambda was: F.filter(was, lambda value, i: F.array_position(was, value) <= i))
+    fits = lambda w, mixed: F.forall(w["changes"], lambda c: (c["was"] == c["now"]) | ~F.array_contains(mixed, c["was"]))
+    fitting = let(several, lambda mixed: F.filter(windows, lambda w: fits(w, mixed)))
+    return F.array_distinct(F.transform(fitting, lambda w: w["item_place"]))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_words: int = 5, least_share: float = 0.3) -> DataFrame:
     """Benchmark items found in documents, also with other numbers, units or names.
 
@@ -140,12 +150,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
 
     changes = F.arrays_zip(F.split("item_value", "\n").alias("was"), F.split("value", "\n").alias("now"))
     passages = pairs.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        (F.count_distinct("item_place") / F.max("total")).alias("share"),
-        F.array_distinct(F.flatten(F.collect_set(changes))).alias("changes"),
+        F.max("total").alias("total"),
+        F.collect_set(F.struct("item_place", changes.alias("changes"))).alias("windows"),
     )
-    one_value_each = F.size("changes") == F.size(F.array_distinct(F.col("changes.was")))
     return (
-        passages.where((F.col("share") >= least_share) & one_value_each)
+        passages.withColumn("share", F.size(_fitting_places(F.col("windows"))) / F.col("total"))
+        .where(F.col("share") >= least_share)
         .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.bool_or(~F.exists("changes", lambda c: c["was"] != c["now"])).alias("verbatim"))
+        .agg(F.max("share").alias("share"), F.bool_or(~F.exists("windows", lambda w: F.exists(w["changes"], lambda c: c["was"] != c["now"]))).alias("verbatim"))
     )

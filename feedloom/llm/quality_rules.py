@@ -10,12 +10,12 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import staged
+from feedloom.llm.common import let, staged
 
 _BLANK = r"[\x20\x09-\x0D]+"
 #: Words in a window that counts as repeated when it occurs again in the text.
@@ -31,11 +31,6 @@ RULES = {
 CUTOFFS = (0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _repeated_words(words: Column) -> Column:
     """Number of words that lie in a window of 8 words found twice or more."""
 
@@ -46,11 +41,11 @@ def _repeated_words(words: Column) -> Column:
             same = lambda x, i: (F.get(p, i + 1)["h"] == x["h"]) | ((i > 0) & (F.get(p, F.greatest(i - 1, F.lit(0)))["h"] == x["h"]))
             return F.sort_array(F.transform(F.filter(p, lambda x, i: F.coalesce(same(x, i), F.lit(False))), lambda x: x["i"]))
 
-        steps = _let(_let(placed, places), lambda at: F.transform(at, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - x, F.lit(WINDOW)))))
+        steps = let(let(placed, places), lambda at: F.transform(at, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - x, F.lit(WINDOW)))))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     hashes = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW + 1), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
-    several = _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
+    several = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
     return F.when(F.size(words) > WINDOW, several).otherwise(0)
 
 
@@ -67,9 +62,9 @@ def text_statistics(text: str) -> Column:
 
     count = lambda pattern: F.char_length(F.regexp_replace(known, pattern, "")).cast("long")
     lines = F.split(known, "\n")
-    filled = _let(F.filter(lines, lambda line: F.char_length(F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))) > 0), lambda l: F.size(l) - F.size(F.array_distinct(l)))
+    filled = let(F.filter(lines, lambda line: F.char_length(F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))) > 0), lambda l: F.size(l) - F.size(F.array_distinct(l)))
     return F.struct(
-        _let(F.array_remove(F.split(known, _BLANK), ""), of_words).alias("words"),
+        let(F.array_remove(F.split(known, _BLANK), ""), of_words).alias("words"),
         count(r"[^#*$%&|<>]+").alias("n_symbols"),
         count(r"[^!]+").alias("n_exclamations"),
         F.size(lines).cast("long").alias("n_lines"),

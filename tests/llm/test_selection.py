@@ -40,11 +40,20 @@ def test_changed_numbers_and_names_are_still_leaks(corpus, odd, prose):
     docs = corpus([f"{prose(1)}. {asked}", f"{prose(2)}. {other} {prose(3)}", mixed_up, prose(4), *(r["text"] for r in odd.collect())])
     benchmark = corpus([asked, prose(5), None, ""]).withColumnRenamed("doc_id", "item_id")
     rows = {(r["doc_id"], r["item_id"]): r for r in decontaminate.leaked_items(docs, benchmark).collect()}
-    assert set(rows) == {(0, 0), (1, 0)}
-    assert rows[0, 0]["verbatim"] and not rows[1, 0]["verbatim"]
+    # One edited number does not hide the rest of a copy.
+    assert set(rows) == {(0, 0), (1, 0), (2, 0)}
+    assert [rows[i, 0]["verbatim"] for i in range(3)] == [True, False, False] and rows[2, 0]["share"] < 1
     assert decontaminate.leaked_items(docs.limit(0), benchmark).count() == decontaminate.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_one_value_changed_in_many_ways_is_no_leak(corpus, prose):
+    words = prose(1, 40).split()
+    numbered = lambda number: " ".join(f"{number(i)} {w}" if i % 5 == 0 else w for i, w in enumerate(words))
+    docs = corpus([numbered(lambda i: 31), numbered(lambda i: 100 + i)])
+    benchmark = corpus([numbered(lambda i: 12)]).withColumnRenamed("doc_id", "item_id")
+    assert [r["doc_id"] for r in decontaminate.leaked_items(docs, benchmark).collect()] == [0]
+
+
 def test_toxic_words_are_learned_folded_and_excused(spark, corpus, odd, prose):
     # "grumf" and "blarg" are insults made up for the test.
     texts = [prose(i) + (f" {prose(i + 500, 1)} grumf {prose(i)} blargo" if i % 4 == 0 else "") for i in range(120)]
