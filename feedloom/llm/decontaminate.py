@@ -1,6 +1,7 @@
 """Benchmark decontamination with templates, so that changed numbers or names do not hide a question.
 
-Numbers, units after them and names inside a sentence become typed placeholders.
+Numbers, units after them and names become typed placeholders.  A capitalised word that
+opens a sentence may be a name or not, so its windows are taken in both forms.
 Windows of the resulting template words are joined with those of the benchmark.
 Windows that keep their distance form one passage; it counts when it covers
 enough of the item.  Windows with a changed value take part only if that value is
@@ -74,46 +75,68 @@ class _Words(dict):
 def template_windows(size: int, least_words: int, held: np.ndarray | None) -> Callable[[bytes], tuple]:
     """A function from a text to its template windows: hashes, places and placeholder values.
 
-    Windows with fewer than ``least_words`` plain words say too little and are
-    left out.  With ``held``, sorted hashes, only windows among them are returned.
+    Windows with fewer than ``least_words`` plain words, sentence openers included, say
+    too little and are left out.  A form with openers as names has half a window of other
+    words at least.  With ``held``, sorted hashes, only windows among them are returned.
     """
     known = remembered(_Words)
+    most_slots = max(size // 2, size - least_words)
     if held is not None:
         likely = np.zeros(1 << 24, bool)
         likely[held >> np.uint64(40)] = True
 
-    def windows(text: bytes) -> tuple[int, list[int], list[int], list[str]]:
+    def windows(text: bytes) -> tuple[int, list[int], list[int], list[bool], list[str]]:
         words = text.split()
         seen = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         flags = (seen & np.uint64(_FLAGS)).astype(np.uint8)
         kept = np.flatnonzero(flags & _EMPTY == 0)
         if len(kept) < size:
-            return 0, [], [], []
+            return 0, [], [], [], []
         begins = np.ones(len(words), bool)
         begins[1:] = flags[:-1] & _ENDS > 0
         follows = np.zeros(len(words), bool)
         follows[1:] = flags[:-1] & _NUMBER > 0
-        slot = np.where(flags & _NUMBER > 0, 1, np.where((flags & _UNIT > 0) & follows, 2, np.where((flags & _NAME > 0) & ~begins, 3, 0)))[kept]
-        tokens = np.where(slot > 0, slot.astype(np.uint64), seen[kept] & ~np.uint64(_FLAGS))
+        named = flags & _NAME > 0
+        slot = np.where(flags & _NUMBER > 0, 1, np.where((flags & _UNIT > 0) & follows, 2, np.where(named & ~begins, 3, 0)))[kept]
+        opener = (named & begins)[kept]
+        plain = seen[kept] & ~np.uint64(_FLAGS)
+        tokens = np.where(slot > 0, slot.astype(np.uint64), plain)
         n = len(tokens) - size + 1
-        hashes = np.zeros(n, np.uint64)
+        sums = np.zeros(n, np.uint64)
         for k in range(size):
-            hashes += tokens[k : k + n] * _MIX[k]
-        hashes ^= hashes >> np.uint64(29)
-        hashes *= np.uint64(0xBF58476D1CE4E5B9)
+            sums += tokens[k : k + n] * _MIX[k]
         filled = np.concatenate([[0], np.cumsum(slot > 0)])
-        telling = size - (filled[size:] - filled[:n]) >= least_words
+        filled = filled[size:] - filled[:n]
+        # Documents may have a name inside a sentence where the item has it at the beginning.
+        telling = filled <= (size - least_words if held is None else most_slots)
         total = int(telling.sum())
+        places = np.flatnonzero(telling)
+        sums, filled = sums[places], filled[places]
+        taken = np.zeros(len(places), np.int64)
+        openers = np.concatenate([[0], np.cumsum(opener)])
+        some = np.flatnonzero((openers[places + size] > openers[places]) & (filled < most_slots))
+        if len(some):
+            # Each opener doubles the forms of the windows it is in.
+            at, form, slots, bits = places[some], sums[some], filled[some], taken[some]
+            for k in range(size):
+                more = np.flatnonzero(opener[at + k] & (slots < most_slots))
+                at = np.concatenate([at, at[more]])
+                form = np.concatenate([form, form[more] + (np.uint64(3) - plain[at[more] + k]) * _MIX[k]])
+                slots = np.concatenate([slots, slots[more] + 1])
+                bits = np.concatenate([bits, bits[more] | 1 << k])
+            new = bits > 0
+            places, sums, taken = np.concatenate([places, at[new]]), np.concatenate([sums, form[new]]), np.concatenate([taken, bits[new]])
+        hashes = sums ^ sums >> np.uint64(29)
+        hashes *= np.uint64(0xBF58476D1CE4E5B9)
         if held is not None:
-            telling &= likely[hashes >> np.uint64(40)]
-        found = np.flatnonzero(telling)
-        if held is not None and len(found):
-            found = found[np.isin(hashes[found], held)]
+            found = np.flatnonzero(likely[hashes >> np.uint64(40)])
+            found = found[np.isin(hashes[found], held)] if len(found) else found
+            hashes, places, taken = hashes[found], places[found], taken[found]
         values = []
-        for i in found:
-            places = i + np.flatnonzero(slot[i : i + size])
-            values.append("\n".join(_EDGES.sub("", words[kept[p]].decode("utf-8", "replace")) for p in places))
-        return total, hashes[found].view(np.int64).tolist(), found.tolist(), values
+        for i, bits in zip(places.tolist(), taken.tolist(), strict=True):
+            filled_in = [i + k for k in range(size) if slot[i + k] or bits >> k & 1]
+            values.append("\n".join(_EDGES.sub("", words[kept[p]].decode("utf-8", "replace")).lower() for p in filled_in))
+        return total, hashes.view(np.int64).tolist(), places.tolist(), (taken > 0).tolist(), values
 
     return windows
 
@@ -139,11 +162,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
     """
 
     def exploded(df: DataFrame, key: str, held: np.ndarray | None) -> DataFrame:
-        column = text_column(lambda: template_windows(window, least_words, held), "total long, window array<bigint>, place array<bigint>, value array<string>")
+        column = text_column(lambda: template_windows(window, least_words, held), "total long, window array<bigint>, place array<bigint>, named array<boolean>, value array<string>")
         found = df.select(key, column("text").alias("w")).where("size(w.window) > 0")
-        return found.select(key, "w.total", F.inline(F.arrays_zip("w.window", "w.place", "w.value")))
+        return found.select(key, "w.total", F.inline(F.arrays_zip("w.window", "w.place", "w.named", "w.value")))
 
-    items = staged(exploded(benchmark, "item_id", None).distinct().withColumnsRenamed({"place": "item_place", "value": "item_value"}), "benchmark-windows")
+    items = staged(exploded(benchmark, "item_id", None).distinct().withColumnsRenamed({"place": "item_place", "named": "item_named", "value": "item_value"}), "benchmark-windows")
     known = items.select("window").distinct().limit(MOST_HELD + 1).toPandas()["window"].to_numpy(np.int64)
     held = np.sort(known.view(np.uint64)) if len(known) <= MOST_HELD else None
     pairs = exploded(docs, "doc_id", held).drop("total").join(items, "window")
@@ -151,10 +174,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
     changes = F.arrays_zip(F.split("item_value", "\n").alias("was"), F.split("value", "\n").alias("now"))
     passages = pairs.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.max("total").alias("total"),
-        F.collect_set(F.struct("item_place", changes.alias("changes"))).alias("windows"),
+        F.collect_set(F.struct("item_place", (F.col("named") | F.col("item_named")).alias("named"), changes.alias("changes"))).alias("windows"),
     )
+    # Openers that are no names may change in several ways; the windows without them as names count alone too.
+    forms = F.col("windows"), F.filter("windows", lambda w: ~w["named"])
     return (
-        passages.withColumn("share", F.size(_fitting_places(F.col("windows"))) / F.col("total"))
+        passages.withColumn("share", F.greatest(*map(F.size, map(_fitting_places, forms))) / F.col("total"))
         .where(F.col("share") >= least_share)
         .groupBy("doc_id", "item_id")
         .agg(F.max("share").alias("share"), F.bool_or(~F.exists("windows", lambda w: F.exists(w["changes"], lambda c: c["was"] != c["now"]))).alias("verbatim"))

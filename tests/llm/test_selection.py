@@ -46,6 +46,15 @@ def test_changed_numbers_and_names_are_still_leaks(corpus, odd, prose):
     assert decontaminate.leaked_items(docs.limit(0), benchmark).count() == decontaminate.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_names_that_open_sentences_may_change(corpus, prose):
+    question = "Tom has 12 apples. Anna has 3 apples. Tom gives Anna 4 apples. Anna eats 2 apples. How many apples does Anna have?"
+    renamed = question.replace("Tom", "Sam").replace("Anna", "Julia")
+    docs = corpus([renamed, f"{prose(1)} {renamed.replace('12', '15')}", f"{prose(2)}. Yesterday {question}", prose(3)])
+    leaks = decontaminate.leaked_items(docs, corpus([question]).withColumnRenamed("doc_id", "item_id")).collect()
+    assert {r["doc_id"]: r["verbatim"] for r in leaks} == {0: False, 1: False, 2: True}
+    assert min(r["share"] for r in leaks) > 0.6
+
+
 def test_one_value_changed_in_many_ways_is_no_leak(corpus, prose):
     words = prose(1, 40).split()
     numbered = lambda number: " ".join(f"{number(i)} {w}" if i % 5 == 0 else w for i, w in enumerate(words))
