@@ -4,7 +4,7 @@ Numbers, units after them and names become typed placeholders.  A capitalised wo
 opens a sentence may be a name or not, so its windows are taken in both forms.
 Windows of the resulting template words are joined with those of the benchmark.
 Windows that keep their distance form one passage; it counts when it covers
-enough of the item.  Windows with a changed value take part only if that value is
+enough of the item or is long by itself.  Windows with a changed value take part only if that value is
 changed in the same way in the whole passage.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.common import let, remembered, staged, text_column
@@ -141,21 +141,27 @@ def template_windows(size: int, least_words: int, held: np.ndarray | None) -> Ca
     return windows
 
 
-def _fitting_places(windows: Column) -> Column:
-    """Places of the windows in which each value is unchanged or has one new value in all windows."""
+def _fitting(windows: Column) -> Column:
+    """Numbers of the windows in which each value is unchanged or has one new value in all windows."""
     changes = F.array_distinct(F.flatten(F.transform(windows, lambda w: w["changes"])))
     several = let(F.transform(changes, lambda c: c["was"]), lambda was: F.filter(was, lambda value, i: F.array_position(was, value) <= i))
     fits = lambda w, mixed: F.forall(w["changes"], lambda c: (c["was"] == c["now"]) | ~F.array_contains(mixed, c["was"]))
     fitting = let(several, lambda mixed: F.filter(windows, lambda w: fits(w, mixed)))
-    return F.array_distinct(F.transform(fitting, lambda w: w["item_place"]))
+    return F.array_distinct(F.transform(fitting, lambda w: w["number"]))
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_words: int = 5, least_share: float = 0.3) -> DataFrame:
+def _has_run(numbers: Column, length: int) -> Column:
+    """Whether so many of the distinct numbers follow each other."""
+    return let(F.array_sort(numbers), lambda n: F.exists(F.transform(n, lambda x, i: F.coalesce(F.get(n, i + length - 1) == x + length - 1, F.lit(False))), lambda run: run))
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_words: int = 5, least_share: float = 0.3, long_passage: int = 50) -> DataFrame:
     """Benchmark items found in documents, also with other numbers, units or names.
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text`` of the benchmark;
     other columns are ignored.  Returns one row per pair: doc_id, item_id, share
-    (of the item's windows, in the best passage) and verbatim (no value changed).
+    (of the item's windows, in the best passage) and verbatim (no value changed).  A
+    passage counts from ``least_share`` on, or from ``long_passage`` words in a row.
     Letter case and punctuation do not count.  Null and short texts, under
     ``window`` words, match nothing.  Rows that share an id count as one document or
     item if their texts agree.  Empty tables give an empty table.
@@ -166,7 +172,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
         found = df.select(key, column("text").alias("w")).where("size(w.window) > 0")
         return found.select(key, "w.total", F.inline(F.arrays_zip("w.window", "w.place", "w.named", "w.value")))
 
-    items = staged(exploded(benchmark, "item_id", None).distinct().withColumnsRenamed({"place": "item_place", "named": "item_named", "value": "item_value"}), "benchmark-windows")
+    items = exploded(benchmark, "item_id", None).distinct().withColumnsRenamed({"place": "item_place", "named": "item_named", "value": "item_value"})
+    # Windows are numbered without those that say too little, which interrupt no passage.
+    items = staged(items.withColumn("number", F.dense_rank().over(Window.partitionBy("item_id").orderBy("item_place"))), "benchmark-windows")
     known = items.select("window").distinct().limit(MOST_HELD + 1).toPandas()["window"].to_numpy(np.int64)
     held = np.sort(known.view(np.uint64)) if len(known) <= MOST_HELD else None
     pairs = exploded(docs, "doc_id", held).drop("total").join(items, "window")
@@ -174,13 +182,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
     changes = F.arrays_zip(F.split("item_value", "\n").alias("was"), F.split("value", "\n").alias("now"))
     passages = pairs.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.max("total").alias("total"),
-        F.collect_set(F.struct("item_place", (F.col("named") | F.col("item_named")).alias("named"), changes.alias("changes"))).alias("windows"),
+        F.collect_set(F.struct("number", (F.col("named") | F.col("item_named")).alias("named"), changes.alias("changes"))).alias("windows"),
     )
     # Openers that are no names may change in several ways; the windows without them as names count alone too.
     forms = F.col("windows"), F.filter("windows", lambda w: ~w["named"])
     return (
-        passages.withColumn("share", F.greatest(*map(F.size, map(_fitting_places, forms))) / F.col("total"))
-        .where(F.col("share") >= least_share)
+        passages.withColumn("fitting", F.array(*map(_fitting, forms)))
+        .withColumn("share", F.array_max(F.transform("fitting", F.size)) / F.col("total"))
+        .where((F.col("share") >= least_share) | F.exists("fitting", lambda numbers: _has_run(numbers, max(1, long_passage - window + 1))))
         .groupBy("doc_id", "item_id")
         .agg(F.max("share").alias("share"), F.bool_or(~F.exists("windows", lambda w: F.exists(w["changes"], lambda c: c["was"] != c["now"]))).alias("verbatim"))
     )

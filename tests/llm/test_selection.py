@@ -55,6 +55,13 @@ def test_names_that_open_sentences_may_change(corpus, prose):
     assert min(r["share"] for r in leaks) > 0.6
 
 
+def test_long_excerpts_of_long_items_are_leaks(corpus, prose):
+    item = prose(1, 250).split()
+    docs = corpus([f"{prose(2)} {' '.join(item[100:160])} {prose(3)}", " ".join(item[100:130] + item[170:200])])
+    leaks = decontaminate.leaked_items(docs, corpus([" ".join(item)]).withColumnRenamed("doc_id", "item_id")).collect()
+    assert [(r["doc_id"], r["verbatim"], r["share"] < 0.3) for r in leaks] == [(0, True, True)]
+
+
 def test_one_value_changed_in_many_ways_is_no_leak(corpus, prose):
     words = prose(1, 40).split()
     numbered = lambda number: " ".join(f"{number(i)} {w}" if i % 5 == 0 else w for i, w in enumerate(words))
