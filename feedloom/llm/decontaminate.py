@@ -5,13 +5,14 @@ opens a sentence may be a name or not, so its windows are taken in both forms.
 Windows of the resulting template words are joined with those of the benchmark.
 Windows that keep their distance form one passage; it counts when it covers
 enough of the item or is long by itself.  Windows with a changed value take part only if that value is
-changed in the same way in the whole passage.
+changed in the same way in the whole passage.  Items too short or too full of numbers
+for such windows are looked for as a whole, with their own values.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import xxhash
@@ -36,7 +37,13 @@ _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMBERLIKE = re.compile(r"[\W_]*\d[\d.,:/]*[^\W\d_]{0,3}[\W_]*$")
 _ENDING = (b".", b"!", b"?", b":")
 _MARKS = b".,;:!?\"'()[]"
-_MIX = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, 65)], np.uint64)
+#: Words that are not punctuation where an item is looked for as a whole.
+_SIGNS = frozenset("+-*/=<>^%×÷")
+_NOTHING = np.uint64(xxhash.xxh64_intdigest(b"") & ~_FLAGS)
+_BASE = 0x9E3779B97F4A7C15
+#: Windows whose forms are made at a time.
+_PIECE = 20_000
+_MIX = np.array([pow(_BASE, k, 1 << 64) for k in range(1, 65)], np.uint64)
 
 
 class _Words(dict):
@@ -64,7 +71,7 @@ class _Words(dict):
         core = _EDGES.sub("", text)
         flags = _PLAIN
         if not core:
-            flags = _EMPTY
+            core, flags = text if text in _SIGNS else "", _EMPTY
         elif not core.isalpha() and _NUMBERLIKE.match(text):
             flags = _NUMBER
         elif core[0].isupper() and core[1:].islower():
@@ -72,12 +79,25 @@ class _Words(dict):
         return core.lower().encode(), flags
 
 
-def template_windows(size: int, least_words: int, held: np.ndarray | None) -> Callable[[bytes], tuple]:
-    """A function from a text to its template windows: hashes, places and placeholder values.
+def _runs(words: np.ndarray, lengths: Iterable[int]) -> Iterator[np.ndarray]:
+    """For each length, the hashes of all runs of so many words."""
+    up = np.cumprod(np.full(len(words), _BASE, np.uint64))
+    down = np.cumprod(np.full(len(words), pow(_BASE, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up)])
+    for length in lengths:
+        if length <= len(words):
+            yield (sums[length:] - sums[:-length]) * down[: len(words) - length + 1] + np.uint64(length)
+
+
+def template_windows(size: int, least_words: int, held: np.ndarray | None = None, lengths: Sequence[int] | None = None) -> Callable[[bytes], tuple]:
+    """A function from a text to its template windows: number, hashes, places, whether openers are names, values.
 
     Windows with fewer than ``least_words`` plain words, sentence openers included, say
     too little and are left out.  A form with openers as names has half a window of other
-    words at least.  With ``held``, sorted hashes, only windows among them are returned.
+    words at least.  Without ``lengths`` the texts are items: one without windows gives
+    one hash of all its words, and their number as the last value.  With ``lengths``, those
+    numbers, the texts are documents, which give the runs of so many words as well.  With
+    ``held``, sorted hashes, only windows among them are returned.
     """
     known = remembered(_Words)
     most_slots = max(size // 2, size - least_words)
@@ -85,13 +105,16 @@ def template_windows(size: int, least_words: int, held: np.ndarray | None) -> Ca
         likely = np.zeros(1 << 24, bool)
         likely[held >> np.uint64(40)] = True
 
-    def windows(text: bytes) -> tuple[int, list[int], list[int], list[bool], list[str]]:
-        words = text.split()
-        seen = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        flags = (seen & np.uint64(_FLAGS)).astype(np.uint8)
-        kept = np.flatnonzero(flags & _EMPTY == 0)
-        if len(kept) < size:
-            return 0, [], [], [], []
+    def matching(sums: np.ndarray, places: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes = (sums ^ sums >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        if held is None:
+            return hashes, places, taken
+        found = np.flatnonzero(likely[hashes >> np.uint64(40)])
+        if len(found):
+            found = found[np.isin(hashes[found], held)]
+        return hashes[found], places[found], taken[found]
+
+    def templates(words: list[bytes], seen: np.ndarray, flags: np.ndarray, kept: np.ndarray) -> tuple[int, list[int], list[int], list[bool], list[str]]:
         begins = np.ones(len(words), bool)
         begins[1:] = flags[:-1] & _ENDS > 0
         follows = np.zeros(len(words), bool)
@@ -108,35 +131,49 @@ def template_windows(size: int, least_words: int, held: np.ndarray | None) -> Ca
         filled = np.concatenate([[0], np.cumsum(slot > 0)])
         filled = filled[size:] - filled[:n]
         # Documents may have a name inside a sentence where the item has it at the beginning.
-        telling = filled <= (size - least_words if held is None else most_slots)
-        total = int(telling.sum())
-        places = np.flatnonzero(telling)
-        sums, filled = sums[places], filled[places]
-        taken = np.zeros(len(places), np.int64)
+        telling = np.flatnonzero(filled <= (size - least_words if lengths is None else most_slots))
+        pieces = [matching(sums[telling], telling, np.zeros(len(telling), np.int64))]
         openers = np.concatenate([[0], np.cumsum(opener)])
-        some = np.flatnonzero((openers[places + size] > openers[places]) & (filled < most_slots))
-        if len(some):
+        some = telling[(openers[telling + size] > openers[telling]) & (filled[telling] < most_slots)]
+        for begin in range(0, len(some), _PIECE):
             # Each opener doubles the forms of the windows it is in.
-            at, form, slots, bits = places[some], sums[some], filled[some], taken[some]
+            at = some[begin : begin + _PIECE]
+            form, slots, taken = sums[at], filled[at], np.zeros(len(at), np.int64)
             for k in range(size):
                 more = np.flatnonzero(opener[at + k] & (slots < most_slots))
-                at = np.concatenate([at, at[more]])
                 form = np.concatenate([form, form[more] + (np.uint64(3) - plain[at[more] + k]) * _MIX[k]])
                 slots = np.concatenate([slots, slots[more] + 1])
-                bits = np.concatenate([bits, bits[more] | 1 << k])
-            new = bits > 0
-            places, sums, taken = np.concatenate([places, at[new]]), np.concatenate([sums, form[new]]), np.concatenate([taken, bits[new]])
-        hashes = sums ^ sums >> np.uint64(29)
-        hashes *= np.uint64(0xBF58476D1CE4E5B9)
-        if held is not None:
-            found = np.flatnonzero(likely[hashes >> np.uint64(40)])
-            found = found[np.isin(hashes[found], held)] if len(found) else found
-            hashes, places, taken = hashes[found], places[found], taken[found]
+                taken = np.concatenate([taken, taken[more] | 1 << k])
+                at = np.concatenate([at, at[more]])
+            new = taken > 0
+            pieces.append(matching(form[new], at[new], taken[new]))
+        hashes, places, taken = map(np.concatenate, zip(*pieces, strict=True))
         values = []
         for i, bits in zip(places.tolist(), taken.tolist(), strict=True):
             filled_in = [i + k for k in range(size) if slot[i + k] or bits >> k & 1]
             values.append("\n".join(_EDGES.sub("", words[kept[p]].decode("utf-8", "replace")).lower() for p in filled_in))
-        return total, hashes.view(np.int64).tolist(), places.tolist(), (taken > 0).tolist(), values
+        return len(telling), hashes.view(np.int64).tolist(), places.tolist(), (taken > 0).tolist(), values
+
+    def windows(text: bytes) -> tuple[int, list[int], list[int], list[bool], list[str], int]:
+        words = text.split()
+        seen = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        flags = (seen & np.uint64(_FLAGS)).astype(np.uint8)
+        kept = np.flatnonzero(flags & _EMPTY == 0)
+        total, hashes, places, named, values = templates(words, seen, flags, kept) if len(kept) >= size else (0, [], [], [], [])
+        whole = 0
+        if lengths or (lengths is None and not total and len(kept)):
+            exact = seen & ~np.uint64(_FLAGS)
+            exact = exact[exact != _NOTHING]
+            if lengths is None:
+                total, whole = 1, len(exact)
+            for sums in _runs(exact, lengths or [whole]):
+                found, at, _ = matching(sums, np.arange(len(sums)), np.zeros(len(sums), np.int64))
+                found, first = np.unique(found, return_index=True)
+                hashes += found.view(np.int64).tolist()
+                places += at[first].tolist()
+                named += [False] * len(found)
+                values += [""] * len(found)
+        return total, hashes, places, named, values, whole
 
     return windows
 
@@ -162,22 +199,24 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
     other columns are ignored.  Returns one row per pair: doc_id, item_id, share
     (of the item's windows, in the best passage) and verbatim (no value changed).  A
     passage counts from ``least_share`` on, or from ``long_passage`` words in a row.
-    Letter case and punctuation do not count.  Null and short texts, under
-    ``window`` words, match nothing.  Rows that share an id count as one document or
+    Letter case and punctuation do not count.  Items under ``window`` words, or with too
+    few words between their numbers and names, match only word for word; one of a single
+    common word is thus in every text with that word.  Null and empty texts match nothing.  Rows that share an id count as one document or
     item if their texts agree.  Empty tables give an empty table.
     """
 
-    def exploded(df: DataFrame, key: str, held: np.ndarray | None) -> DataFrame:
-        column = text_column(lambda: template_windows(window, least_words, held), "total long, window array<bigint>, place array<bigint>, named array<boolean>, value array<string>")
+    def exploded(df: DataFrame, key: str, held: np.ndarray | None = None, lengths: Sequence[int] | None = None) -> DataFrame:
+        column = text_column(lambda: template_windows(window, least_words, held, lengths), "total long, window array<bigint>, place array<bigint>, named array<boolean>, value array<string>, whole long")
         found = df.select(key, column("text").alias("w")).where("size(w.window) > 0")
-        return found.select(key, "w.total", F.inline(F.arrays_zip("w.window", "w.place", "w.named", "w.value")))
+        return found.select(key, "w.total", "w.whole", F.inline(F.arrays_zip("w.window", "w.place", "w.named", "w.value")))
 
-    items = exploded(benchmark, "item_id", None).distinct().withColumnsRenamed({"place": "item_place", "named": "item_named", "value": "item_value"})
+    items = exploded(benchmark, "item_id").distinct().withColumnsRenamed({"place": "item_place", "named": "item_named", "value": "item_value"})
     # Windows are numbered without those that say too little, which interrupt no passage.
     items = staged(items.withColumn("number", F.dense_rank().over(Window.partitionBy("item_id").orderBy("item_place"))), "benchmark-windows")
     known = items.select("window").distinct().limit(MOST_HELD + 1).toPandas()["window"].to_numpy(np.int64)
     held = np.sort(known.view(np.uint64)) if len(known) <= MOST_HELD else None
-    pairs = exploded(docs, "doc_id", held).drop("total").join(items, "window")
+    lengths = sorted(r["whole"] for r in items.where("whole > 0").select("whole").distinct().collect())
+    pairs = exploded(docs, "doc_id", held, lengths).drop("total", "whole").join(items, "window")
 
     changes = F.arrays_zip(F.split("item_value", "\n").alias("was"), F.split("value", "\n").alias("now"))
     passages = pairs.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(

@@ -62,6 +62,13 @@ def test_long_excerpts_of_long_items_are_leaks(corpus, prose):
     assert [(r["doc_id"], r["verbatim"], r["share"] < 0.3) for r in leaks] == [(0, True, True)]
 
 
+def test_short_items_and_sums_are_found_word_for_word(corpus, prose):
+    asked = ["Who wrote the play Romeo and Juliet?", "Evaluate 3 + 4 * 12 - 7 / 2 + 5 * 9 - 6 + 8"]
+    docs = corpus([f"{prose(1)} {asked[0].lower()} {prose(2)}", f"{prose(3)}. {asked[1]}. {prose(4)}", asked[0].replace("Juliet", "Anna"), asked[1].replace("+", "*"), asked[1].replace("12", "13")])
+    leaks = decontaminate.leaked_items(docs, corpus(asked).withColumnRenamed("doc_id", "item_id")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"], r["verbatim"]) for r in leaks) == [(0, 0, 1.0, True), (1, 1, 1.0, True)]
+
+
 def test_one_value_changed_in_many_ways_is_no_leak(corpus, prose):
     words = prose(1, 40).split()
     numbered = lambda number: " ".join(f"{number(i)} {w}" if i % 5 == 0 else w for i, w in enumerate(words))
