@@ -111,7 +111,8 @@ def template_windows(size: int, least_words: int, held: np.ndarray | None = None
             return hashes, places, taken
         found = np.flatnonzero(likely[hashes >> np.uint64(40)])
         if len(found):
-            found = found[np.isin(hashes[found], held)]
+            # ``np.isin`` would sort or hash all of ``held`` for each text.
+            found = found[held[np.minimum(np.searchsorted(held, hashes[found]), len(held) - 1)] == hashes[found]]
         return hashes[found], places[found], taken[found]
 
     def templates(words: list[bytes], seen: np.ndarray, flags: np.ndarray, kept: np.ndarray) -> tuple[int, list[int], list[int], list[bool], list[str]]:
