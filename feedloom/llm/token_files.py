@@ -51,12 +51,17 @@ class WordEncoder:
         self.tokenizer = tokenizer
         self.known: dict[bytes, bytes] = {}
         self.mark = _ids(tokenizer, b"|")
+        self.added = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
 
     def __call__(self, text: bytes) -> bytes:
+        lowered = text.lower()
+        if any(token in lowered for token in self.added):
+            # The tokenizer looks for these in the text as written; in lower case it would find others.
+            return _ids(self.tokenizer, text).tobytes()
         if not _JOINED_STOP.search(text.decode("utf-8", "replace")):
             # Every stop follows a letter or digit, so it can be a word of its own.
-            text = text.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
-        words = text.lower().split()
+            lowered = lowered.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
+        words = lowered.split()
         new = set(words).difference(self.known)
         if new:
             self._learn(list(new))

@@ -35,7 +35,7 @@ def test_too_many_ids_for_the_longest_code():
 def test_word_by_word_encoding_equals_whole_texts():
     tokenizer, encode, rng = Tokenizer.from_file(TOKENIZER), text_encoder(TOKENIZER, True), random.Random(3)
     letters = list("aB1.,'|s_é́ßİΣ\n\t !中\x1c ")
-    for text in ["it's a..b ...,, é. | a|b 12.5, x's", *("".join(rng.choices(letters, k=25)) for _ in range(3000))]:
+    for text in ["it's a..b ...,, é. | a|b 12.5, x's", "a <|EndOfText|> b", "<|ENDOFTEXT|>, c", "x<|endoftext|>y. D", *("".join(rng.choices(letters, k=25)) for _ in range(3000))]:
         assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
