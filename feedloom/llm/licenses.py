@@ -25,6 +25,9 @@ NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions": "mit",
+    "unless required by applicable law or agreed to in writing software distributed under the license": "apache-2.0",
+    "redistributions of source code must retain the above copyright notice this list of conditions": "bsd",
     "licensed under the gnu general public license version 3": "gpl-3.0",
     "licensed under the gnu lesser general public license": "lgpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
@@ -33,6 +36,30 @@ NOTICES = {
     "licensed under cc by sa 4 0": "cc-by-sa-4.0",
     "licensed under a creative commons attribution license": "creative-commons",
 }
+#: Names of licenses, which tell a notice however the words around them are chosen.
+NAMES = {
+    "mit license": "mit",
+    "mit licence": "mit",
+    "apache license version 2 0": "apache-2.0",
+    "apache license 2 0": "apache-2.0",
+    "apache license v2 0": "apache-2.0",
+    "apache 2 0 license": "apache-2.0",
+    "general public license version 3": "gpl-3.0",
+    "general public license v3": "gpl-3.0",
+    "gpl version 3": "gpl-3.0",
+    "gpl v3": "gpl-3.0",
+    "gplv3": "gpl-3.0",
+    "lesser general public license": "lgpl",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "mozilla public license version 2 0": "mpl-2.0",
+    "mozilla public license v 2 0": "mpl-2.0",
+    "mozilla public license 2 0": "mpl-2.0",
+    "cc by nc 4 0": "cc-by-nc-4.0",
+    "cc by sa 4 0": "cc-by-sa-4.0",
+    "creative commons attribution": "creative-commons",
+}
 #: Words of all templates together; every task holds them.
 MOST_WORDS = 1_000_000
 #: Keeps a-z, digits and all bytes of other scripts, lower-cases A-Z and turns the rest into spaces.
@@ -47,9 +74,11 @@ def words_of(text: bytes) -> list[bytes]:
 class Templates:
     """Templates indexed by the words that any matching block must begin with."""
 
-    def __init__(self, phrases: Mapping[str, str], notices: Mapping[str, str], threshold: float, frequency: Mapping[bytes, int]) -> None:
+    def __init__(self, phrases: Mapping[str, str], notices: Mapping[str, str], threshold: float, frequency: Mapping[bytes, int], names: Mapping[str, str] | None = None) -> None:
         listed = [(words_of(t.encode()), label, True) for t, label in phrases.items()]
         listed += [(words_of(t.encode()), label, False) for t, label in notices.items()]
+        self.first_name = len(listed)
+        listed += [(words_of(t.encode()), label, True) for t, label in (names or {}).items()]
         self.vocabulary = {w for words, _, _ in listed for w in words}
         self.rank = {w: i for i, w in enumerate(sorted(self.vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
         self.stride = max(map(len, (words for words, _, _ in listed)), default=1)
@@ -84,7 +113,7 @@ class Templates:
                             yield number, begin, shared / len(template)
 
     def scan(self, text: bytes) -> tuple[int, list[int], list[str], list[str], list[float]]:
-        """Number of words, places and labels of phrases, labels and shares of notices."""
+        """Number of words, places and labels of phrases, labels and shares of notices and names."""
         words = words_of(text)
         places: dict[int, str] = {}
         shares: dict[str, float] = {}
@@ -95,21 +124,24 @@ class Templates:
                 continue
             for p in range(begin, min(begin + 2 * self.stride, len(words)) - len(template) + 1):
                 if words[p : p + len(template)] == template:
-                    places[p] = label
+                    if number < self.first_name:
+                        places[p] = label
+                    else:
+                        shares[label] = 1.0
         return len(words), sorted(places), [places[p] for p in sorted(places)], list(shares), list(shares.values())
 
 
-def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES, threshold: float = 0.9) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES, threshold: float = 0.9, names: Mapping[str, str] = NAMES) -> DataFrame:
     """Find license phrases and notices in every document.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  ``phrases`` and
-    ``notices`` map a text to its label.  Returns one row per document: doc_id,
+    Takes ``doc_id`` and ``text``; other columns are ignored.  ``phrases``,
+    ``notices`` and ``names`` map a text to its label; a name counts as a whole notice.  Returns one row per document: doc_id,
     n_words, places (word numbers where phrases begin), place_labels, notice_labels
     and notice_shares (of the template found in one block, ``threshold`` at least).
     Null and empty texts have no words and no matches; an empty table gives an
     empty table.
     """
-    vocabulary = frozenset(w for text in (*phrases, *notices) for w in words_of(text.encode()))
+    vocabulary = frozenset(w for text in (*phrases, *notices, *names) for w in words_of(text.encode()))
     if len(vocabulary) > MOST_WORDS:
         raise ValueError(f"the templates have {len(vocabulary)} words; {MOST_WORDS} are allowed")
 
@@ -124,7 +156,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     frequency = {bytes(r["word"]): r["n"] for r in counts.collect()}
 
     def start() -> Callable[[bytes], tuple]:
-        return Templates(phrases, notices, threshold, frequency).scan
+        return Templates(phrases, notices, threshold, frequency, names).scan
 
     scanned = text_column(start, "n_words long, places array<bigint>, place_labels array<string>, notice_labels array<string>, notice_shares array<double>")
     return docs.select("doc_id", scanned("text").alias("found")).select("doc_id", "found.*")

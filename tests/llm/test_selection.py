@@ -23,6 +23,20 @@ def test_license_phrases_equal_a_plain_search(corpus, odd):
     assert licenses.scan_licenses(odd.limit(0)).count() == 0
 
 
+def test_notices_in_other_words(corpus):
+    texts = {
+        "Licensed under the MIT License": ["mit"],
+        "Apache License 2.0": ["apache-2.0"],
+        "You may use it under the terms of the GNU GPL v3.": ["gpl-3.0"],
+        "This code has a BSD 3-Clause license": ["bsd"],
+        "The above copyright notice and this permission notice must be included in all copies or substantial portions": ["mit"],
+        "Sie kam mit einer License": [],
+    }
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(corpus(list(texts))).collect()}
+    assert [found[i]["notice_labels"] for i in range(len(texts))] == list(texts.values())
+    assert not any(found[i]["places"] for i in range(len(texts)))
+
+
 def test_filters_keep_every_block_that_contains_enough(prose):
     notices = {prose(i, 10): str(i) for i in range(20)}
     templates = licenses.Templates({}, notices, 0.7, {})
