@@ -75,4 +75,4 @@ def mix(docs: DataFrame, weights: Sequence[float], budget: float = 1.0, most: fl
     """The mixed documents: each row as often as ``allocate`` says, with all its columns."""
     taken = allocate(docs, weights, budget, most, seed).where("copies > 0")
     copies = taken.select(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, (docs["doc_id"] == copies["taken_id"]) & docs["source"].eqNullSafe(copies["taken_source"])).select(docs["*"])
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]) & docs["source"].eqNullSafe(copies["taken_source"])).select(docs["*"])

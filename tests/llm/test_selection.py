@@ -195,4 +195,6 @@ def test_mix_meets_its_targets(corpus, odd, prose):
     assert {r["doc_id"]: r["copies"] for r in rows} == {r["doc_id"]: r["copies"] for r in again}
     mixed = mixing.mix(docs, (3, 1, 2), 1.5, 2.0)
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in rows)
+    unnamed = docs.limit(20).withColumn("doc_id", F.when(F.col("doc_id") != 3, F.col("doc_id")))
+    assert mixing.mix(unnamed, (1,), 2.0, 2.0).count() == 40
     assert mixing.allocate(odd, (1,)).count() == odd.count() and mixing.mix(odd.limit(0), (1,)).count() == 0
