@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import decontaminate, hilbert, licenses, line_dedup, mixing, quality_model, quality_rules, simhash, token_files, toxicity
+from feedloom.llm import collocations, decontaminate, hilbert, language, licenses, line_dedup, mixing, quality_model, quality_rules, simhash, token_files, toxicity, whitening
 from feedloom.llm.common import read
 from feedloom.session import work_path
 
@@ -19,6 +19,8 @@ from feedloom.session import work_path
 TOKENIZER = "word_bpe_49k.json"
 #: The id written after each document.
 END_ID = 2
+#: The vocabulary of the language models, in the same folder.
+PIECES = "piece_bpe_32k.model"
 #: Weights of the sources in the mix, by code point and repeating.
 MIX_WEIGHTS = (3, 1, 2)
 
@@ -133,3 +135,33 @@ def written_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def corpus_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as a token file, read back: see ``written_tokens``."""
     return written_tokens(spark, read(spark, tables, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 32 strongest components of each embedding, scaled to variance 1: one row for each.
+
+    Returns vec_id, component (from 1), n (vectors used), deviation (squared distance from
+    the mean, in 1 / (64 * n)), whitened, explained (the component's share of the variance) and
+    identity_error (how far the covariance of all results is from the identity).
+    """
+    vectors = read(spark, tables, "embeddings").select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("x"))
+    rows = whitening.whiten(vectors, components=32)
+    each = rows.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def phrase_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language: see ``collocations.collocations``."""
+    return collocations.collocations(read(spark, tables, "documents"), least=30, most=2000, covered=80)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document by models of three quarters of the documents.
+
+    Returns doc_id, held_out, lang_pred (``und`` for a text without letters) and score (0 to 1).
+    """
+    docs = read(spark, tables, "documents")
+    pieces = language.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    model = language.learn_languages(docs.where(~held_out(4, 2)), pieces)
+    found = docs.select("doc_id", held_out(4, 2).alias("held_out"), model.predict("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
