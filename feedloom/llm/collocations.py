@@ -8,9 +8,9 @@ only n-grams that begin before that window belong to it, so each occurrence coun
 once.  The distinct chunks form a dictionary with their frequencies; n-grams are
 counted in the dictionary and weighted by those.
 
-Most n-grams are rare.  A first pass over the dictionary adds up hashes of words and
-pairs; a bitmap of fixed size tells the second pass which n-grams can be frequent, and
-only those are counted, exactly, by their text.
+Most n-grams are rare.  Two passes over the dictionary add up hashes, first of words and
+pairs, then of longer n-grams made of frequent pairs.  A bitmap of fixed size tells the
+last pass which n-grams can be frequent, and only those are counted, exactly, by their text.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MOST_WORDS = 4
 OVERLAP = MOST_WORDS - 1
 #: Mean number of tokens from one chunk to the next.
 CHUNK_TOKENS = 32
-#: Bits of the filter of frequent words and pairs: 8 MB, whatever the size of the corpus.
+#: Bits of the filter of frequent n-grams: 8 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 26
 #: Bits that Spark puts into one bitmap.
 _BUCKET_BITS = 1 << 15
@@ -40,7 +40,7 @@ _BUCKET_BITS = 1 << 15
 _SPREAD = 64
 #: Marks between pieces become line feeds, so that pieces are lines; tabs become spaces.
 _PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _hashes(tokens: list[bytes]) -> np.ndarray:
@@ -49,9 +49,9 @@ def _hashes(tokens: list[bytes]) -> np.ndarray:
 
 def _mixed(*hashes: np.ndarray) -> np.ndarray:
     """One 64-bit hash of several, in their order."""
-    mixed = np.zeros(1, np.uint64)
-    for part, factor in zip(hashes, _MULTIPLIERS, strict=False):
-        mixed = (mixed ^ part) * factor
+    mixed = np.ones(1, np.uint64)
+    for part in hashes:
+        mixed = (mixed ^ part) * _FACTOR
         mixed = mixed ^ (mixed >> np.uint64(29))
     return mixed
 
@@ -99,7 +99,7 @@ def _rows(counts: dict[tuple[str, bytes], int]) -> pa.RecordBatch:
 
 
 class _Tokens:
-    """The tokens of a batch of chunks, with the hashes of the words and pairs that begin at each."""
+    """The tokens of a batch of chunks, with the hashes of the n-grams that begin at each."""
 
     def __init__(self, batch: pa.RecordBatch) -> None:
         self.langs, chunks, counts = (batch.column(i).to_pylist() for i in range(3))
@@ -115,7 +115,10 @@ class _Tokens:
         self.word = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens)) > 0
         langs = _hashes([lang.encode() for lang in self.langs])[self.chunk] + np.uint64(1 << 32)
         words = _hashes(self.tokens)
-        self.hashes = _mixed(langs, words), np.append(_mixed(langs[:-1], words[:-1], words[1:]), np.uint64(0))
+        #: By number of words, from 1; those of n-grams that the batch cuts off are 0.
+        self.hashes = [_mixed(langs, words)]
+        for size in range(1, MOST_WORDS):
+            self.hashes.append(np.append(_mixed(self.hashes[-1][:-1], np.append(words[size:], np.zeros(size - 1, np.uint64))), np.uint64(0)))
 
     def begins(self, size: int) -> np.ndarray:
         """Whether ``size`` words of one piece begin at each token and belong to its chunk."""
@@ -124,28 +127,43 @@ class _Tokens:
             found[: len(found) - i] &= self.word[i:]
         return found
 
+    def marked(self, size: int, bits: np.ndarray) -> np.ndarray:
+        """Whether the filter has the n-gram of ``size`` words that begins at each token."""
+        slots = (self.hashes[size - 1] & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+        return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        tokens = _Tokens(batch)
-        begins = tokens.begins(1), tokens.begins(2)
-        hashes = np.concatenate([h[b] for h, b in zip(tokens.hashes, begins, strict=True)])
-        order = np.argsort(hashes)
-        hashes, counts = hashes[order], np.concatenate([tokens.n[b] for b in begins])[order]
-        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else []
-        sums = np.add.reduceat(counts, first) if len(hashes) else counts
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(sums)], ["hash", "n"])
 
+def _frequent_bits(dictionary: DataFrame, sizes: tuple[int, ...], least: int, bits: np.ndarray) -> np.ndarray:
+    """A bitmap, by hash, of the n-grams of some sizes that occur ``least`` times; a few others share their bits.
 
-def _frequent_bits(dictionary: DataFrame, least: int) -> np.ndarray:
-    """A bitmap, by hash, of the words and pairs that occur ``least`` times; a few others share their bits."""
-    sums = dictionary.mapInArrow(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    Those of three words or more count only if ``bits`` has all pairs in them.
+    """
+    shared = dictionary.sparkSession.sparkContext.broadcast(bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            tokens = _Tokens(batch)
+            begins = [tokens.begins(size) for size in sizes]
+            if max(sizes) > 2:
+                pairs = tokens.marked(2, shared.value)
+                for size, found in zip(sizes, begins, strict=True):
+                    for i in range(size - 1):
+                        found[: len(found) - i] &= pairs[i:]
+            hashes = np.concatenate([tokens.hashes[size - 1][found] for size, found in zip(sizes, begins, strict=True)])
+            counts = np.concatenate([tokens.n[found] for found in begins])
+            order = np.argsort(hashes)
+            hashes, counts = hashes[order], counts[order]
+            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else []
+            sums = np.add.reduceat(counts, first) if len(hashes) else counts
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(sums)], ["hash", "n"])
+
+    sums = dictionary.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     slot = F.col("hash").bitwiseAND(FILTER_BITS - 1) + 1
     buckets = sums.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros((FILTER_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
+    found = np.zeros((FILTER_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
     for row in buckets.toLocalIterator():
-        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
+        found[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -154,23 +172,20 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     The empty phrase, of size 0, stands for all words of a language.
     """
     dictionary = staged(chunk_dictionary(docs), "chunks", compression="zstd")
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_bits(dictionary, least))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for sizes in ((1, 2), tuple(range(3, MOST_WORDS + 1))):
+        bits = bits | _frequent_bits(dictionary, sizes, least, bits)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in filter(len, batches):
             tokens = _Tokens(batch)
-            slots = [(h & np.uint64(FILTER_BITS - 1)).astype(np.int64) for h in tokens.hashes]
-            words, pairs = ((bits[s >> 3] >> (s & 7)) & 1 == 1 for s in slots)
             found: Counter[tuple[str, bytes]] = Counter()
             begins = tokens.begins(1)
             for i, n in enumerate(np.bincount(tokens.chunk[begins], tokens.n[begins]).astype(np.int64).tolist()):
                 found[tokens.langs[i], b""] += n
             for size in range(1, MOST_WORDS + 1):
-                may = tokens.begins(size)
-                for i in range(size - 1):
-                    may[: len(may) - i] &= pairs[i:]
-                at = np.flatnonzero(may & words)
+                at = np.flatnonzero(tokens.begins(size) & tokens.marked(size, shared.value))
                 for i, chunk, n in zip(at.tolist(), tokens.chunk[at].tolist(), tokens.n[at].tolist(), strict=True):
                     found[tokens.langs[chunk], b" ".join(tokens.tokens[i : i + size])] += n
             yield _rows(found).rename_columns(["lang", "phrase", "n"])
