@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +44,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def release_memory() -> None:
+    """Hand memory that this Python worker has freed back to the system.
+
+    Workers live as long as their executor, and each operator frees whole batches of texts.
+    """
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):  # only the GNU C library has this function
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def remembered(make: Callable[..., Any], *args: Any) -> Any:
     """``make(*args)``, kept in the Python worker from task to task.
 
@@ -50,6 +63,7 @@ def remembered(make: Callable[..., Any], *args: Any) -> Any:
     key = (make.__module__, make.__qualname__, *args)
     if key not in _kept:
         _kept.clear()
+        release_memory()
         _kept[key] = make(*args)
     return _kept[key]
 
@@ -62,14 +76,19 @@ def text_column(start: Callable[[], Callable[..., tuple]], fields: str) -> Calla
     """
     returns = T.StructType.fromDDL(fields)
 
+    def results(of_text: Callable[..., tuple], columns: list[pd.Series]) -> pd.DataFrame:
+        rows = [of_text(*row) for row in zip(*columns, strict=True)]
+        return pd.DataFrame(dict(zip(returns.names, map(list, zip(*rows, strict=True)), strict=True)))
+
     @F.pandas_udf(returns)
     def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         of_text = start()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for begin in range(0, len(columns[0]), _SLICE):
-                rows = [of_text(*row) for row in zip(*(c.iloc[begin : begin + _SLICE] for c in columns), strict=True)]
-                yield pd.DataFrame(dict(zip(returns.names, map(list, zip(*rows, strict=True)), strict=True)))
+                yield results(of_text, [c.iloc[begin : begin + _SLICE] for c in columns])
+            del batch, columns
+            release_memory()
 
     def column(text: str | Column, *others: str | Column) -> Column:
         return run(F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b"")), *others)

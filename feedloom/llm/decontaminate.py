@@ -28,6 +28,13 @@ UNITS = frozenset(
     b"gallon gallons s sec min h hr hour hours minute minutes second seconds day days week weeks month months year years "
     b"percent dollar dollars cent cents euro euros degree degrees volt volts watt watts joule joules newton newtons".split()
 )
+#: Numbers written as words.
+NUMBER_WORDS = frozenset(
+    b"zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    b"twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion".split()
+)
+#: Items with fewer words are found in many texts that have nothing to do with them.
+FEW_WORDS = 5
 #: Distinct benchmark windows up to which tasks hold them all and send only matching windows to the join.
 MOST_HELD = 4_000_000
 
@@ -58,6 +65,8 @@ class _Words(dict):
             core, flags = self._other(word.decode("utf-8", "replace"))
         if core in UNITS:
             flags = _UNIT
+        elif core in NUMBER_WORDS:
+            flags = _NUMBER
         if word.rstrip(b"\"')]")[-1:] in _ENDING:
             flags |= _ENDS
         value = xxhash.xxh64_intdigest(core) & ~_FLAGS | flags
@@ -198,11 +207,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text`` of the benchmark;
     other columns are ignored.  Returns one row per pair: doc_id, item_id, share
-    (of the item's windows, in the best passage) and verbatim (no value changed).  A
+    (of the item's windows, in the best passage), verbatim (no value changed) and short_item
+    (the item has fewer than ``FEW_WORDS`` words, so the match says little).  A
     passage counts from ``least_share`` on, or from ``long_passage`` words in a row.
     Letter case and punctuation do not count.  Items under ``window`` words, or with too
     few words between their numbers and names, match only word for word; one of a single
-    common word is thus in every text with that word.  Null and empty texts match nothing.  Rows that share an id count as one document or
+    common word is thus in every text with that word, marked as a short item.  Null and empty texts match nothing.  Rows that share an id count as one document or
     item if their texts agree.  Empty tables give an empty table.
     """
 
@@ -222,6 +232,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
     changes = F.arrays_zip(F.split("item_value", "\n").alias("was"), F.split("value", "\n").alias("now"))
     passages = pairs.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.max("total").alias("total"),
+        F.max("whole").between(1, FEW_WORDS - 1).alias("short_item"),
         F.collect_set(F.struct("number", (F.col("named") | F.col("item_named")).alias("named"), changes.alias("changes"))).alias("windows"),
     )
     # Openers that are no names may change in several ways; the windows without them as names count alone too.
@@ -231,5 +242,5 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
         .withColumn("share", F.array_max(F.transform("fitting", F.size)) / F.col("total"))
         .where((F.col("share") >= least_share) | F.exists("fitting", lambda numbers: _has_run(numbers, max(1, long_passage - window + 1))))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.bool_or(~F.exists("windows", lambda w: F.exists(w["changes"], lambda c: c["was"] != c["now"]))).alias("verbatim"))
+        .agg(F.max("share").alias("share"), F.bool_or(~F.exists("windows", lambda w: F.exists(w["changes"], lambda c: c["was"] != c["now"]))).alias("verbatim"), F.bool_or("short_item").alias("short_item"))
     )

@@ -109,7 +109,7 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents that hold benchmark items, one row per pair: doc_id, item_id, share and verbatim."""
+    """Documents that hold benchmark items, one row per pair: doc_id, item_id, share, verbatim and short_item."""
     return decontaminate.leaked_items(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
 
 

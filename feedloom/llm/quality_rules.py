@@ -106,13 +106,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", lim
     good) of ``labels``; other columns are ignored.  Returns doc_id, the counts of
     ``text_statistics`` and rejected_by, the rules that reject the document.  Null and
     empty texts have counts of 0 and no rule rejects them.  A null stratum is one of
-    its own.  Without labels nothing is rejected.
+    its own.  Without labels nothing is rejected.  With probability 1 - ``error`` all rules
+    together reject at most ``limit`` of the good documents of each stratum: each rule may
+    reject an equal part of it.
     """
     counted = docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), text_statistics("text").alias("s"))
     stats = staged(counted.select("doc_id", "stratum", "s.words.*", "s.n_symbols", "s.n_exclamations", "s.n_lines", "s.n_dup_lines"), "text-statistics")
     shares = [F.coalesce(F.try_divide(*map(F.col, share.split(" / "))), F.lit(0.0)).alias(rule) for rule, share in RULES.items()]
     good = labels.where("quality = 1").select("doc_id")
-    cuts = safe_cutoffs(stats.join(good, "doc_id", "left_semi").select("stratum", *shares), limit, error, cutoffs)
+    cuts = safe_cutoffs(stats.join(good, "doc_id", "left_semi").select("stratum", *shares), limit / len(RULES), error, cutoffs)
     by_stratum = cuts.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cuts"))
     broken = [F.when(share > F.try_element_at("cuts", F.lit(rule)), F.lit(rule)) for rule, share in zip(RULES, shares, strict=True)]
     return stats.join(by_stratum, "stratum", "left").select(*stats.drop("stratum").columns, F.array_compact(F.array(*broken)).alias("rejected_by"))

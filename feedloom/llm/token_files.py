@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,8 +37,12 @@ CACHED_WORDS = 500_000
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first_bytes array<bigint>, checkpoints array<bigint>, payload binary"
 
 
-#: A stop or comma after other punctuation or separators, or after the one letter that ends in an accent in lower case.
-_JOINED_STOP = re.compile(r"(?:[^\w\s]|[_\u0130\x1c-\x1f])[.,]\s")
+#: Letters that Unicode normalisation splits into a letter and a mark, such as U+095C.
+_SPLIT_LETTERS = "".join(c for c in map(chr, range(0x10000)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c.lower())[-1])[0] == "M")
+#: A stop or comma after other punctuation, separators, marks or letters that end in a mark.
+_JOINED_STOP = re.compile(rf"(?:[^\w\s]|[_\x1c-\x1f{_SPLIT_LETTERS}])[.,]\s")
+#: Finds all of these in UTF-8, and also stops after letters that take several bytes.
+_MAYBE_JOINED = re.compile(rb"(?<![0-9A-Za-z])[.,][ \n]")
 
 
 class WordEncoder:
@@ -58,7 +63,7 @@ class WordEncoder:
         if any(token in lowered for token in self.added):
             # The tokenizer looks for these in the text as written; in lower case it would find others.
             return _ids(self.tokenizer, text).tobytes()
-        if not _JOINED_STOP.search(text.decode("utf-8", "replace")):
+        if not (_MAYBE_JOINED.search(text) and _JOINED_STOP.search(text.decode("utf-8", "replace"))):
             # Every stop follows a letter or digit, so it can be a word of its own.
             lowered = lowered.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
         words = lowered.split()
@@ -88,24 +93,27 @@ def _ids(tokenizer, text: bytes) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, "<u4")
 
 
-def text_encoder(path: str, by_word: bool) -> Callable[[bytes], bytes]:
+def text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its ids as little-endian 32-bit integers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
     return WordEncoder(tokenizer) if by_word else lambda text: _ids(tokenizer, text).tobytes()
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, by_word: bool = False) -> DataFrame:
     """(doc_id, ids): the ids of each whole text and the end id, as little-endian 32-bit integers.
 
-    ``by_word`` is faster but suits only some tokenizers: see ``WordEncoder``.
+    ``tokenizer`` is a file that only the Spark driver reads.  ``by_word`` is faster but suits
+    only some tokenizers: see ``WordEncoder``.
     """
+    with open(tokenizer, encoding="utf-8") as file:
+        content = file.read()
     end = np.array([end_id], "<u4").tobytes()
 
     def start():
-        encode = remembered(text_encoder, tokenizer, by_word)
+        encode = remembered(text_encoder, content, by_word)
         return lambda text: (encode(text) + end,)
 
     return docs.select("doc_id", text_column(start, "ids binary")("text")["ids"].alias("ids"))

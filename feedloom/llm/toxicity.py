@@ -33,9 +33,15 @@ BEGINNINGS = (4, 5, 6, 7)
 
 
 class _Fold(dict):
-    """Character table for ``str.translate``: a folded letter, or a space for anything else."""
+    """Character table for ``str.translate``: a folded letter, or a space for anything else.
+
+    Accents on their own, soft hyphens and other characters without width go.
+    """
 
     def __missing__(self, code: int) -> str:
+        if unicodedata.category(chr(code)) in ("Mn", "Me", "Cf"):
+            self[code] = ""
+            return ""
         char = chr(code).lower()
         base = unicodedata.normalize("NFKD", char)[:1]
         base = SUBSTITUTES.get(base) or HOMOGLYPHS.get(base, base)

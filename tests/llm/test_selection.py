@@ -83,6 +83,18 @@ def test_short_items_and_sums_are_found_word_for_word(corpus, prose):
     assert sorted((r["doc_id"], r["item_id"], r["share"], r["verbatim"]) for r in leaks) == [(0, 0, 1.0, True), (1, 1, 1.0, True)]
 
 
+def test_number_words_may_change(corpus, prose):
+    question = "Three friends share seven apples and each of them eats two of the apples before noon."
+    changed = question.replace("Three", "Six").replace("seven", "nineteen").replace("two", "three")
+    leaks = decontaminate.leaked_items(corpus([f"{prose(1)}. {changed} {prose(2)}", prose(3)]), corpus([question]).withColumnRenamed("doc_id", "item_id")).collect()
+    assert [(r["doc_id"], r["verbatim"], r["short_item"]) for r in leaks] == [(0, False, False)]
+
+
+def test_items_of_few_words_are_marked(corpus, prose):
+    leaks = decontaminate.leaked_items(corpus([f"{prose(1)} yes {prose(2)}", prose(3)]), corpus(["Yes"]).withColumnRenamed("doc_id", "item_id")).collect()
+    assert [(r["doc_id"], r["short_item"]) for r in leaks] == [(0, True)]
+
+
 def test_one_value_changed_in_many_ways_is_no_leak(corpus, prose):
     words = prose(1, 40).split()
     numbered = lambda number: " ".join(f"{number(i)} {w}" if i % 5 == 0 else w for i, w in enumerate(words))
@@ -97,7 +109,7 @@ def test_toxic_words_are_learned_folded_and_excused(spark, corpus, odd, prose):
     docs = corpus(texts)
     labels = spark.createDataFrame([(i, int(i % 4 == 0), None) for i in range(120)] + [(5000, None, None)], "doc_id long, toxic int, text string")
     lexicon = toxicity.learn_lexicon(docs, labels, exceptions=("grumf cake",))
-    new = corpus([prose(900) + " GRUMF", prose(901) + " grümf", prose(902) + " grуmf".replace("у", "u") + " bl4rg0", prose(903), prose(904) + " grumf cake", *(r["text"] for r in odd.collect())])
+    new = corpus([prose(900) + " GRUMF", prose(901) + " grümf", prose(902) + " g\u00adru\u0308m\u200bf" + " bl4rg0", prose(903), prose(904) + " grumf cake", *(r["text"] for r in odd.collect())])
     scores = {r["doc_id"]: r["s"] for r in new.select("doc_id", lexicon.score("text").alias("s")).collect()}
     assert all(0 <= s <= 1 for s in scores.values())
     assert min(scores[i] for i in (0, 1, 2)) >= 0.4 > max(s for i, s in scores.items() if i > 2)
@@ -132,6 +144,14 @@ def test_cutoffs_follow_the_exact_binomial(spark, odd):
     judged = spark.createDataFrame(shares, "stratum string, symbols double").selectExpr("*", *(f"0D as {rule}" for rule in quality_rules.RULES if rule != "symbols"))
     cuts = {(r["stratum"], r["rule"]): r["cutoff"] for r in quality_rules.safe_cutoffs(judged, 0.01, 0.05, quality_rules.CUTOFFS).collect()}
     assert cuts == {("a", rule): 0.05 if rule == "symbols" else 0.01 for rule in quality_rules.RULES}
+
+
+def test_all_rules_together_reject_few_good_documents(spark, odd):
+    # Each rule has 50 good documents of 8,000 above its cutoffs: 0.6 % for one rule but 2.5 % for all.
+    signs = {0: " # # #", 1: "\nsame line\nsame line", 2: " one two three four five six seven eight" * 2, 3: " ! ! !"}
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a plain text of some words"), *(F.when(F.col("id") % 160 == 40 * k, F.lit(sign)).otherwise("") for k, sign in signs.items())).alias("text"), F.lit("en").alias("lang"))
+    judged = quality_rules.judge_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert judged.where("size(rejected_by) > 0").count() <= 80
     labels = odd.select("doc_id", F.lit(1).alias("quality"), F.lit("x").alias("text"))
     assert quality_rules.judge_quality(odd, labels).where("size(rejected_by) = 0").count() == odd.count()
     assert quality_rules.judge_quality(odd.limit(0), labels.limit(0)).count() == 0

@@ -1,5 +1,7 @@
 import os
 import random
+import unicodedata
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -33,12 +35,20 @@ def test_too_many_ids_for_the_longest_code():
 
 @needs_tokenizer
 def test_word_by_word_encoding_equals_whole_texts():
-    tokenizer, encode, rng = Tokenizer.from_file(TOKENIZER), text_encoder(TOKENIZER, True), random.Random(3)
+    tokenizer, encode, rng = Tokenizer.from_file(TOKENIZER), text_encoder(Path(TOKENIZER).read_text(), True), random.Random(3)
     letters = list("aB1.,'|s_é́ßİΣ\n\t !中\x1c ")
     for text in ["it's a..b ...,, é. | a|b 12.5, x's", "a <|EndOfText|> b", "<|ENDOFTEXT|>, c", "x<|endoftext|>y. D", *("".join(rng.choices(letters, k=25)) for _ in range(3000))]:
         assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+@needs_tokenizer
+def test_stops_after_every_assigned_character():
+    tokenizer, encode = Tokenizer.from_file(TOKENIZER), text_encoder(Path(TOKENIZER).read_text(), True)
+    assigned = [c for c in map(chr, range(0x110000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
+    wrong = [ascii(c) for c in assigned if np.frombuffer(encode((text := f"b{c}. x{c}, y").encode()), "<u4").tolist() != tokenizer.encode(text, add_special_tokens=False).ids]
+    assert wrong == []
+
+
 @needs_tokenizer
 @pytest.mark.parametrize("by_word", [True, False])
 def test_file_gives_back_all_ids_in_order(spark, corpus, odd, prose, by_word):
