@@ -39,10 +39,16 @@ BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first
 
 #: Letters that Unicode normalisation splits into a letter and a mark, such as U+095C.
 _SPLIT_LETTERS = "".join(c for c in map(chr, range(0x10000)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c.lower())[-1])[0] == "M")
-#: A stop or comma after other punctuation, separators, marks or letters that end in a mark.
-_JOINED_STOP = re.compile(rf"(?:[^\w\s]|[_\x1c-\x1f{_SPLIT_LETTERS}])[.,]\s")
-#: Finds all of these in UTF-8, and also stops after letters that take several bytes.
-_MAYBE_JOINED = re.compile(rb"(?<![0-9A-Za-z])[.,][ \n]")
+#: Characters that the tokenizer joins with a stop or comma after them: punctuation, separators, marks and letters that end in one.
+_JOINING = re.compile(rf"[^\w\s]|[_\x1c-\x1f{_SPLIT_LETTERS}]")
+#: Stops and commas that end a word, but not after a plain letter or digit.
+_STOPS = re.compile(rb"(?<![0-9A-Za-z])[.,](?=[ \n])")
+
+
+def _joins_stops(text: bytes) -> bool:
+    """Whether a stop or comma at the end of a word belongs together with the character before it."""
+    before = {text[max(0, stop.start() - 4) : stop.start()] for stop in _STOPS.finditer(text)}
+    return any(_JOINING.match(part.decode("utf-8", "replace")[-1:]) for part in before)
 
 
 class WordEncoder:
@@ -63,7 +69,7 @@ class WordEncoder:
         if any(token in lowered for token in self.added):
             # The tokenizer looks for these in the text as written; in lower case it would find others.
             return _ids(self.tokenizer, text).tobytes()
-        if not (_MAYBE_JOINED.search(text) and _JOINED_STOP.search(text.decode("utf-8", "replace"))):
+        if not _joins_stops(text):
             # Every stop follows a letter or digit, so it can be a word of its own.
             lowered = lowered.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
         words = lowered.split()
