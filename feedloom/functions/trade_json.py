@@ -28,6 +28,8 @@ from feedloom.functions.trade_fields import DIRECTIONS, EXCHANGES, UUID_V1_PATTE
 from feedloom.schemas import TRADE_COLUMNS
 
 PRICE_TYPE = "decimal(38,18)"
+#: Column with the double nearest to the price as printed, which may have more than 18 places.
+PRICE_DOUBLE = "price_double"
 
 # Defaults the trade record gives to fields missing from a line.
 FIELD_DEFAULTS = {"symbol": "", "direction": "Buy", "quantity": 0, "price": 0, "exchange": "EUREX"}
@@ -53,8 +55,9 @@ def decode_trades(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded trade to each line.
 
     Adds ``accepted``, the six trade fields (null on rejected lines), price as
-    ``decimal(38,18)``, ``reason`` (null on accepted lines) and ``named_id``,
-    the id text a line names, accepted or not.
+    ``decimal(38,18)``, ``reason`` (null on accepted lines), ``price_double`` (the
+    double nearest to the printed price) and ``named_id``, the id text a line names,
+    accepted or not.
     """
     fields = _sql_list(TRADE_COLUMNS)
     # The parser ignores text after a value, so the line is parsed as the first of two array
@@ -106,6 +109,7 @@ def decode_trades(lines: DataFrame, value: str = "value") -> DataFrame:
         .alias("price"),
         F.when(ok, F.coalesce(F.col("_j.exchange"), F.lit(FIELD_DEFAULTS["exchange"]))).alias("exchange"),
         F.when(ok, F.col("_j.timestamp")).alias("timestamp"),
+        F.when(ok, F.coalesce(F.expr("try_cast(try_variant_get(_m['price'], '$', 'string') AS double)"), F.lit(0.0))).alias(PRICE_DOUBLE),
     ]
     named = F.coalesce(
         F.expr("try_variant_get(_m['timestamp'], '$', 'string')"), F.get_json_object(F.col(value), "$.timestamp")

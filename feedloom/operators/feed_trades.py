@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import batch_id
 from feedloom.functions.trade_fields import decimal_to_double, uuid_time
-from feedloom.functions.trade_json import accepted_trades, decode_trades
+from feedloom.functions.trade_json import PRICE_DOUBLE, accepted_trades, decode_trades
 from feedloom.operators.ordered import running_totals
 from feedloom.operators.trade_store import assign_missing_ids, upsert
 from feedloom.operators.tables import materialize
@@ -35,9 +35,20 @@ def mean_price(price: Column | str = "price") -> Column:
     return F.coalesce(exact_mean(F.try_sum(exact), n), exact_mean(F.sum(exact.cast("decimal(28,6)")), n))
 
 
+#: Sums under 10 are multiplied by this before they are divided, since a quotient keeps a fixed number of places.
+_SCALE = 13
+
+
 def exact_mean(total: Column, count: Column) -> Column:
-    """Mean of exact decimals as a double: the decimal quotient, then one rounding."""
-    return decimal_to_double(total / count.cast("decimal(20,0)"))
+    """The double nearest to the mean of exact decimals: their decimal quotient, rounded once.
+
+    The fewer digits a sum has before the point, the more places its quotient gets.
+    """
+    n = count.cast("decimal(20,0)")
+    scaled = total.try_cast("decimal(19,18)") * F.lit(10**_SCALE).cast("decimal(14,0)") / n
+    # The text of a decimal under 10^-6 may have an exponent of its own.
+    small = F.when(F.abs(scaled) >= 1, F.concat(scaled.cast("string"), F.lit(f"E-{_SCALE}")).cast("double"))
+    return F.coalesce(small, decimal_to_double(total.try_cast("decimal(31,18)") / n), decimal_to_double(total / n))
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -138,7 +149,7 @@ def accepted_with_ids(
     if rejects_path:
         line_cols = [c for c in lines.columns if c != "value"]
         decoded.where(~F.col("accepted")).select(*line_cols, "reason").write.mode("overwrite").parquet(rejects_path)
-    trades = decoded.where(F.col("accepted")).select(*[c for c in lines.columns if c != "value"], *TRADE_COLUMNS)
+    trades = decoded.where(F.col("accepted")).select(*[c for c in lines.columns if c != "value"], *TRADE_COLUMNS, PRICE_DOUBLE)
     existing = decoded.select(F.lower("named_id").alias("timestamp")).where(F.col("timestamp").isNotNull())
     if stored is not None:
         owner = [c for c in TRADE_KEY if c != "timestamp"] if again else []
@@ -159,7 +170,7 @@ def ingest(stored: DataFrame, trades: DataFrame) -> DataFrame:
     Trades apply in arrival order; price becomes the nearest double.
     """
     writes = trades.select(
-        *[decimal_to_double(c).alias(c) if c == "price" else F.col(c) for c in TRADE_COLUMNS],
+        *[F.col(PRICE_DOUBLE if c == "price" else c).alias(c) for c in TRADE_COLUMNS],
         "received_at",
         "line_id",
     )

@@ -49,8 +49,8 @@ def id_times(trades: DataFrame) -> DataFrame:
 
 
 def price_round_trip(trades: DataFrame) -> DataFrame:
-    """Stored double price as ``decimal(38,18)`` (its shortest decimal text) and back."""
-    as_decimal = F.col("price").cast("decimal(38,18)")
+    """Stored double price as ``decimal(38,18)`` (its shortest decimal text) and back; null from 10^20 on."""
+    as_decimal = F.col("price").try_cast("decimal(38,18)")
     return trades.select(
         *TRADE_KEY,
         "price",

@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 
 from feedloom import schemas
 from feedloom.functions.text import batch_id, batch_start
-from feedloom.functions.trade_fields import decimal_to_double
-from feedloom.functions.trade_json import accepted_trades, decode_trades, keep_where, rejected_lines
+from feedloom.functions.trade_json import PRICE_DOUBLE, accepted_trades, decode_trades, keep_where, rejected_lines
 from feedloom.operators.feed_trades import avg_by_symbol_direction, avg_price_by_symbol, history_numbers, with_running_mean
 from feedloom.operators.trade_store import assign_missing_ids, upsert
 from feedloom.sources.feeds import line_stream, text_feeds
@@ -287,7 +286,7 @@ class _IngestBatch:
 
     def _write(self, decoded: DataFrame, epoch_id: int) -> None:
         line_cols = ["line_id", "feed", "received_at"]
-        trades = keep_where(decoded, F.col("accepted"), line_cols + schemas.TRADE_COLUMNS)
+        trades = keep_where(decoded, F.col("accepted"), [*line_cols, *schemas.TRADE_COLUMNS, PRICE_DOUBLE])
         self.rejected.write(keep_where(decoded, ~F.col("accepted"), [*line_cols, "reason"]), epoch_id)
         earlier = self.log.read_all(self.spark, TRADE_LOG).where(F.col("epoch") < epoch_id)
         owner = [c for c in schemas.TRADE_KEY if c != "timestamp"]
@@ -298,7 +297,7 @@ class _IngestBatch:
         )
         trades = assign_missing_ids(trades, existing)
         rows = trades.select(
-            *[decimal_to_double(c).alias(c) if c == "price" else F.col(c) for c in schemas.TRADE_COLUMNS],
+            *[F.col(PRICE_DOUBLE if c == "price" else c).alias(c) for c in schemas.TRADE_COLUMNS],
             "received_at",
             "line_id",
         )
