@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import trades as ops
 from feedloom.operators.trade_store import lookup_batch
+from feedloom.operators.trade_versions import lookup_as_of
 from feedloom.session import work_path
 from feedloom.sources import tables
 
@@ -196,3 +197,35 @@ def trade_lookup_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup requests that are not a valid key prefix, with the reason."""
     _answers, rejected = lookup_batch(tables.trade_table(spark, tables_dir), tables.lookup_requests(spark, tables_dir))
     return rejected
+
+
+TRADE_LOOKUP_AS_OF_SQL = """
+WITH states AS (
+  SELECT symbol, direction, quantity, price, exchange, "timestamp", NULL AS since, NULL AS write_id FROM trade_table
+  UNION ALL
+  SELECT symbol, direction, quantity, price, exchange, "timestamp", written_at, write_id FROM trade_writes
+), versions AS (
+  SELECT *, lead(since) OVER (PARTITION BY exchange, direction, symbol, "timestamp"
+                              ORDER BY since NULLS FIRST, write_id) AS until FROM states
+), valid AS (
+  SELECT * FROM versions WHERE quantity IS NOT NULL AND price IS NOT NULL AND direction IN ('Buy', 'Sell')
+  AND exchange IN ('EUREX', 'FTSE', 'NASDAQ')
+  AND regexp_full_match("timestamp", '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}')
+)
+SELECT request_id, count(v.exchange) AS n_trades, CAST(coalesce(sum(v.quantity), 0) AS BIGINT) AS quantity_sum
+FROM lookup_requests r LEFT JOIN valid v
+  ON (r.exchange IS NULL OR r.exchange = v.exchange) AND (r.direction IS NULL OR r.direction = v.direction)
+  AND (r.symbol IS NULL OR r.symbol = v.symbol)
+  AND (v.since IS NULL OR v.since <= r.requested_at) AND (v.until IS NULL OR v.until > r.requested_at)
+WHERE (r.exchange IS NULL OR r.exchange IN ('EUREX', 'FTSE', 'NASDAQ')) AND (r.direction IS NULL OR r.direction IN ('Buy', 'Sell'))
+  AND (r.direction IS NULL OR r.exchange IS NOT NULL) AND (r.symbol IS NULL OR r.direction IS NOT NULL)
+GROUP BY request_id
+"""
+
+
+def trade_lookup_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each stored lookup request found in the trade table as it stood when asked; invalid requests set aside."""
+    stored, writes = tables.trade_table(spark, tables_dir), tables.trade_writes(spark, tables_dir)
+    answers, rejected = lookup_as_of(stored, writes, tables.lookup_requests(spark, tables_dir))
+    set_aside(spark, rejected, "trade_lookup_as_of")
+    return answers
