@@ -102,9 +102,13 @@ def with_running_mean(trades: DataFrame) -> DataFrame:
         "_n": F.lit(1).cast("bigint"),
     }
     out = running_totals(trades, ["symbol"], ["received_at", "line_id"], sums)
-    exact = F.col("_whole").try_cast("decimal(37,18)") + F.col("_fraction").cast("decimal(37,18)")
-    mean = F.coalesce(exact_mean(exact, F.col("_n")), exact_mean(F.col("_whole") + F.col("_fraction"), F.col("_n")))
-    return out.select(*trades.columns, mean.alias("avg_price"))
+    return out.select(*trades.columns, mean_of_parts("_whole", "_fraction", "_n").alias("avg_price"))
+
+
+def mean_of_parts(whole: str, fraction: str, count: str) -> Column:
+    """Exact mean of prices whose whole and fractional parts were summed apart."""
+    exact = F.col(whole).try_cast("decimal(37,18)") + F.col(fraction).cast("decimal(37,18)")
+    return F.coalesce(exact_mean(exact, F.col(count)), exact_mean(F.col(whole).cast("decimal(30,0)") + F.col(fraction), F.col(count)))
 
 
 def running_avg_price(trades: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 from feedloom import schemas
 from feedloom.functions.text import batch_id, batch_start
 from feedloom.functions.trade_json import PRICE_DOUBLE, accepted_trades, decode_trades, keep_where, rejected_lines
-from feedloom.operators.feed_trades import avg_by_symbol_direction, avg_price_by_symbol, history_numbers, with_running_mean
+from feedloom.operators.feed_trades import avg_by_symbol_direction, avg_price_by_symbol, mean_of_parts
 from feedloom.operators.trade_store import assign_missing_ids, upsert
 from feedloom.sources.feeds import line_stream, text_feeds
+from feedloom.streaming.running import RunningTable, hour_of
 from feedloom.streaming.sinks import EpochSink, run_stream, run_streams
 
 
@@ -174,22 +175,44 @@ def feeds_union(
 ARRIVED_TRADE = T.StructType([*UNION_SCHEMA.fields, T.StructField("received_at", T.TimestampType())])
 
 
-def _arrived_trades(
+class _AddTrades:
+    """Decodes a micro-batch once, adds its trades to the running table and sets rejected lines aside."""
+
+    def __init__(self, table: RunningTable, rejected: EpochSink):
+        self.table = table
+        self.rejected = rejected
+
+    def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        decoded = decode_trades(lines).persist()
+        try:
+            trades = keep_where(decoded, F.col("accepted"), ARRIVED_TRADE.fieldNames())
+            self.table.update(trades.withColumn("block", hour_of("received_at")), epoch_id)
+            self.rejected.write(keep_where(decoded, ~F.col("accepted"), [*schemas.FEED_LINE.fieldNames(), "reason"]), epoch_id)
+        finally:
+            decoded.unpersist()
+
+
+def _numbered_trades(
     spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval, run_seconds,
     max_files_per_trigger: int | None, parallelism: int | None,
 ) -> DataFrame:
-    """Append the accepted trades of each micro-batch to a table; return all of them.
+    """All accepted trades with the number and price sums of their symbol's trades so far, kept by the stream.
 
-    What a trade's mean or number depends on is only known once every earlier line
-    has arrived.  So the stream keeps the trades themselves, and the readers below
-    take means and numbers in arrival order over all of them: late lines, the
-    size of the micro-batches and restarts do not change the result.
+    Order is arrival: ``received_at``, then ``line_id``.  Late lines correct the rows after
+    them: see ``running.RunningTable``.
     """
+    # Whole and fractional parts of prices are summed apart, so that sums may pass the 10^20 that fit beside 18 places.
+    fraction = F.col("price") % F.lit(1)
+    amounts = {
+        "seq_in_symbol": ("bigint", F.lit(1)),
+        "whole_sum": ("decimal(38,0)", F.col("price") - fraction),
+        "fraction_sum": ("decimal(38,18)", fraction),
+    }
+    table = RunningTable(f"{out}/trades", ARRIVED_TRADE, "symbol", ["received_at", "line_id"], amounts)
     lines = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger, parallelism=parallelism)
-    trades, rejected = EpochSink(f"{out}/trades"), EpochSink(f"{out}/rejected")
-    handler = _SplitBatch(trades, rejected, ARRIVED_TRADE.fieldNames())
+    handler = _AddTrades(table, EpochSink(f"{out}/rejected"))
     run_stream(lines.writeStream.foreachBatch(handler), f"{checkpoint}/trades", interval, run_seconds)
-    return trades.read_all(spark, ARRIVED_TRADE).select(*ARRIVED_TRADE.fieldNames())
+    return table.read(spark)
 
 
 def running_mean(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
@@ -198,9 +221,9 @@ def running_mean(spark: SparkSession, feed_path: str, out: str, checkpoint: str,
 
     One row per accepted trade; rejected lines go to a quarantine table.
     """
-    trades = _arrived_trades(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
-    means = with_running_mean(trades.select("line_id", "received_at", "symbol", "price"))
-    return means.select("line_id", batch_id("received_at").alias("batch_id"), "symbol", "avg_price")
+    trades = _numbered_trades(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
+    mean = mean_of_parts("whole_sum", "fraction_sum", "seq_in_symbol")
+    return trades.select("line_id", batch_id("received_at").alias("batch_id"), "symbol", mean.alias("avg_price"))
 
 
 HISTORY_COLUMNS = ["line_id", "symbol", "direction", "quantity", "price", "exchange", "timestamp", "seq_in_symbol"]
@@ -209,8 +232,8 @@ HISTORY_COLUMNS = ["line_id", "symbol", "direction", "quantity", "price", "excha
 def trade_history(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
                   max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
     """Append accepted trades to a history table, numbered per symbol in arrival order."""
-    trades = _arrived_trades(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
-    return history_numbers(trades).select(*HISTORY_COLUMNS)
+    trades = _numbered_trades(spark, feed_path, out, checkpoint, interval, run_seconds, max_files_per_trigger, parallelism)
+    return trades.select(*HISTORY_COLUMNS)
 
 
 GROUP_MEANS = T.StructType(
