@@ -88,6 +88,15 @@ def stream_trade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_streams.trade_history(spark, path, out, chk, parallelism=spread)
 
 
+def stream_trade_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute price bars per symbol by the trades' own time, from the stream."""
+    out, chk = _folders(spark, "stream_trade_bars")
+    path, spread = _feed(spark, tables_dir, "trade_lines")
+    return trade_streams.trade_bars(spark, path, out, chk, parallelism=spread).select(
+        "symbol", "minute", "open", "high", "low", "close", "volume", "n_trades"
+    )
+
+
 def stream_avg_by_symbol_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running means per symbol and direction, from the stream."""
     out, chk = _folders(spark, "stream_avg_by_symbol_direction")

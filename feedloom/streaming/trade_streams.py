@@ -17,9 +17,11 @@ from feedloom import schemas
 from feedloom.functions.text import batch_id, batch_start
 from feedloom.functions.trade_json import PRICE_DOUBLE, accepted_trades, decode_trades, keep_where, rejected_lines
 from feedloom.operators.feed_trades import avg_by_symbol_direction, avg_price_by_symbol, mean_of_parts
+from feedloom.operators.trade_bars import last_versions, minute_bars, with_trade_time
 from feedloom.operators.trade_store import assign_missing_ids, upsert
 from feedloom.sources.feeds import line_stream, text_feeds
-from feedloom.streaming.running import RunningTable, hour_of
+from feedloom.streaming.blocks import BLOCK, BlockTable, hour_of
+from feedloom.streaming.running import RunningTable
 from feedloom.streaming.sinks import EpochSink, run_stream, run_streams
 
 
@@ -236,6 +238,67 @@ def trade_history(spark: SparkSession, feed_path: str, out: str, checkpoint: str
     return trades.select(*HISTORY_COLUMNS)
 
 
+TIMED_TRADE = T.StructType(
+    [
+        *[f for f in ARRIVED_TRADE.fields if f.name not in ("feed", "price")],
+        T.StructField(PRICE_DOUBLE, T.DoubleType()),
+        T.StructField("trade_time", T.TimestampType()),
+    ]
+)
+
+BAR = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("minute", T.TimestampType()),
+        *[T.StructField(name, T.DoubleType()) for name in ("open", "high", "low", "close")],
+        T.StructField("volume", T.LongType()),
+        T.StructField("n_trades", T.LongType()),
+    ]
+)
+
+
+class _AddToBars:
+    """Puts the trades of a micro-batch into the hours they happened in and makes the bars of those hours anew.
+
+    All versions of a trade carry its id and so its time: they meet in one hour.
+    """
+
+    def __init__(self, table: BlockTable, rejected: EpochSink):
+        self.table = table
+        self.rejected = rejected
+
+    def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        spark = lines.sparkSession
+        decoded = decode_trades(lines).persist()
+        try:
+            self.rejected.write(keep_where(decoded, ~F.col("accepted"), [*schemas.FEED_LINE.fieldNames(), "reason"]), epoch_id)
+            columns = [name for name in TIMED_TRADE.fieldNames() if name != "trade_time"]
+            new = with_trade_time(keep_where(decoded, F.col("accepted"), columns)).withColumn(BLOCK, hour_of("trade_time"))
+            hours = {r[0] for r in new.select(BLOCK).distinct().collect()}
+            if not hours:
+                return
+            stored = {hour: epoch for hour, epoch in self.table.versions(spark, "bars", before=epoch_id).items() if hour in hours}
+            trades = last_versions(new.unionByName(self.table.read(spark, "trades", TIMED_TRADE, stored)))
+            self.table.write(trades, "trades", epoch_id)
+            written = self.table.read(spark, "trades", TIMED_TRADE, dict.fromkeys(hours, epoch_id))
+            self.table.write(minute_bars(written).withColumn(BLOCK, hour_of("minute")), "bars", epoch_id)
+        finally:
+            decoded.unpersist()
+
+
+def trade_bars(spark: SparkSession, feed_path: str, out: str, checkpoint: str, interval=None, run_seconds=None,
+               max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
+    """One-minute price bars per symbol by the trades' own time.
+
+    Late trades and trades sent again with other values correct bars already written, however
+    late they come; only the hours they belong to are rewritten.
+    """
+    table = BlockTable(f"{out}/bars")
+    lines = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger, parallelism=parallelism)
+    run_stream(lines.writeStream.foreachBatch(_AddToBars(table, EpochSink(f"{out}/rejected"))), f"{checkpoint}/bars", interval, run_seconds)
+    return table.read(spark, "bars", BAR, table.versions(spark, "bars")).drop(BLOCK)
+
+
 GROUP_MEANS = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
