@@ -171,7 +171,10 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
     The empty phrase, of size 0, stands for all words of a language.
     """
-    dictionary = staged(chunk_dictionary(docs), "chunks", compression="zstd")
+    # Tasks that read one language each find fewer different phrases.
+    dictionary = staged(chunk_dictionary(docs), "chunks", folders_by=("lang",), compression="zstd")
+    # A folder cannot name an empty language, which comes back as null.
+    dictionary = dictionary.select(F.coalesce("lang", F.lit("")).alias("lang"), "chunk", "n")
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for sizes in ((1, 2), tuple(range(3, MOST_WORDS + 1))):
         bits = bits | _frequent_bits(dictionary, sizes, least, bits)

@@ -28,14 +28,16 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
-def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
+def staged(df: DataFrame, name: str, folders_by: tuple[str, ...] = (), **options: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
+    ``folders_by`` names columns of few values, each of which gets a folder of its own.
+
     Later uses read the stored rows instead of computing them again, also after
     an executor is lost.
     """
     path = work_path(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
+    df.write.options(**options).partitionBy(*folders_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

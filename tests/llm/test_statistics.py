@@ -45,7 +45,7 @@ def plain_collocations(rows, least, most, covered=80):
         for piece in re.split(r"[.,;:!?\x0a-\x0d]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
             words = re.findall(r"[^\x20\x09]+", piece)
             for size in range(1, 5):
-                found[lang or "und"].update(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
+                found["und" if lang is None else lang].update(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
     for lang, f in found.items():
         n = sum(count for phrase, count in f.items() if len(phrase) == 1)
         kept = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
@@ -62,6 +62,7 @@ def test_collocations_equal_a_plain_count(corpus, odd, prose):
     lines = [prose(i, 9) for i in range(12)]
     texts = [" ".join(lines[j % 12].replace(" ", "\t " if j % 5 else " ") + ("", ". ", "\n", " ")[(i + j) % 4] for j in range(i, 3 * i)) for i in range(60)]
     docs = corpus([*texts, "a a a a a a. A, a;a", *(r["text"] for r in odd.collect())])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 3 == 0, "").otherwise(F.col("lang")))
     for least, most in ((2, 50), (30, 7)):
         got = collocations.collocations(docs, least, most).collect()
         assert len(got) > 5 and sorted(map(tuple, got)) == sorted(plain_collocations([(r["text"], r["lang"]) for r in docs.collect()], least, most))
