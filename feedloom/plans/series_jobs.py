@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom import schemas
 from feedloom.operators import series as ser
+from feedloom.operators import series_slots
 from feedloom.operators import tables as tbl
 from feedloom.session import work_path
 from feedloom.sources import tables
@@ -179,3 +180,11 @@ def key_shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slot_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names and rows per shard slot."""
     return ser.slot_skew(tables.series_items(spark, tables_dir))
+
+
+def series_slot_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all series by shard slot, apply the command log to the slots it changes, and report each slot."""
+    store = series_slots.series_slots(spark, work_path(spark, "series_slot_store"))
+    series_slots.fill(store, tables.series_items(spark, tables_dir))
+    series_slots.apply_commands(store, tables.series_commands(spark, tables_dir), 1)
+    return series_slots.slot_report(store, 1)

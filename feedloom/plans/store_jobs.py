@@ -17,6 +17,7 @@ from feedloom import schemas
 from feedloom.functions import trade_fields as tf
 from feedloom.operators import feed_trades as ft
 from feedloom.operators import tables as tbl
+from feedloom.operators import trade_blocks
 from feedloom.operators.trade_store import upsert
 from feedloom.session import work_path
 from feedloom.sources import tables
@@ -70,6 +71,20 @@ def trade_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tbl.read_trade_store(spark, path)
 
 
+def trade_store_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the trade table up to date with the write log and the feed; return mean quantities per group.
+
+    The table is kept in blocks of one exchange and day.  Rejected lines lie beside it in
+    ``rejected``, invalid rows in ``invalid``, each with the reason.
+    """
+    path = work_path(spark, "trade_store_refresh")
+    store = trade_blocks.trade_blocks(spark, path)
+    trade_blocks.fill(store, tables.trade_table(spark, tables_dir))
+    lines, writes = tables.trade_lines(spark, tables_dir), tables.trade_writes(spark, tables_dir)
+    trade_blocks.refresh(store, writes, lines, 1, f"{path}/rejected")
+    return trade_blocks.mean_quantities(store)
+
+
 def trade_json_ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines the ingestion quarantines, with the reason."""
     from feedloom.functions.trade_json import rejected_lines
