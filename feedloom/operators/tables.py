@@ -63,10 +63,10 @@ def write_trade_store(df: DataFrame, path: str) -> None:
 
 def read_trade_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a trade table written by ``write_trade_store`` with its declared schema."""
-    return _trade_rows(read(spark, path, schemas.TRADE))
+    return trade_rows(read(spark, path, schemas.TRADE))
 
 
-def _trade_rows(stored: DataFrame) -> DataFrame:
+def trade_rows(stored: DataFrame) -> DataFrame:
     """The trade columns; a partition folder cannot name the exchange '', which comes back as null."""
     exchange = F.coalesce("exchange", F.lit("")).alias("exchange")
     return stored.select(*[exchange if c == "exchange" else c for c in schemas.TRADE_COLUMNS])
@@ -93,4 +93,4 @@ def create_trade_table(
     if path_exists(spark, location):
         # Registers partition folders already present at the location; rows are untouched.
         spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
-    return _trade_rows(spark.table(f"`{namespace}`.`{name}`"))
+    return trade_rows(spark.table(f"`{namespace}`.`{name}`"))

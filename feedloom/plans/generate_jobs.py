@@ -12,9 +12,10 @@ from feedloom.functions import trade_fields as tf
 from feedloom.functions.trade_json import accepted_trades, rejected_lines, trade_json
 from feedloom.operators import tables as tbl
 from feedloom.operators import trades as trade_ops
-from feedloom.operators.trade_store import upsert
+from feedloom.operators.trade_loads import TradeLoads
 from feedloom.session import work_path
 from feedloom.sources import generate, tables
+from feedloom.streaming.producer import produce_trades
 
 DEFAULT_SEED = 20240601
 SERIES_START = dt.date(2015, 1, 1)
@@ -53,8 +54,9 @@ def generate_time_series(
     end: dt.date | None = None,
     seed: int = DEFAULT_SEED,
     names: tuple[str, ...] = generate.DEFAULT_PARAM_NAMES,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """A random daily series for every stored (collection, key).
+    """A random daily series for each (collection, key) of ``keys``, by default for every stored one.
 
     ``end`` (exclusive) defaults to the day after the store's latest date.
     """
@@ -62,8 +64,8 @@ def generate_time_series(
     if end is None:
         last = items.agg(F.max("date")).first()[0]
         end = (last + dt.timedelta(days=1)) if last is not None else start
-    keys = items.select("collection", "key").distinct()
-    return generate.daily_series(keys, start, end, seed, names)
+    wanted = (items if keys is None else keys).select("collection", "key").distinct()
+    return generate.daily_series(wanted, start, end, seed, names)
 
 
 def _after_stored_ids(trades: DataFrame) -> int:
@@ -72,26 +74,54 @@ def _after_stored_ids(trades: DataFrame) -> int:
     return last + 1 if last is not None else 0
 
 
+def _new_table(spark: SparkSession, stored: DataFrame, name: str) -> tuple[str, TradeLoads]:
+    """A fresh work folder, and a trade table in it that holds the stored trades as its first load."""
+    root = work_path(spark, name)
+    table = TradeLoads("trading_" + root.rsplit("-", 1)[-1], "trade", f"{root}/trade")
+    table.create(spark)
+    table.store(stored, "stored")
+    return root, table
+
+
 def trade_store_and_publish(
-    spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = DEFAULT_SEED, table: TradeLoads | None = None
 ) -> DataFrame:
     """Generate trades, store them in the trade table and publish each as a JSON line.
 
-    The store is written as a new version: the stored rows with the generated
-    trades upserted by key, so a retried run stores nothing twice.  Returns the
-    published lines (``seq``, ``value``).
+    ``table`` is created if missing and keeps its rows; by default it is a new one that
+    begins with the stored trades.  The generated trades are one load of it, so a
+    retried run stores nothing twice.  Returns the published lines (``seq``, ``value``).
     """
     stored = tables.trade_table(spark, tables_dir)
     if n is None:
         n = stored.count()
+    if table is None:
+        _root, table = _new_table(spark, stored, "trade_store_and_publish")
+    else:
+        table.create(spark)
     generated = generate.trades(spark, n, seed, _after_stored_ids(stored)).withColumn(
         "price", tf.decimal_to_double("price")
     )
-    path = work_path(spark, "trade_store")
-    tbl.write_trade_store(upsert(stored, generated, ["seq"]), path)
+    table.store(generated, f"generated-{seed}")
     return generated.select("seq", trade_json().alias("value"))
 
 
+def stream_store_and_publish(
+    spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = DEFAULT_SEED, batches: int = 4
+) -> DataFrame:
+    """The feed producer as a stream: each trade as stored, with its published JSON line.
+
+    ``n`` trades, by default as many as are stored, come in so many ``batches``, one a second.
+    """
+    stored = tables.trade_table(spark, tables_dir)
+    if n is None:
+        n = stored.count()
+    root, table = _new_table(spark, stored, "stream_store_and_publish")
+    return produce_trades(
+        spark, table, root, f"{root}/checkpoint", n, max(1, -(-n // batches)), seed, _after_stored_ids(stored), "1 second"
+    )
+
+
 def trade_generate_store_aggregate(
     spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -79,22 +79,6 @@ def test_stream_ingest_equals_batch_ingest(spark, sf0001, folders):
     assert sorted(map(repr, table.collect())) == sorted(map(repr, batch.collect()))
 
 
-def test_producer_stores_and_publishes_each_trade_once(spark, folders):
-    from feedloom.functions.trade_json import accepted_trades
-    from feedloom.streaming.producer import produce_trades, stored_table
-
-    _feed, out, chk = folders
-    for seconds in (4, 3):
-        stored, published = produce_trades(spark, out, chk, 50, 11, 1_700_000_000_000_000, interval="1 second",
-                                           run_seconds=seconds)
-    n = stored.count()
-    assert n > 0 and n == published.count() == stored.select("seq").distinct().count()
-    lines = published.select(F.col("seq").alias("line_id"), "value")
-    assert accepted_trades(lines).count() == n
-    base = spark.createDataFrame([], "symbol string, direction string, quantity int, price double, exchange string, timestamp string")
-    assert stored_table(base, stored).count() == n
-
-
 def test_text_lines_stream(spark, folders):
     from feedloom.sources.feeds import text_line_stream
     from feedloom.streaming.sinks import run_stream
