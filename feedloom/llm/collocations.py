@@ -34,6 +34,8 @@ OVERLAP = MOST_WORDS - 1
 CHUNK_TOKENS = 32
 #: Bits of the filter of frequent n-grams: 8 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 26
+#: Bits of a hash by which n-grams are counted before they are known to be frequent; short ones take less room in a shuffle.
+_COUNTED_BITS = 40
 #: Bits that Spark puts into one bitmap.
 _BUCKET_BITS = 1 << 15
 #: Tasks that share the ranking of a language.
@@ -150,6 +152,7 @@ def _frequent_bits(dictionary: DataFrame, sizes: tuple[int, ...], least: int, bi
                     for i in range(size - 1):
                         found[: len(found) - i] &= pairs[i:]
             hashes = np.concatenate([tokens.hashes[size - 1][found] for size, found in zip(sizes, begins, strict=True)])
+            hashes &= np.uint64((1 << _COUNTED_BITS) - 1)
             counts = np.concatenate([tokens.n[found] for found in begins])
             order = np.argsort(hashes)
             hashes, counts = hashes[order], counts[order]
