@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom import schemas
 from feedloom.functions import trade_fields as tf
@@ -23,6 +24,8 @@ MOST_DAYS = 4096
 GROUP = ["symbol", "direction", "exchange"]
 #: Columns that order the writes: time, then the write log before the feed, then the number in either.
 WRITE_ORDER = ["written_at", "from_feed", "number"]
+#: Columns that order the lines of the feeds.
+ARRIVAL = ["received_at", "line_id"]
 
 
 def day_number(time: Column) -> Column:
@@ -54,29 +57,49 @@ def trade_blocks(spark: SparkSession, path: str) -> BlockStore:
     return BlockStore(spark, path, schemas.TRADE, ("direction", "symbol", "timestamp"), derived)
 
 
+def fed_trade_blocks(spark: SparkSession, path: str) -> BlockStore:
+    """The block store of a trade table that keeps the arrival of each row, so that late trades replace no later ones."""
+    row = T.StructType([*schemas.TRADE.fields, *[schemas.FEED_LINE[c] for c in ARRIVAL]])
+    return BlockStore(spark, path, row, ("direction", "symbol", "timestamp"))
+
+
 def fill(store: BlockStore, trades: DataFrame) -> None:
-    """Store a whole trade table as the first load."""
-    store.replace(trades.withColumn(BLOCK, trade_block()), 0)
+    """Store a whole trade table as the first load; columns that it lacks are null."""
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in store.row.fields if f.name not in trades.columns}
+    store.replace(trades.withColumns({**missing, BLOCK: trade_block()}), 0)
 
 
 def apply_writes(store: BlockStore, writes: DataFrame, order: list[str], load: int) -> None:
-    """Upsert ``writes`` in the order of the columns ``order``; only blocks that hold their keys are read and rewritten."""
+    """Upsert ``writes`` in the order of the columns ``order``; only blocks that hold their keys are read and rewritten.
+
+    If the store keeps the columns of ``order``, its rows take part in the order, nulls first.
+    """
+    columns = store.row.fieldNames()
     touched = [r[0] for r in writes.select(trade_block()).distinct().collect()]
-    merged = upsert(store.read(touched, before=load), writes, order)
+    stored = store.read(touched, before=load)
+    if set(order) <= set(columns):
+        rivals = stored.join(writes.select(*schemas.TRADE_KEY), schemas.TRADE_KEY, "left_semi")
+        writes = writes.select(*columns).unionByName(rivals.select(*columns))
+    merged = upsert(stored, writes, order, columns)
     store.replace(merged.withColumn(BLOCK, trade_block()), load, touched)
 
 
+def ids_near(store: BlockStore, times: DataFrame, before: int) -> DataFrame:
+    """The stored rows whose ids could equal new ones made from the instants in the only column of ``times``."""
+    # A new id has its instant as time, or moves on by some ticks: it stays within the day, or just after midnight.
+    days = [r[0] for r in times.select(day_number(F.col(times.columns[0]))).distinct().collect()]
+    width = len(tf.EXCHANGES) + 1
+    near = {(day + later) % MOST_DAYS * width + e for day in days for later in (0, 1) for e in range(width)}
+    return store.read(near, before=before)
+
+
 def refresh(store: BlockStore, writes: DataFrame, lines: DataFrame, load: int, rejects_path: str) -> None:
     """Apply a write log and the accepted trades of feed lines, in the order of their times.
 
     On equal times the write log goes first.  Trades without an id get new ones that no
     stored trade, write or line has.  Rejected lines go to ``rejects_path`` with the reason.
     """
-    # A new id has its arrival as time, so only ids of the same days, or just after midnight, can be equal.
-    days = [r[0] for r in lines.select(day_number(F.col("received_at"))).distinct().collect()]
-    width = len(tf.EXCHANGES) + 1
-    near = {(day + later) % MOST_DAYS * width + e for day in days for later in (0, 1) for e in range(width)}
-    known = store.read(near, before=load).select("timestamp").unionByName(writes.select("timestamp"))
+    known = ids_near(store, lines.select("received_at"), load).select("timestamp").unionByName(writes.select("timestamp"))
     trades = accepted_with_ids(lines, known, rejects_path)
     prices = [F.col(PRICE_DOUBLE if c == "price" else c).alias(c) for c in schemas.TRADE_COLUMNS]
     logged = writes.select(*schemas.TRADE_COLUMNS, "written_at", F.lit(False).alias("from_feed"), F.col("write_id").alias("number"))

@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 from feedloom import schemas
 from feedloom.functions.text import batch_id, batch_start
 from feedloom.functions.trade_json import PRICE_DOUBLE, accepted_trades, decode_trades, keep_where, rejected_lines
+from feedloom.operators.block_store import BlockStore
 from feedloom.operators.feed_trades import avg_by_symbol_direction, avg_price_by_symbol, mean_of_parts
 from feedloom.operators.trade_bars import last_versions, minute_bars, with_trade_time
-from feedloom.operators.trade_store import assign_missing_ids, upsert
+from feedloom.operators.trade_blocks import ARRIVAL, apply_writes, fed_trade_blocks, fill, ids_near
+from feedloom.operators.trade_store import assign_missing_ids
 from feedloom.sources.feeds import line_stream, text_feeds
 from feedloom.streaming.blocks import BLOCK, BlockTable, hour_of
 from feedloom.streaming.running import RunningTable
@@ -343,24 +345,16 @@ def text_mean_prices(
     return _run_means(means, lines, ["symbol"], SYMBOL_MEANS, out, checkpoint, interval, run_seconds)
 
 
-TRADE_LOG = T.StructType(
-    list(schemas.TRADE.fields)
-    + [T.StructField("received_at", T.TimestampType()), T.StructField("line_id", T.LongType())]
-)
-
-
 class _IngestBatch:
-    """Writes one micro-batch of accepted trades to the store's write log.
+    """Upserts the accepted trades of a micro-batch into the stored table, as load ``epoch_id + 1``.
 
-    Missing ids are assigned against the ids of the batch's lines, the base
-    table and the log of earlier micro-batches only, so a replayed micro-batch
-    gets the same ids and rewrites the same log folder.
+    Missing ids differ from those that the batch's lines name and from all ids stored by
+    earlier loads.  A replayed micro-batch reads the table as it was before, so it gives the
+    same ids and replaces its own load.
     """
 
-    def __init__(self, spark: SparkSession, base: DataFrame, log: EpochSink, rejected: EpochSink):
-        self.spark = spark
-        self.base = base
-        self.log = log
+    def __init__(self, store: BlockStore, rejected: EpochSink):
+        self.store = store
         self.rejected = rejected
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
@@ -374,33 +368,33 @@ class _IngestBatch:
         line_cols = ["line_id", "feed", "received_at"]
         trades = keep_where(decoded, F.col("accepted"), [*line_cols, *schemas.TRADE_COLUMNS, PRICE_DOUBLE])
         self.rejected.write(keep_where(decoded, ~F.col("accepted"), [*line_cols, "reason"]), epoch_id)
-        earlier = self.log.read_all(self.spark, TRADE_LOG).where(F.col("epoch") < epoch_id)
+        load = epoch_id + 1
         owner = [c for c in schemas.TRADE_KEY if c != "timestamp"]
+        stored = ids_near(self.store, trades.where(F.col("timestamp").isNull()).select("received_at"), load)
         existing = (
             decoded.select(F.lower("named_id").alias("timestamp")).where(F.col("timestamp").isNotNull())
-            .unionByName(self.base.select(F.lower("timestamp").alias("timestamp"), *owner), allowMissingColumns=True)
-            .unionByName(earlier.select(F.lower("timestamp").alias("timestamp"), *owner))
+            .unionByName(stored.select(F.lower("timestamp").alias("timestamp"), *owner), allowMissingColumns=True)
         )
-        trades = assign_missing_ids(trades, existing)
-        rows = trades.select(
-            *[F.col(PRICE_DOUBLE if c == "price" else c).alias(c) for c in schemas.TRADE_COLUMNS],
-            "received_at",
-            "line_id",
-        )
-        self.log.write(rows, epoch_id)
+        prices = [F.col(PRICE_DOUBLE if c == "price" else c).alias(c) for c in schemas.TRADE_COLUMNS]
+        writes = assign_missing_ids(trades, existing).select(*prices, *ARRIVAL).persist()
+        try:
+            apply_writes(self.store, writes, ARRIVAL, load)
+        finally:
+            writes.unpersist()
 
 
 def ingest(spark: SparkSession, feed_path: str, base: DataFrame, out: str, checkpoint: str, interval=None,
            run_seconds=None, max_files_per_trigger: int | None = None, parallelism: int | None = None) -> DataFrame:
-    """Continuously upsert accepted feed trades into the trade table.
+    """Continuously upsert accepted feed trades into the trade table at ``out``, which begins as ``base``.
 
-    Each micro-batch appends its trades to a write log (one folder per batch,
-    rewritten on replay); the table is the base table with the log applied in
-    arrival order, the last write to a key replacing the row.
+    Trades count in arrival order, however late their files come: the last one with a key
+    replaces the row.  Each micro-batch reads and rewrites only the days and exchanges of its
+    trades.
     """
-    log, rejected = EpochSink(f"{out}/log"), EpochSink(f"{out}/rejected")
+    store = fed_trade_blocks(spark, f"{out}/table")
+    if store.current().isEmpty():
+        fill(store, base)
     raw = line_stream(spark, feed_path, max_files_per_trigger=max_files_per_trigger, parallelism=parallelism)
-    run_stream(raw.writeStream.foreachBatch(_IngestBatch(spark, base, log, rejected)), f"{checkpoint}/log", interval,
-               run_seconds)
-    writes = log.read_all(spark, TRADE_LOG)
-    return upsert(base, writes, ["received_at", "line_id"])
+    handler = _IngestBatch(store, EpochSink(f"{out}/rejected"))
+    run_stream(raw.writeStream.foreachBatch(handler), f"{checkpoint}/table", interval, run_seconds)
+    return store.read().select(*schemas.TRADE_COLUMNS)

@@ -1,8 +1,11 @@
 """Each stream job equals its table form over several micro-batches and a restart."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom import schemas
 from feedloom.operators import feed_trades as ft
 from feedloom.operators import words as w
 from feedloom.operators.ordered import positions
@@ -69,16 +72,33 @@ def test_trade_streams_equal_table_forms(spark, sf0001, folders, order):
     assert rejected.count() + accepted.count() == lines.count()
 
 
-def test_stream_ingest_equals_batch_ingest(spark, sf0001, folders):
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_stream_ingest_equals_batch_ingest(spark, sf0001, folders, order):
     feed, out, chk = folders
     lines = tables.trade_lines(spark, sf0001)
     base = tables.trade_table(spark, sf0001)
-    for _ in deliver(lines, feed, 2):
+    for _ in deliver(lines, feed, 2, order):
         table = trade_streams.ingest(spark, feed, base, out, chk, max_files_per_trigger=1)
     batch = ft.ingest(base, ft.accepted_with_ids(lines, base))
     assert sorted(map(repr, table.collect())) == sorted(map(repr, batch.collect()))
 
 
+def test_stream_ingest_rewrites_only_days_and_exchanges_of_its_trades(spark, folders):
+    feed, out, chk = folders
+    old, new = "c232ab00-9414-11ec-b3c8-9f6bdeced846", "c232ab00-9614-11ec-b3c8-9f6bdeced846"
+    base = spark.createDataFrame([("A", "Buy", 1, 1.0, e, i) for e in ("FTSE", "EUREX") for i in (old, new)], schemas.TRADE)
+    line = '{"symbol":"A","quantity":%d,"price":2,"exchange":"FTSE","timestamp":"%s"}'
+    seen = []
+    # The second file arrives last, but its line is the older one.
+    for line_id, quantity in ((2, 20), (1, 10)):
+        spark.createDataFrame([(line_id, 1, dt.datetime(2026, 5, 4, 0, line_id), line % (quantity, old))], schemas.FEED_LINE).write.mode("append").parquet(feed)
+        table = trade_streams.ingest(spark, feed, base, out, chk)
+        seen.append({r[0] for r in table.select(F.input_file_name()).distinct().collect()})
+        want = {("A", "Buy", 20, 2.0, "FTSE", old)} | {tuple(r) for r in base.collect() if r[4:] != ("FTSE", old)}
+        assert {tuple(r) for r in table.collect()} == want and table.count() == 4
+    assert len(seen[0]) == len(seen[1]) == 4 and len(seen[1] - seen[0]) == 1
+
+
 def test_text_lines_stream(spark, folders):
     from feedloom.sources.feeds import text_line_stream
     from feedloom.streaming.sinks import run_stream
