@@ -8,11 +8,13 @@ exact tables.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 from feedloom.llm.common import BLANKS, staged, text_column
 from feedloom.llm.cuckoo import CuckooFilter
 
-#: Bytes of filters that every task can hold; with more, all lines are looked up exactly.
-MOST_FILTER_BYTES = 64 << 20
 #: Repeated lines for each shard when an index is made.
 SHARD_LINES = 500_000
+#: A shard's references are read in parts of about so many lines, and in 16 parts at least, so that a line of very many
+#: documents is not one task's work.
+PART_LINES = 4_000_000
 
 
 def line_key(line: bytes, least_chars: int) -> bytes:
@@ -105,26 +108,35 @@ class LineIndex:
 
     def repeated(self) -> DataFrame:
         """(doc_id, key): the lines to drop from each document, in all but the largest doc_id."""
-        likely = self.references
-        if (self.filters.agg(F.sum(F.octet_length("marks"))).first()[0] or 0) <= MOST_FILTER_BYTES:
-            marks = {r["shard"]: bytes(r["marks"]) for r in self.filters.collect()}
-            shards = self.shards
-
-            @F.pandas_udf("boolean")
-            def listed(hashes: Iterator[pd.Series]) -> Iterator[pd.Series]:
-                filters = {shard: CuckooFilter.load(data) for shard, data in marks.items()}
-                for batch in hashes:
-                    values, found = batch.to_numpy(np.int64), np.zeros(len(batch), bool)
-                    for shard, held in filters.items():
-                        own = values % shards == shard
-                        found[own] = held.contains(values[own])
-                    yield pd.Series(found)
-
-            likely = likely.where(listed(_hash()))
+        shard = F.pmod(_hash(), F.lit(self.shards)).cast("int")
+        parts = 16 + self.references.count() // (self.shards * PART_LINES)
+        lines = self.references.select(shard.alias("shard"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"), "doc_id", "key", _hash().alias("hash"))
+        each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint")))
+        marks = self.filters.select("shard", each.alias("part"), F.lit(0).cast("bigint").alias("hash"), "marks")
+        # Each part of a shard begins with the shard's filter, and is then read in batches.
+        dealt = lines.unionByName(marks, allowMissingColumns=True).repartition("shard", "part").sortWithinPartitions("shard", F.col("marks").isNull())
+        likely = dealt.mapInArrow(_listed, self.references.select("doc_id", "key").schema)
         often = self.counts.where(F.col("n_docs") >= self.least_docs).select("key", "keeper")
         return likely.join(often, "key").where("doc_id <> keeper").select("doc_id", "key")
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that their shard's filter contains; a shard without a filter has no repeated lines."""
+    shard, held = None, None
+    for batch in batches:
+        shards, hashes = batch.column("shard").to_numpy(), batch.column("hash").to_numpy()
+        starts = [0, *(np.flatnonzero(np.diff(shards)) + 1), len(shards)]
+        found = np.zeros(len(shards), bool)
+        for start, end in itertools.pairwise(starts):
+            if start < end and shards[start] != shard:
+                marks = batch.column("marks")[start].as_py()
+                shard, held = shards[start], None if marks is None else CuckooFilter.load(marks)
+            if held is not None:
+                found[start:end] = held.contains(hashes[start:end])
+        found &= batch.column("marks").is_null().to_numpy(zero_copy_only=False)
+        yield batch.select(["doc_id", "key"]).filter(pa.array(found))
+
+
 def _references(docs: DataFrame, least_chars: int) -> DataFrame:
     def start() -> Callable[[bytes], tuple]:
         return lambda text: (list({line_key(line, least_chars) for line in text.split(b"\n")} - {b""}),)

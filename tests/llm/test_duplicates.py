@@ -3,7 +3,9 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from feedloom.llm import line_dedup
 from feedloom.llm.components import connected_components
 from feedloom.llm.cuckoo import CuckooFilter
 from feedloom.llm.line_dedup import LineIndex, drop_lines
@@ -97,3 +99,15 @@ def test_lines_come_back_when_documents_go(spark, corpus, odd, prose):
     assert digest(again) == digest(index)
     assert drop_lines(odd, LineIndex.of(odd)).count() == odd.count()
     assert drop_lines(odd.limit(0), LineIndex.of(odd.limit(0))).count() == 0
+
+
+def test_each_line_meets_the_filter_of_its_shard(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 3)
+    # Ids beyond 2^53, and more lines than a batch holds; every tenth line is repeated.
+    big = 1 << 60
+    lines = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.format_string("line %060d", F.when(i % 10 == 0, i).otherwise(F.col("id") * 100 + i)))
+    docs = spark.range(200).select((F.col("id") + big).alias("doc_id"), F.array_join(lines, "\n").alias("text"))
+    index = LineIndex.of(docs)
+    assert index.shards == 4 and index.repeated().count() == 199 * 10
+    left = {r["doc_id"] - big: (r["n_lines"], r["n_dropped"]) for r in drop_lines(docs, index).collect()}
+    assert left == {i: (100, 0 if i == 199 else 10) for i in range(200)}
