@@ -17,6 +17,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +42,18 @@ BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first
 _SPLIT_LETTERS = "".join(c for c in map(chr, range(0x10000)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c.lower())[-1])[0] == "M")
 #: Characters that the tokenizer joins with a stop or comma after them: punctuation, separators, marks and letters that end in one.
 _JOINING = re.compile(rf"[^\w\s]|[_\x1c-\x1f{_SPLIT_LETTERS}]")
-#: Stops and commas that end a word, but not after a plain letter or digit.
-_STOPS = re.compile(rb"(?<![0-9A-Za-z])[.,](?=[ \n])")
+#: Whether a byte is a plain letter or digit.
+_PLAIN = np.array([chr(byte).isascii() and chr(byte).isalnum() for byte in range(256)])
 
 
 def _joins_stops(text: bytes) -> bool:
     """Whether a stop or comma at the end of a word belongs together with the character before it."""
-    before = {text[max(0, stop.start() - 4) : stop.start()] for stop in _STOPS.finditer(text)}
+    data = np.frombuffer(text, np.uint8)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(stops > 0) & (stops < len(data) - 1)]
+    after = data[stops + 1]
+    stops = stops[~_PLAIN[data[stops - 1]] & ((after == ord(" ")) | (after == ord("\n")))]
+    before = {text[max(0, stop - 4) : stop] for stop in stops.tolist()}
     return any(_JOINING.match(part.decode("utf-8", "replace")[-1:]) for part in before)
 
 
@@ -73,26 +79,30 @@ class WordEncoder:
             # Every stop follows a letter or digit, so it can be a word of its own.
             lowered = lowered.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
         words = lowered.split()
-        new = set(words).difference(self.known)
-        if new:
-            self._learn(list(new))
-        ids = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > CACHED_WORDS:
-            # The first words seen are the frequent ones; they stay.
-            for word in new:
-                del self.known[word]
-        return ids
-
-    def _learn(self, new: list[bytes]) -> None:
+        ids = list(map(self.known.get, words))
+        places, place = [], -1
+        with suppress(ValueError):  # until no word without ids is left
+            while True:
+                place = ids.index(None, place + 1)
+                places.append(place)
+        if places:
+            new = self._learn(list({words[place] for place in places}))
+            for place in places:
+                ids[place] = new[words[place]]
+            if len(self.known) < CACHED_WORDS:
+                # The first words seen are the frequent ones.
+                self.known.update(new)
+        return b"".join(ids)
+
+    def _learn(self, new: list[bytes]) -> dict[bytes, bytes]:
         """Encode new words in one call, with a mark of one id after each."""
         joined = b" | ".join([*new, b""])
         ids = _ids(self.tokenizer, joined)
         ends = 4 * np.flatnonzero(ids == self.mark[0])
         if len(self.mark) == 1 and len(ends) == len(new) == joined.count(b"|"):
             data, ends = ids.tobytes(), ends.tolist()
-            self.known.update(zip(new, [data[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends, strict=False)], strict=True))
-        else:
-            self.known.update((word, _ids(self.tokenizer, word).tobytes()) for word in new)
+            return dict(zip(new, [data[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends, strict=False)], strict=True))
+        return {word: _ids(self.tokenizer, word).tobytes() for word in new}
 
 
 def _ids(tokenizer, text: bytes) -> np.ndarray:
