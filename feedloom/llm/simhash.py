@@ -68,7 +68,8 @@ def near_pairs(prints: DataFrame, max_bits: int = 2, segments: int = 8) -> DataF
     probes = prints.select(cell.alias("from"), F.col("fingerprint").alias("b")).select("from", "b", F.explode(steps).alias("step"))
     probes = probes.select((F.col("from") + F.col("step")).alias("cell"), "b", (F.col("step") == 0).alias("same"))
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits) & (~F.col("same") | (F.col("a") < F.col("b")))
-    return home.join(probes, (home["cell"] == probes["cell"]) & near).select("a", "b")
+    # Spark takes the probes for as few as the fingerprints and would broadcast them through the driver.
+    return home.join(probes.hint("merge"), (home["cell"] == probes["cell"]) & near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, segments: int = 8) -> DataFrame:

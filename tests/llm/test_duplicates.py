@@ -34,6 +34,12 @@ def test_pairs_equal_all_comparisons(spark):
         assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_pairs_are_not_broadcast(spark):
+    prints = spark.range(1000).withColumnRenamed("id", "fingerprint")
+    plan = near_pairs(prints)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(200, 200), (301, 300), (300, 301)]
     labels = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
