@@ -98,10 +98,11 @@ def daily_series(
         days = F.array().cast("array<date>")
     else:
         days = F.sequence(F.lit(start), F.lit(end - dt.timedelta(days=1)))
-    per_day = keys.select("collection", "key", F.explode(days).alias("date"))
+    # A few keys stand for very many rows, so they are dealt over all cores before they become days.
+    dealt = keys.repartition(4 * keys.sparkSession.sparkContext.defaultParallelism)
+    per_day = dealt.select("collection", "key", F.explode(days).alias("date"))
     ident = [F.col("collection"), F.col("key"), F.col("date").cast("string")]
-    name_arr = F.array(*[F.lit(nm) for nm in names])
-    params = F.map_from_arrays(name_arr, F.transform(name_arr, lambda nm: uniform_unit(draw(seed, *ident, nm))))
+    params = F.map_from_arrays(F.array(*[F.lit(nm) for nm in names]), F.array(*[uniform_unit(draw(seed, *ident, F.lit(nm))) for nm in names]))
     return per_day.select(
         "collection", "key", "date", uniform_unit(draw(seed, *ident, F.lit("value"))).alias("value"),
         params.alias("params"),

@@ -43,3 +43,10 @@ def test_daily_series_spans_and_errors(spark):
     assert generate.daily_series(keys, dt.date(2020, 1, 1), dt.date(2020, 1, 1), 1).count() == 0
     with pytest.raises(ValueError):
         generate.daily_series(keys, dt.date(2020, 1, 2), dt.date(2020, 1, 1), 1)
+
+
+def test_series_of_few_keys_are_made_on_all_cores(spark):
+    keys = spark.range(400).selectExpr("'c' AS collection", "string(id) AS key").distinct()
+    out = generate.daily_series(keys, dt.date(2020, 1, 1), dt.date(2020, 1, 3), 1)
+    tasks = out.select("key", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.select("task").distinct().count() >= spark.sparkContext.defaultParallelism
