@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from feedloom import schemas
 
+#: Stored bytes of a feed that one task decodes in a replay; decoded lines take about six times as much.
+TASK_BYTES = 8 << 20
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -55,10 +58,15 @@ def line_stream(
 
 
 def replay_parallelism(spark: SparkSession, path: str) -> int | None:
-    """Cores to spread a stored feed over when replaying it, or None if its files already suffice."""
-    cores = spark.sparkContext.defaultParallelism
+    """Tasks to spread a stored feed over when replaying it, or None if its files already suffice.
+
+    At least one for each core, and so many that a task's share does not grow with the feed.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stored = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+    tasks = max(spark.sparkContext.defaultParallelism, -(-stored // TASK_BYTES))
     scanned = spark.read.schema(schemas.FEED_LINE).parquet(path).rdd.getNumPartitions()
-    return cores if scanned < cores else None
+    return tasks if scanned < tasks else None
 
 
 def text_line_stream(

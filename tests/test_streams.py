@@ -10,7 +10,7 @@ from feedloom.operators import feed_trades as ft
 from feedloom.operators import words as w
 from feedloom.operators.ordered import positions
 from feedloom.session import work_path
-from feedloom.sources import tables
+from feedloom.sources import feeds, tables
 from feedloom.streaming import trade_streams, word_streams
 
 COLS = ["line_id", "feed", "received_at", "value"]
@@ -167,3 +167,12 @@ def test_a_late_file_rewrites_only_its_own_hour(spark, folders):
     assert sorted(r["total"] for r in totals.where("word = 'a'").collect()) == [2, 4, 6]
     written = spark.read.parquet(f"{out}/totals/rows").select("epoch", "block").distinct()
     assert written.count() == 3
+
+
+def test_replayed_feeds_get_more_tasks_as_they_grow(spark, folders, monkeypatch):
+    feed, _, _ = folders
+    spark.range(1000).selectExpr("id AS line_id", "1 AS feed", "now() AS received_at", "uuid() AS value").coalesce(1).write.parquet(feed)
+    cores = spark.sparkContext.defaultParallelism
+    assert feeds.replay_parallelism(spark, feed) == cores
+    monkeypatch.setattr(feeds, "TASK_BYTES", 1000)
+    assert feeds.replay_parallelism(spark, feed) > 5 * cores
