@@ -16,6 +16,8 @@ from feedloom import schemas
 
 #: Stored bytes of a feed that one task decodes in a replay; decoded lines take about six times as much.
 TASK_BYTES = 8 << 20
+#: Lines of a feed that one task decodes in a replay; repeated lines take little room when stored, but all of it when decoded.
+TASK_LINES = 150_000
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -64,8 +66,9 @@ def replay_parallelism(spark: SparkSession, path: str) -> int | None:
     """
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     stored = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
-    tasks = max(spark.sparkContext.defaultParallelism, -(-stored // TASK_BYTES))
-    scanned = spark.read.schema(schemas.FEED_LINE).parquet(path).rdd.getNumPartitions()
+    lines = spark.read.schema(schemas.FEED_LINE).parquet(path)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-stored // TASK_BYTES), -(-lines.count() // TASK_LINES))
+    scanned = lines.rdd.getNumPartitions()
     return tasks if scanned < tasks else None
 
 

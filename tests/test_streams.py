@@ -165,3 +165,9 @@ def test_replayed_feeds_get_more_tasks_as_they_grow(spark, folders, monkeypatch)
     assert feeds.replay_parallelism(spark, feed) == cores
     monkeypatch.setattr(feeds, "TASK_BYTES", 1000)
     assert feeds.replay_parallelism(spark, feed) > 5 * cores
+
+
+def test_a_feed_of_repeated_lines_is_spread_by_their_number(spark, folders):
+    feed, _, _ = folders
+    spark.range(2_000_000).selectExpr("id AS line_id", "1 AS feed", "timestamp'2024-01-01' AS received_at", "repeat('made up', 20) AS value").coalesce(1).write.parquet(feed)
+    assert feeds.replay_parallelism(spark, feed) == 14
