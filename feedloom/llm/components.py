@@ -26,10 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         ranked = F.struct(F.xxhash64("b", F.lit(turn)).alias("rank"), F.col("b").alias("to"))
         own = F.struct(F.xxhash64("a", F.lit(turn)).alias("rank"), F.col("a").alias("to"))
         both = edges.union(edges.select("b", "a"))
+        # Links, moves and labels all grow with the nodes, so none is sent whole to every task.
         moves = staged(both.groupBy("a").agg(F.min(ranked).alias("best")).select(F.col("a").alias("old"), F.least("best", own)["to"].alias("new")), "moves")
-        labels = staged(labels.join(moves, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component")), "labels")
-        moved = edges.join(moves, F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b")
-        moved = moved.join(moves, F.col("b") == F.col("old")).select("a", F.col("new").alias("b"))
+        labels = staged(labels.join(moves.hint("merge"), F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component")), "labels")
+        moved = edges.join(moves.hint("merge"), F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b")
+        moved = moved.join(moves.hint("merge"), F.col("b") == F.col("old")).select("a", F.col("new").alias("b"))
         edges = staged(moved.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
         turn += 1
     return labels

@@ -87,7 +87,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     marked = staged(docs.select("doc_id", of_text("text")["fingerprint"].alias("fingerprint")), "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     labels = connected_components(near_pairs(prints.select("fingerprint"), max_bits, segments))
-    member = prints.join(labels, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    # Each of these tables grows with the corpus, so none is sent whole to every task.
+    member = prints.join(labels.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = member.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = member.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -117,3 +117,9 @@ def test_each_line_meets_the_filter_of_its_shard(spark, monkeypatch):
     assert index.shards == 4 and index.repeated().count() == 199 * 10
     left = {r["doc_id"] - big: (r["n_lines"], r["n_dropped"]) for r in drop_lines(docs, index).collect()}
     assert left == {i: (100, 0 if i == 199 else 10) for i in range(200)}
+
+
+def test_no_table_of_near_duplicates_is_sent_whole_to_every_task(spark, corpus, prose):
+    groups = near_duplicates(corpus([prose(i) for i in range(20)] * 2))
+    groups.collect()
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
