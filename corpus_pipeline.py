@@ -27,7 +27,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Fingerprints take three-word shingles and link at two or fewer differing bits.
     """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # The copies grow with the corpus, so they are not sent whole to every task.
+    copies = groups.where("doc_id <> component_id").select("doc_id").hint("merge")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
