@@ -33,7 +33,9 @@ EVERY = 256
 #: A block is closed once its payload has so many bytes.
 BLOCK_BYTES = 1 << 20
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
+#: Documents whose ids are counted at a time.
+_COUNTED = 500
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first_bytes array<bigint>, checkpoints array<bigint>, payload binary"
 
@@ -42,6 +44,8 @@ BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first
 _SPLIT_LETTERS = "".join(c for c in map(chr, range(0x10000)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c.lower())[-1])[0] == "M")
 #: Characters that the tokenizer joins with a stop or comma after them: punctuation, separators, marks and letters that end in one.
 _JOINING = re.compile(rf"[^\w\s]|[_\x1c-\x1f{_SPLIT_LETTERS}]")
+#: The first letter after the Latin alphabets.
+_AFTER_LATIN = "\u0250"
 #: Whether a byte is a plain letter or digit.
 _PLAIN = np.array([chr(byte).isascii() and chr(byte).isalnum() for byte in range(256)])
 
@@ -60,8 +64,8 @@ def _joins_stops(text: bytes) -> bool:
 class WordEncoder:
     """Encodes texts word by word, each distinct word once while it is remembered.
 
-    Exact for tokenizers that ignore case, drop white space and never join a letter or
-    digit with punctuation; wrong for others.
+    Exact for tokenizers that ignore case, drop white space, give the model each run of
+    letters whole and never join a letter or digit with punctuation; wrong for others.
     """
 
     def __init__(self, tokenizer) -> None:
@@ -69,6 +73,8 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.mark = _ids(tokenizer, b"|")
         self.added = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        #: Lower-case Latin letters as the model gets them.
+        self.letters = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, range(ord(_AFTER_LATIN))) if c.isalpha() and c == c.lower()} if tokenizer.pre_tokenizer else {}
 
     def __call__(self, text: bytes) -> bytes:
         lowered = text.lower()
@@ -95,7 +101,18 @@ class WordEncoder:
         return b"".join(ids)
 
     def _learn(self, new: list[bytes]) -> dict[bytes, bytes]:
-        """Encode new words in one call, with a mark of one id after each."""
+        """Encode new words: those of Latin letters by the model alone, which is faster, others by the whole tokenizer."""
+        found, others, ids_of = {}, [], self.tokenizer.model.tokenize
+        for word in new:
+            text = word.decode("utf-8", "replace")
+            if text.isalpha() and text.islower() and (text.isascii() or max(text) < _AFTER_LATIN):
+                found[word] = b"".join([token.id.to_bytes(4, "little") for token in ids_of(text.translate(self.letters))])
+            else:
+                others.append(word)
+        return found | self._learn_together(others) if others else found
+
+    def _learn_together(self, new: list[bytes]) -> dict[bytes, bytes]:
+        """Encode words in one call, with a mark of one id after each."""
         joined = b" | ".join([*new, b""])
         ids = _ids(self.tokenizer, joined)
         ends = 4 * np.flatnonzero(ids == self.mark[0])
@@ -141,9 +158,11 @@ def id_counts(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
-            more[: len(total)] += total
-            total = more
+            for begin in range(0, len(batch), _COUNTED):
+                ids = b"".join(batch.column(0).slice(begin, _COUNTED).to_pylist())
+                more = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+                more[: len(total)] += total
+                total = more
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
@@ -167,7 +186,7 @@ def write_token_file(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     spark.createDataFrame(list(zip(used.tolist(), lengths[used].tolist(), strict=True)), "id int, length int").coalesce(1).write.parquet(f"{folder}/code")
 
     def start():
-        code = Code(lengths)
+        code = remembered(_code, lengths.tobytes())  # in place of the words and their ids
 
         def bits(ids: bytes) -> tuple[int, bytes, list[int]]:
             payload, checkpoints = code.encode(np.frombuffer(ids, "<u4"), EVERY)
@@ -181,6 +200,10 @@ def write_token_file(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ordered.mapInArrow(_blocks, BLOCKS).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
+def _code(lengths: bytes) -> Code:
+    return Code(np.frombuffer(lengths, np.int64))
+
+
 def _by_range(packed: DataFrame, ids: DataFrame) -> DataFrame:
     """``packed`` in partitions of ascending doc_id, cut by reading only the doc_id column of ``ids``.
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from feedloom.llm import token_files
 from feedloom.llm.huffman import Code, code_lengths
 from feedloom.llm.token_files import EVERY, read_token_file, text_encoder, write_token_file
 from feedloom.session import work_path
@@ -41,6 +42,16 @@ def test_word_by_word_encoding_equals_whole_texts():
         assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+@needs_tokenizer
+def test_words_of_latin_letters_need_only_the_model(monkeypatch):
+    tokenizer, encode, rng = Tokenizer.from_file(TOKENIZER), text_encoder(Path(TOKENIZER).read_text(), True), random.Random(5)
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+    texts = ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(3000)]
+    assert [np.frombuffer(encode(t.encode()), "<u4").tolist() for t in texts] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    monkeypatch.setattr(token_files, "_ids", None)
+    assert np.frombuffer(encode("größenwahnsinnig pêcheurs of".encode()), "<u4").tolist() == tokenizer.encode("größenwahnsinnig pêcheurs of", add_special_tokens=False).ids
+
+
 @needs_tokenizer
 def test_stops_after_every_assigned_character():
     tokenizer, encode = Tokenizer.from_file(TOKENIZER), text_encoder(Path(TOKENIZER).read_text(), True)
