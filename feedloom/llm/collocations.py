@@ -129,12 +129,39 @@ class _Tokens:
             found[: len(found) - i] &= self.word[i:]
         return found
 
-    def marked(self, size: int, bits: np.ndarray) -> np.ndarray:
-        """Whether the filter has the n-gram of ``size`` words that begins at each token."""
-        slots = (self.hashes[size - 1] & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    def marked(self, size: int, bits: np.ndarray, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Whether the filter has the n-gram of ``size`` words that begins at each token, or at some."""
+        slots = (self.hashes[size - 1][at] & np.uint64(FILTER_BITS - 1)).astype(np.int64)
         return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
 
 
+    def phrases(self, bits: np.ndarray) -> dict[tuple[str, bytes], int]:
+        """How often each phrase that the filter has occurs in each language; the empty phrase counts all words."""
+        langs, lang = _numbered(self.langs)
+        words, word = _numbered(self.tokens)
+        at = np.flatnonzero(self.begins(1))
+        # Equal phrases get equal numbers: those of the phrase without its last word, then of that word.
+        number = lang[self.chunk]
+        totals = np.bincount(number[at], self.n[at], len(langs)).astype(np.int64)
+        found = {(name, b""): n for name, n in zip(langs, totals.tolist(), strict=True)}
+        for size in range(1, MOST_WORDS + 1):
+            # A frequent phrase begins with a frequent one, so only the places of those are left.
+            at = at[self.begins(size)[at]]
+            at = at[self.marked(size, bits, at)]
+            _, first, same = np.unique(number[at] * len(words) + word[at + size - 1], return_index=True, return_inverse=True)
+            number[at] = same
+            sums = np.bincount(same, self.n[at], len(first)).astype(np.int64)
+            for i, chunk, n in zip(at[first].tolist(), self.chunk[at[first]].tolist(), sums.tolist(), strict=True):
+                found[self.langs[chunk], b" ".join(self.tokens[i : i + size])] = n
+        return found
+
+
+def _numbered(values: list) -> tuple[list, np.ndarray]:
+    """The distinct values and, for each value, its place among them."""
+    places = {value: i for i, value in enumerate(dict.fromkeys(values))}
+    return list(places), np.fromiter(map(places.__getitem__, values), np.int64, len(values))
+
+
 def _frequent_bits(dictionary: DataFrame, sizes: tuple[int, ...], least: int, bits: np.ndarray) -> np.ndarray:
     """A bitmap, by hash, of the n-grams of some sizes that occur ``least`` times; a few others share their bits.
 
@@ -185,16 +212,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            tokens = _Tokens(batch)
-            found: Counter[tuple[str, bytes]] = Counter()
-            begins = tokens.begins(1)
-            for i, n in enumerate(np.bincount(tokens.chunk[begins], tokens.n[begins]).astype(np.int64).tolist()):
-                found[tokens.langs[i], b""] += n
-            for size in range(1, MOST_WORDS + 1):
-                at = np.flatnonzero(tokens.begins(size) & tokens.marked(size, shared.value))
-                for i, chunk, n in zip(at.tolist(), tokens.chunk[at].tolist(), tokens.n[at].tolist(), strict=True):
-                    found[tokens.langs[chunk], b" ".join(tokens.tokens[i : i + size])] += n
-            yield _rows(found).rename_columns(["lang", "phrase", "n"])
+            yield _rows(_Tokens(batch).phrases(shared.value)).rename_columns(["lang", "phrase", "n"])
 
     counts = dictionary.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
