@@ -13,19 +13,20 @@ Spark on any store and a lost task is simply run again:
 
 from __future__ import annotations
 
+import itertools
 import os
-import re
-import unicodedata
+import string
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedloom.llm.common import remembered, staged, text_column
+from feedloom.llm.common import BLANKS, release_memory, remembered, staged, text_column
 from feedloom.llm.huffman import Code, code_lengths
 
 #: Ids between two checkpoints.
@@ -34,42 +35,56 @@ EVERY = 256
 BLOCK_BYTES = 1 << 20
 #: Words whose ids a Python worker remembers.
 CACHED_WORDS = 150_000
+#: Bytes of text that are encoded at a time, or one longer text.
+ENCODED_BYTES = 4 << 20
 #: Documents whose ids are counted at a time.
 _COUNTED = 500
 
 BLOCKS = "part int, block int, doc_ids array<bigint>, n_ids array<bigint>, first_bytes array<bigint>, checkpoints array<bigint>, payload binary"
 
-
-#: Letters that Unicode normalisation splits into a letter and a mark, such as U+095C.
-_SPLIT_LETTERS = "".join(c for c in map(chr, range(0x10000)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c.lower())[-1])[0] == "M")
-#: Characters that the tokenizer joins with a stop or comma after them: punctuation, separators, marks and letters that end in one.
-_JOINING = re.compile(rf"[^\w\s]|[_\x1c-\x1f{_SPLIT_LETTERS}]")
 #: The first letter after the Latin alphabets.
 _AFTER_LATIN = "\u0250"
-#: Whether a byte is a plain letter or digit.
-_PLAIN = np.array([chr(byte).isascii() and chr(byte).isalnum() for byte in range(256)])
 
 
-def _joins_stops(text: bytes) -> bool:
-    """Whether a stop or comma at the end of a word belongs together with the character before it."""
-    data = np.frombuffer(text, np.uint8)
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    stops = stops[(stops > 0) & (stops < len(data) - 1)]
-    after = data[stops + 1]
-    stops = stops[~_PLAIN[data[stops - 1]] & ((after == ord(" ")) | (after == ord("\n")))]
-    before = {text[max(0, stop - 4) : stop] for stop in stops.tolist()}
-    return any(_JOINING.match(part.decode("utf-8", "replace")[-1:]) for part in before)
+def _bytes(test: Callable[[int], bool]) -> np.ndarray:
+    """For each byte, whether it passes a test."""
+    return np.array([test(byte) for byte in range(256)])
+
+
+#: ASCII white space.
+_BLANK = _bytes(BLANKS.encode().__contains__)
+#: ASCII punctuation; an apostrophe may belong to the letters after it, as in "it's".
+_MARK = _bytes(string.punctuation.replace("'", "").encode().__contains__)
+#: ASCII letters and digits.
+_PLAIN = _bytes((string.ascii_letters + string.digits).encode().__contains__)
+#: The second bytes of the letters from U+00C0 to U+00FF, whose first byte is 0xC3.
+_SECOND = _bytes(lambda byte: 0x80 <= byte < 0xC0 and chr(byte + 0x40).isalpha())
+
+
+class TextEncoder:
+    """Encodes whole texts, one after the other."""
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+
+    def __call__(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text as little-endian 32-bit integers."""
+        return _ids(self.tokenizer, text).tobytes()
+
+    def many(self, texts: list[bytes]) -> pa.Array:
+        """The ids of each text, as binary values."""
+        return pa.array(map(self, texts), pa.binary())
 
 
-class WordEncoder:
-    """Encodes texts word by word, each distinct word once while it is remembered.
+class WordEncoder(TextEncoder):
+    """Encodes many texts at once, each of their distinct words only once.
 
     Exact for tokenizers that ignore case, drop white space, give the model each run of
     letters whole and never join a letter or digit with punctuation; wrong for others.
     """
 
     def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
+        super().__init__(tokenizer)
         self.known: dict[bytes, bytes] = {}
         self.mark = _ids(tokenizer, b"|")
         self.added = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
@@ -77,38 +92,49 @@ class WordEncoder:
         self.letters = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, range(ord(_AFTER_LATIN))) if c.isalpha() and c == c.lower()} if tokenizer.pre_tokenizer else {}
 
     def __call__(self, text: bytes) -> bytes:
-        lowered = text.lower()
-        if any(token in lowered for token in self.added):
+        return self.many([text])[0].as_py()
+
+    def many(self, texts: list[bytes]) -> pa.Array:
+        joined = b"\n".join([*texts, b""]).lower()
+        if any(token in joined for token in self.added):
             # The tokenizer looks for these in the text as written; in lower case it would find others.
-            return _ids(self.tokenizer, text).tobytes()
-        if not _joins_stops(text):
-            # Every stop follows a letter or digit, so it can be a word of its own.
-            lowered = lowered.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
-        words = lowered.split()
-        ids = list(map(self.known.get, words))
-        places, place = [], -1
-        with suppress(ValueError):  # until no word without ids is left
-            while True:
-                place = ids.index(None, place + 1)
-                places.append(place)
+            whole = {place: super(WordEncoder, self).__call__(text) for place, text in enumerate(texts) if any(token in text.lower() for token in self.added)}
+            if whole:
+                others = self.many([b"" if place in whole else text for place, text in enumerate(texts)])
+                return pa.array([whole.get(place, ids) for place, ids in enumerate(others.to_pylist())], pa.binary())
+        words, counts = _words(joined, np.cumsum([len(text) + 1 for text in texts]))
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        ids = list(map(self.known.get, distinct))
+        places = [place for place, known in enumerate(ids) if known is None]
         if places:
-            new = self._learn(list({words[place] for place in places}))
+            new = self._learn([distinct[place] for place in places])
             for place in places:
-                ids[place] = new[words[place]]
+                ids[place] = new[distinct[place]]
             if len(self.known) < CACHED_WORDS:
-                # The first words seen are the frequent ones.
-                self.known.update(new)
-        return b"".join(ids)
+                # Most words that come only once here are rare.
+                often = np.bincount(words.indices) > 1
+                self.known.update((distinct[place], ids[place]) for place in places if often[place])
+        found = pa.array(ids, pa.large_binary()).take(words.indices)
+        ends = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1][counts]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(np.concatenate([[0], ends])), found.buffers()[2]]).cast(pa.binary())
 
     def _learn(self, new: list[bytes]) -> dict[bytes, bytes]:
         """Encode new words: those of Latin letters by the model alone, which is faster, others by the whole tokenizer."""
-        found, others, ids_of = {}, [], self.tokenizer.model.tokenize
-        for word in new:
-            text = word.decode("utf-8", "replace")
-            if text.isalpha() and text.islower() and (text.isascii() or max(text) < _AFTER_LATIN):
-                found[word] = b"".join([token.id.to_bytes(4, "little") for token in ids_of(text.translate(self.letters))])
+        latin, others, ids, ends, ids_of = [], [], [], [], self.tokenizer.model.tokenize
+        for word, text in zip(new, b"\n".join(new).decode("utf-8", "replace").lower().split("\n"), strict=True):
+            if text.isascii() and text.isalpha():
+                tokens = ids_of(text)
+            elif text.isalpha() and max(text) < _AFTER_LATIN:
+                tokens = ids_of(text.translate(self.letters))
             else:
                 others.append(word)
+                continue
+            latin.append(word)
+            ids += [token.id for token in tokens]
+            ends.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        found = dict(zip(latin, [data[a:b] for a, b in itertools.pairwise([0, *ends])], strict=True))
         return found | self._learn_together(others) if others else found
 
     def _learn_together(self, new: list[bytes]) -> dict[bytes, bytes]:
@@ -122,17 +148,33 @@ class WordEncoder:
         return {word: _ids(self.tokenizer, word).tobytes() for word in new}
 
 
+def _words(joined: bytes, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of joined texts, and the number of words before each of the places ``ends``.
+
+    Words end at white space, and at punctuation after a letter or digit.
+    """
+    data = np.frombuffer(joined, np.uint8)
+    kept, marks = ~_BLANK[data], _MARK[data]
+    first = kept.copy()
+    first[1:] &= ~kept[:-1]
+    after = np.flatnonzero(marks[1:] & kept[:-1] & ~marks[:-1]) + 1
+    before = data[after - 1]
+    first[after[_PLAIN[before] | (_SECOND[before] & (data[after - 2] == 0xC3))]] = True
+    offsets = np.append(np.flatnonzero(first[kept]), np.count_nonzero(kept)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[kept])])
+    return words, np.searchsorted(np.flatnonzero(first), ends)
+
+
 def _ids(tokenizer, text: bytes) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, "<u4")
 
 
-def text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids as little-endian 32-bit integers."""
+def text_encoder(tokenizer_json: str, by_word: bool) -> TextEncoder:
+    """An encoder of UTF-8 texts, kept in a Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    return WordEncoder(tokenizer) if by_word else lambda text: _ids(tokenizer, text).tobytes()
+    return (WordEncoder if by_word else TextEncoder)(Tokenizer.from_str(tokenizer_json))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, by_word: bool = False) -> DataFrame:
@@ -145,11 +187,20 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, by_word: bool = F
         content = file.read()
     end = np.array([end_id], "<u4").tobytes()
 
-    def start():
-        encode = remembered(text_encoder, content, by_word)
-        return lambda text: (encode(text) + end,)
-
-    return docs.select("doc_id", text_column(start, "ids binary")("text")["ids"].alias("ids"))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = remembered(text_encoder, content, by_word)
+        for batch in batches:
+            share = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64)) // ENCODED_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(batch)]
+            for begin, stop in itertools.pairwise(cuts):
+                part = batch.slice(begin, stop - begin)
+                ids = pc.binary_join_element_wise(encoder.many(part.column(1).to_pylist()), end, b"")
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+            del batch, part, ids
+            release_memory()
+
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    return texts.mapInArrow(encode, T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType())]))
 
 
 def id_counts(encoded: DataFrame) -> np.ndarray:

@@ -52,6 +52,17 @@ def test_words_of_latin_letters_need_only_the_model(monkeypatch):
     assert np.frombuffer(encode("größenwahnsinnig pêcheurs of".encode()), "<u4").tolist() == tokenizer.encode("größenwahnsinnig pêcheurs of", add_special_tokens=False).ids
 
 
+@needs_tokenizer
+def test_texts_encoded_together_share_their_words(monkeypatch):
+    tokenizer, encode, learned = Tokenizer.from_file(TOKENIZER), text_encoder(Path(TOKENIZER).read_text(), True), []
+    learn = encode._learn
+    monkeypatch.setattr(encode, "_learn", lambda new: learned.extend(new) or learn(new))
+    texts = ["of größe, it's!! it's", "", "Of <|EndOfText|>", " größe&& well-known of.\n", "größe"]
+    found = encode.many([text.encode() for text in texts]).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(learned) == sorted(word.encode() for word in ["of", "größe", ",", "it's", "!!", "&&", "well", "-known", "."])
+
+
 @needs_tokenizer
 def test_stops_after_every_assigned_character():
     tokenizer, encode = Tokenizer.from_file(TOKENIZER), text_encoder(Path(TOKENIZER).read_text(), True)
