@@ -96,3 +96,22 @@ def text_column(start: Callable[[], Callable[..., tuple]], fields: str) -> Calla
         return run(F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b"")), *others)
 
     return column
+
+
+def texts_column(start: Callable[[], Callable[[list[bytes]], list[tuple]]], fields: str, slice_bytes: int) -> Callable[[str | Column], Column]:
+    """Like ``text_column``, for a function that takes many texts at once and returns a tuple for each.
+
+    It gets about ``slice_bytes`` of text at a time, so that a batch of long texts is not held as a whole.
+    """
+    returns = T.StructType.fromDDL(fields)
+
+    @F.pandas_udf(returns)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        of_texts = start()
+        for batch in batches:
+            for _, texts in batch.groupby(batch.map(len).cumsum() // slice_bytes):
+                yield pd.DataFrame(of_texts(texts.tolist()), columns=returns.names)
+            del batch, texts
+            release_memory()
+
+    return lambda text: run(F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b"")))

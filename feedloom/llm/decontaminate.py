@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import let, remembered, staged, text_column
+from feedloom.llm.common import let, remembered, staged, texts_column
 
 #: Words that are units when they follow a number.
 UNITS = frozenset(
@@ -37,6 +38,8 @@ NUMBER_WORDS = frozenset(
 FEW_WORDS = 5
 #: Distinct benchmark windows up to which tasks hold them all and send only matching windows to the join.
 MOST_HELD = 4_000_000
+#: Bytes of text whose windows are made together.
+SLICE_BYTES = 1 << 17
 
 _PLAIN, _NAME, _NUMBER, _UNIT, _ENDS, _EMPTY = 0, 1, 2, 4, 8, 16
 _FLAGS = 31
@@ -98,8 +101,8 @@ def _runs(words: np.ndarray, lengths: Iterable[int]) -> Iterator[np.ndarray]:
             yield (sums[length:] - sums[:-length]) * down[: len(words) - length + 1] + np.uint64(length)
 
 
-def template_windows(size: int, least_words: int, held: np.ndarray | None = None, lengths: Sequence[int] | None = None) -> Callable[[bytes], tuple]:
-    """A function from a text to its template windows: number, hashes, places, whether openers are names, values.
+def template_windows(size: int, least_words: int, held: np.ndarray | None = None, lengths: Sequence[int] | None = None) -> Callable[[list[bytes]], list[tuple]]:
+    """A function from texts to the template windows of each: number, hashes, places, whether openers are names, values.
 
     Windows with fewer than ``least_words`` plain words, sentence openers included, say
     too little and are left out.  A form with openers as names has half a window of other
@@ -120,28 +123,43 @@ def template_windows(size: int, least_words: int, held: np.ndarray | None = None
             return hashes, places, taken
         found = np.flatnonzero(likely[hashes >> np.uint64(40)])
         if len(found):
-            # ``np.isin`` would sort or hash all of ``held`` for each text.
+            # ``np.isin`` would sort or hash all of ``held`` each time.
             found = found[held[np.minimum(np.searchsorted(held, hashes[found]), len(held) - 1)] == hashes[found]]
         return hashes[found], places[found], taken[found]
 
-    def templates(words: list[bytes], seen: np.ndarray, flags: np.ndarray, kept: np.ndarray) -> tuple[int, list[int], list[int], list[bool], list[str]]:
+    def windows(texts: list[bytes]) -> list[tuple[int, list[int], list[int], list[bool], list[str], int]]:
+        # The words of all texts stand in one array; no window reaches from one text into the next.
+        parts = [text.split() for text in texts]
+        words = list(chain.from_iterable(parts))
+        counts = np.fromiter(map(len, parts), np.int64, len(parts))
+        opening = (np.cumsum(counts) - counts)[counts > 0]
+        text_of = np.repeat(np.arange(len(texts)), counts)
+        seen = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        flags = (seen & np.uint64(_FLAGS)).astype(np.uint8)
         begins = np.ones(len(words), bool)
         begins[1:] = flags[:-1] & _ENDS > 0
+        begins[opening] = True
         follows = np.zeros(len(words), bool)
         follows[1:] = flags[:-1] & _NUMBER > 0
+        follows[opening] = False
+
+        kept = np.flatnonzero(flags & _EMPTY == 0)
+        owner = text_of[kept]
+        firsts = np.searchsorted(owner, np.arange(len(texts)))
         named = flags & _NAME > 0
         slot = np.where(flags & _NUMBER > 0, 1, np.where((flags & _UNIT > 0) & follows, 2, np.where(named & ~begins, 3, 0)))[kept]
         opener = (named & begins)[kept]
         plain = seen[kept] & ~np.uint64(_FLAGS)
         tokens = np.where(slot > 0, slot.astype(np.uint64), plain)
-        n = len(tokens) - size + 1
+        n = max(len(tokens) - size + 1, 0)
         sums = np.zeros(n, np.uint64)
         for k in range(size):
             sums += tokens[k : k + n] * _MIX[k]
         filled = np.concatenate([[0], np.cumsum(slot > 0)])
         filled = filled[size:] - filled[:n]
         # Documents may have a name inside a sentence where the item has it at the beginning.
-        telling = np.flatnonzero(filled <= (size - least_words if lengths is None else most_slots))
+        telling = np.flatnonzero((filled <= (size - least_words if lengths is None else most_slots)) & (owner[size - 1 :] == owner[:n]))
+        totals = np.bincount(owner[telling], minlength=len(texts)).tolist()
         pieces = [matching(sums[telling], telling, np.zeros(len(telling), np.int64))]
         openers = np.concatenate([[0], np.cumsum(opener)])
         some = telling[(openers[telling + size] > openers[telling]) & (filled[telling] < most_slots)]
@@ -157,33 +175,49 @@ def template_windows(size: int, least_words: int, held: np.ndarray | None = None
                 at = np.concatenate([at, at[more]])
             new = taken > 0
             pieces.append(matching(form[new], at[new], taken[new]))
+
+        found = [([], [], [], []) for _ in texts]
+
+        def add(owners: np.ndarray, *columns: Iterable) -> None:
+            for text, value, place, name, filled_in in zip(owners.tolist(), *columns):
+                hashes, places, names, values = found[text]
+                hashes.append(value)
+                places.append(place)
+                names.append(name)
+                values.append(filled_in)
+
+        def values_in(i: int, bits: int) -> str:
+            return "\n".join([_EDGES.sub("", words[kept[p]].decode("utf-8", "replace")).lower() for p in range(i, i + size) if slot[p] or bits >> p - i & 1])
+
         hashes, places, taken = map(np.concatenate, zip(*pieces, strict=True))
-        values = []
-        for i, bits in zip(places.tolist(), taken.tolist(), strict=True):
-            filled_in = [i + k for k in range(size) if slot[i + k] or bits >> k & 1]
-            values.append("\n".join(_EDGES.sub("", words[kept[p]].decode("utf-8", "replace")).lower() for p in filled_in))
-        return len(telling), hashes.view(np.int64).tolist(), places.tolist(), (taken > 0).tolist(), values
-
-    def windows(text: bytes) -> tuple[int, list[int], list[int], list[bool], list[str], int]:
-        words = text.split()
-        seen = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        flags = (seen & np.uint64(_FLAGS)).astype(np.uint8)
-        kept = np.flatnonzero(flags & _EMPTY == 0)
-        total, hashes, places, named, values = templates(words, seen, flags, kept) if len(kept) >= size else (0, [], [], [], [])
-        whole = 0
-        if lengths or (lengths is None and not total and len(kept)):
+        owners = owner[places]
+        add(owners, hashes.view(np.int64).tolist(), (places - firsts[owners]).tolist(), (taken > 0).tolist(), map(values_in, places.tolist(), taken.tolist()))
+
+        wholes = [0] * len(texts)
+        if lengths is None or len(lengths):
             exact = seen & ~np.uint64(_FLAGS)
-            exact = exact[exact != _NOTHING]
+            some = np.flatnonzero(exact != _NOTHING)
+            exact, owner = exact[some], text_of[some]
+            firsts = np.searchsorted(owner, np.arange(len(texts) + 1))
             if lengths is None:
-                total, whole = 1, len(exact)
-            for sums in _runs(exact, lengths or [whole]):
-                found, at, _ = matching(sums, np.arange(len(sums)), np.zeros(len(sums), np.int64))
-                found, first = np.unique(found, return_index=True)
-                hashes += found.view(np.int64).tolist()
-                places += at[first].tolist()
-                named += [False] * len(found)
-                values += [""] * len(found)
-        return total, hashes, places, named, values, whole
+                for text in np.flatnonzero((np.bincount(text_of[kept], minlength=len(texts)) > 0) & (np.array(totals) == 0)).tolist():
+                    own = exact[firsts[text] : firsts[text + 1]]
+                    totals[text], wholes[text] = 1, len(own)
+                    for sums in _runs(own, [len(own)]):
+                        hashes, places, _ = matching(sums, np.arange(len(sums)), np.arange(len(sums)))
+                        add(np.full(len(places), text), hashes.view(np.int64).tolist(), places.tolist(), repeat(False), repeat(""))
+            else:
+                for length, sums in zip(lengths, _runs(exact, lengths), strict=False):
+                    inside = np.flatnonzero(owner[length - 1 :] == owner[: len(sums)])
+                    hashes, places, _ = matching(sums[inside], inside, inside)
+                    # Of equal runs in a text the first counts.
+                    order = np.lexsort((places, hashes, owner[places]))
+                    hashes, places = hashes[order], places[order]
+                    first = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[places[1:]] != owner[places[:-1]]))[: len(places)]
+                    hashes, places = hashes[first], places[first]
+                    owners = owner[places]
+                    add(owners, hashes.view(np.int64).tolist(), (places - firsts[owners]).tolist(), repeat(False), repeat(""))
+        return [(total, *rows, whole) for total, rows, whole in zip(totals, found, wholes, strict=True)]
 
     return windows
 
@@ -217,7 +251,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_w
     """
 
     def exploded(df: DataFrame, key: str, held: np.ndarray | None = None, lengths: Sequence[int] | None = None) -> DataFrame:
-        column = text_column(lambda: template_windows(window, least_words, held, lengths), "total long, window array<bigint>, place array<bigint>, named array<boolean>, value array<string>, whole long")
+        fields = "total long, window array<bigint>, place array<bigint>, named array<boolean>, value array<string>, whole long"
+        column = texts_column(lambda: template_windows(window, least_words, held, lengths), fields, SLICE_BYTES)
         found = df.select(key, column("text").alias("w")).where("size(w.window) > 0")
         return found.select(key, "w.total", "w.whole", F.inline(F.arrays_zip("w.window", "w.place", "w.named", "w.value")))
 

@@ -2,6 +2,7 @@ import itertools
 import math
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,17 @@ def test_items_of_few_words_are_marked(corpus, prose):
     assert [(r["doc_id"], r["short_item"]) for r in leaks] == [(0, True)]
 
 
+def test_windows_of_texts_taken_together_are_those_of_each(prose):
+    texts = [b"", b"12", b"... --", b"km Anna has 3 apples", *(f"{prose(i, 9)} {i}. Tom km. Anna {prose(i, 12)} yes yes".encode() for i in range(4)), b"yes"]
+    alone = lambda of_texts: [of_texts([text])[0] for text in texts]
+    items = decontaminate.template_windows(8, 5)
+    found = items(texts)
+    assert found == alone(items) and [row[0] for row in found[:4]] == [0, 1, 0, 1]
+    held = np.unique(np.array([h for row in found for h in row[1]], np.int64).view(np.uint64))
+    documents = decontaminate.template_windows(8, 5, held, sorted({row[5] for row in found} - {0}))
+    assert documents(texts) == alone(documents) and all(set(item[1]) <= set(doc[1]) for item, doc in zip(found, documents(texts), strict=True))
+
+
 def test_one_value_changed_in_many_ways_is_no_leak(corpus, prose):
     words = prose(1, 40).split()
     numbered = lambda number: " ".join(f"{number(i)} {w}" if i % 5 == 0 else w for i, w in enumerate(words))
