@@ -13,12 +13,11 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.common import staged
+from feedloom.llm.common import remembered, staged, texts_column
 
 #: Stands before the first letter of a word in the vocabulary.
 WORD_START = "▁"
@@ -60,8 +59,8 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary, words: Sequence[bytes]) -> None:
         parts: list[str] = []
         self.numbers = []
-        for number, word in enumerate(words):
-            letters = WORD_START + word.decode("utf-8", "replace").lower()
+        for number, word in enumerate(b"\n".join(words).decode("utf-8", "replace").lower().split("\n") if words else []):
+            letters = WORD_START + word
             for begin in range(0, len(letters), PART):
                 parts.append(letters[begin : begin + PART])
                 self.numbers.append(number)
@@ -78,7 +77,7 @@ class Lattice:
         unknown = np.flatnonzero(other)
         begins, pieces = np.concatenate([begins, unknown]), np.concatenate([pieces, np.full(len(unknown), len(lengths) - 1)])
         ends = begins + lengths[pieces]
-        depth = ends - np.repeat(self.first, sizes + 1)[ends]
+        depth = (ends - np.repeat(self.first, sizes + 1)[ends]).astype(np.uint8)  # at most PART; small numbers sort faster
         order = np.lexsort((ends, depth))
         cuts = np.flatnonzero(np.diff(depth[order])) + 1
         self.groups = list(zip(*(np.split(column[order], cuts) for column in (begins, ends, pieces)), strict=True)) if len(order) else []
@@ -119,9 +118,9 @@ class Vocabulary:
         hashes = np.array([self._hash(piece) for piece in pieces], np.uint64)
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
-        #: Tells most strings that are no pieces by a part of their hash.
-        self.may = np.zeros(1 << 20, bool)
-        self.may[self._part(hashes)] = True
+        #: By a part of the hash: the place in ``hashes`` of one piece that has it, -1 if none does.
+        self.places = np.full(1 << 20, -1, np.int32)
+        self.places[self._part(self.hashes)] = np.arange(len(hashes))
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -140,9 +139,14 @@ class Vocabulary:
         hashes, found = np.zeros(len(codes) + 1, np.uint64), []
         for size in range(1, min(int(self.lengths.max()), len(codes)) + 1):
             hashes = hashes[:-1] * np.uint64(_FACTOR) + codes[size - 1 :]
-            begins = np.flatnonzero(self.may[self._part(hashes)])
-            at = np.minimum(np.searchsorted(self.hashes, hashes[begins]), len(self.hashes) - 1)
-            same = self.hashes[at] == hashes[begins]
+            at = self.places[self._part(hashes)]
+            begins = np.flatnonzero(at >= 0)
+            at, wanted = at[begins], hashes[begins]
+            # Another piece may share that part of the hash.
+            others = np.flatnonzero(self.hashes[at] != wanted)
+            at[others] = np.minimum(np.searchsorted(self.hashes, wanted[others]), len(self.hashes) - 1)
+            same = np.ones(len(at), bool)
+            same[others] = self.hashes[at[others]] == wanted[others]
             found.append((begins[same], self.order[at[same]]))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
@@ -154,6 +158,39 @@ class Vocabulary:
         return probabilities.T / _LETTER ** self.lengths[:, None]
 
 
+def _predictor(pieces: tuple[str, ...], langs: tuple[str, ...], shares: bytes, probabilities: bytes) -> Callable[[list[bytes]], list[tuple[str, float]]]:
+    vocabulary, known = Vocabulary(pieces), {}
+    weights = vocabulary.weights(np.frombuffer(probabilities).reshape(len(langs), -1 if langs else len(pieces) + 1))
+    prior = np.log(np.frombuffer(shares))
+    logs = np.empty((0, len(langs)))
+
+    def of_texts(texts: list[bytes]) -> list[tuple[str, float]]:
+        nonlocal logs
+        parts = [words_of(text) if langs and any(map(str.isalpha, text.decode("utf-8", "replace"))) else [] for text in texts]
+        new = list(set().union(*parts).difference(known))
+        first = len(known)
+        known.update(zip(new, range(first, first + len(new)), strict=True))
+        if len(known) > len(logs):
+            logs = np.concatenate([logs[:first], np.empty((len(known) - first + 50_000, len(langs)))])
+        if new:
+            logs[first : len(known)] = vocabulary.lattice(new).word_logs(weights)
+        found = []
+        for words in parts:
+            if words:
+                total = prior + logs[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0)
+                best = int(total.argmax())
+                found.append((langs[best], float(1 / np.exp(total - total[best]).sum())))
+            else:
+                found.append(("und", 0.0))
+        if len(known) > CACHED_WORDS:
+            # The first words seen are the frequent ones; they stay.
+            for word in new:
+                del known[word]
+        return found
+
+    return of_texts
+
+
 @dataclass
 class LanguageModel:
     """Piece probabilities of each language, and how common the languages are."""
@@ -164,70 +201,35 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def predictor(self) -> Callable[[list[bytes]], list[tuple[str, float]]]:
-        """A function from texts to the likeliest language of each and the probability of that."""
-        vocabulary, known = Vocabulary(self.pieces), {}
-        weights, prior = vocabulary.weights(self.probabilities), np.log(self.shares)
-        logs = np.empty((0, len(self.langs)))
-
-        def of_texts(texts: list[bytes]) -> list[tuple[str, float]]:
-            nonlocal logs
-            parts = [words_of(text) if self.langs and any(map(str.isalpha, text.decode("utf-8", "replace"))) else [] for text in texts]
-            new = list(set().union(*parts).difference(known))
-            first = len(known)
-            known.update(zip(new, range(first, first + len(new)), strict=True))
-            if len(known) > len(logs):
-                logs = np.concatenate([logs[:first], np.empty((len(known) - first + 50_000, len(self.langs)))])
-            if new:
-                logs[first : len(known)] = vocabulary.lattice(new).word_logs(weights)
-            found = []
-            for words in parts:
-                if words:
-                    total = prior + logs[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0)
-                    best = int(total.argmax())
-                    found.append((self.langs[best], float(1 / np.exp(total - total[best]).sum())))
-                else:
-                    found.append(("und", 0.0))
-            if len(known) > CACHED_WORDS:
-                # The first words seen are the frequent ones; they stay.
-                for word in new:
-                    del known[word]
-            return found
-
-        return of_texts
+        """A function from texts to the likeliest language of each and the probability of that.
+
+        A Python worker keeps it, with the words it has seen, for its further tasks.
+        """
+        return remembered(_predictor, tuple(self.pieces), tuple(self.langs), self.shares.tobytes(), self.probabilities.tobytes())
 
     def predict(self, text: str | Column) -> Column:
         """A struct of ``lang`` and ``score`` (0 to 1) for a text column.
 
         A text without letters, also a null one, is ``und`` with score 0.
         """
-
-        @F.pandas_udf("lang string, score double")
-        def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            of_texts = self.predictor()
-            for batch in batches:
-                # New words of many texts are scored together, but not those of a whole batch of long texts.
-                slices = batch.map(len).cumsum() // SLICE_BYTES
-                for _, texts in batch.groupby(slices):
-                    yield pd.DataFrame(of_texts(texts.tolist()), columns=["lang", "score"])
-
-        return run(F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b"")))
+        return texts_column(self.predictor, "lang string, score double", SLICE_BYTES)(text)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: dict[str, Counter[bytes]] = defaultdict(Counter)
 
-    def rows() -> pa.RecordBatch:
-        flat = [(lang, word, n) for lang, counts in found.items() for word, n in counts.items()]
+    def rows() -> Iterator[pa.RecordBatch]:
+        for lang, counts in found.items():
+            columns = [pa.repeat(lang, len(counts)), pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
         found.clear()
-        langs, words, counts = zip(*flat, strict=True) if flat else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(counts, pa.int64())], ["lang", "word", "n"])
 
     for batch in batches:
         for lang, text in zip(*batch.columns, strict=True):
             found[lang.as_py()].update(words_of(text.as_py()))
             if sum(map(len, found.values())) > 300_000:
-                yield rows()
-    yield rows()
+                yield from rows()
+    yield from rows()
 
 
 def learn_languages(docs: DataFrame, pieces: list[str], passes: int = 2, smoothing: float = 0.1) -> LanguageModel:

@@ -1,5 +1,6 @@
 """Whitening, collocations and language identification against plain versions."""
 
+import pickle
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -99,6 +100,15 @@ def test_word_probability_sums_all_segmentations():
             assert row[lang] == pytest.approx(sum(np.log(total(p)) - len(p) * np.log(0.05) for p in parts))
 
 
+def test_seen_words_are_kept_for_the_next_task():
+    model = language.LanguageModel(["▁", "a", "b"], ["xx", "yy"], np.array([0.5, 0.5]), np.array([[0.2, 0.6, 0.1, 0.1], [0.2, 0.1, 0.6, 0.1]]))
+    other = language.LanguageModel(model.pieces, ["yy", "xx"], model.shares, model.probabilities)
+    first = model.predictor()
+    assert pickle.loads(pickle.dumps(model)).predictor() is first
+    assert [lang for lang, _ in first([b"aa ab", b"b", b"12"])] == ["xx", "yy", "und"]
+    assert [lang for lang, _ in other.predictor()([b"aa ab", b"b", b"12"])] == ["yy", "xx", "und"]
+
+
 def test_languages_of_held_out_texts(spark, corpus, odd):
     words = {"xx": "grun blau haus weg und nicht", "yy": "rouge bleu maison chemin et pas"}
     rng = np.random.default_rng(5)
